@@ -14,3 +14,11 @@ Modules:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's UDF code with each task, so Python workers need no
+# installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -114,3 +114,70 @@ def hyphenate(df: DataFrame, isbn13_col: str, ranges: DataFrame) -> DataFrame:
             .agg(F.min_by(F.struct("isbn13_hyphenated", "isbn10_hyphenated"), F.col("range_id")).alias("_h")))
     best = best.select(isbn13_col, "_h.isbn13_hyphenated", "_h.isbn10_hyphenated")
     return df.join(best, isbn13_col, "left")
+
+
+# Map literals of registrant ranges are used up to this many ranges; larger
+# range tables go through the join in ``hyphenate``.
+RANGE_MAP_MAX = 20_000
+
+
+def range_map(ranges: DataFrame, max_ranges: int = RANGE_MAP_MAX) -> Column | None:
+    """'prefix|group' -> ranges (range_id, lo, hi, group length, registrant
+    length) in range_id order, as a map literal; None for large tables."""
+    rows = (ranges.select("range_id", "prefix", "registration_group", "range_lo", "range_hi",
+                          "registrant_length").orderBy("range_id").limit(max_ranges + 1).collect())
+    if len(rows) > max_ranges:
+        return None
+    by_key: dict[str, list] = {}
+    for r in rows:
+        by_key.setdefault(f"{r['prefix']}|{r['registration_group']}", []).append(r)
+    if not by_key:
+        return F.create_map().cast(
+            "map<string,array<struct<range_id:bigint,lo:bigint,hi:bigint,glen:int,rlen:int>>>")
+    entries = []
+    for key, rs in by_key.items():
+        entries.append(F.lit(key))
+        entries.append(F.array(*[F.struct(
+            F.lit(r["range_id"]).cast("bigint").alias("range_id"),
+            F.lit(r["range_lo"]).cast("bigint").alias("lo"),
+            F.lit(r["range_hi"]).cast("bigint").alias("hi"),
+            F.lit(len(r["registration_group"])).cast("int").alias("glen"),
+            F.lit(r["registrant_length"]).cast("int").alias("rlen")) for r in rs]))
+    return F.create_map(*entries)
+
+
+def hyphenated_forms(isbn13, rmap: Column) -> tuple[Column, Column]:
+    """(ISBN-13, ISBN-10) hyphenated forms of valid 13-digit ISBNs, as column
+    expressions over a ``range_map``. Each of the five possible group lengths
+    proposes its range; the lowest matching range_id wins. Null outside every
+    range, and the ISBN-10 form is null for 979 ISBNs."""
+    d = col_(isbn13)
+    cands = []
+    for glen in _GROUP_LENGTHS:
+        key = F.concat(F.substring(d, 1, 3), F.lit("|"), F.substring(d, 4, glen))
+        n = F.substring(d, 4 + glen, 9 - glen).try_cast("long")
+        found = F.coalesce(F.try_element_at(rmap, key), F.array())
+        ok = F.filter(found, lambda r: (n >= r["lo"]) & (n <= r["hi"]) & (r["rlen"] <= 9 - glen))
+        cands.append(F.try_element_at(ok, F.lit(1)))
+    best = F.try_element_at(F.array_sort(F.filter(F.array(*cands), lambda x: x.isNotNull())), F.lit(1))
+    glen, rlen = best["glen"], best["rlen"]
+    group = F.substring(d, F.lit(4), glen)
+    registrant = F.substring(d, 4 + glen, rlen)
+    publication = F.nullif(F.substring(d, 4 + glen + rlen, 9 - glen - rlen), F.lit(""))
+    check = F.substring(d, 13, 1)
+    h13 = F.when(best.isNotNull() & (F.char_length(d) == 13),
+                 F.concat_ws("-", F.substring(d, 1, 3), group, registrant, publication, check))
+    h10 = F.when(best.isNotNull() & (F.char_length(d) == 13) & (F.substring(d, 1, 3) == "978"),
+                 F.concat_ws("-", group, registrant, publication, check10(F.substring(d, 4, 9))))
+    return h13, h10
+
+
+def with_hyphenation(df: DataFrame, isbn13_col: str, ranges: DataFrame) -> DataFrame:
+    """Add ``isbn13_hyphenated`` and ``isbn10_hyphenated`` for a column of
+    valid 13-digit ISBNs: a column expression over a range map literal when
+    the range table is small, else the range join."""
+    rmap = range_map(ranges)
+    if rmap is None:
+        return hyphenate(df, isbn13_col, ranges)
+    h13, h10 = hyphenated_forms(F.col(isbn13_col), rmap)
+    return df.withColumn("isbn13_hyphenated", h13).withColumn("isbn10_hyphenated", h10)

@@ -1,20 +1,56 @@
-"""Join helpers."""
+"""Size-checked lookups against small dimension tables.
+
+A lookup table is turned into a map literal (no join at all, evaluated inside
+generated code) or broadcast only after its size has been checked; beyond the
+bound the lookup falls back to an ordinary join that the planner shuffles.
+The checks read the lookup table only, never the large side.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables (vocabularies, range tables) are broadcast only up to this
-# many rows; larger ones fall back to a shuffle join chosen by the planner.
+# Lookup tables are broadcast only up to this many rows.
 BROADCAST_MAX_ROWS = 200_000
+# Lookup tables become map literals only up to this many entries.
+MAP_MAX_ENTRIES = 20_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking that it holds at most
-    ``max_rows`` rows; otherwise return it unchanged so the planner shuffles.
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows;
+    otherwise unchanged, so the planner picks a shuffle join."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def small_map(entries: DataFrame, key: str = "key", value: str = "value",
+              max_entries: int = MAP_MAX_ENTRIES) -> Column | None:
+    """A map literal from a (key, value) table of at most ``max_entries``
+    rows, or None when the table is larger. Null keys are skipped; for a
+    repeated key the last row in the table's order wins."""
+    rows = entries.select(key, value).limit(max_entries + 1).collect()
+    if len(rows) > max_entries:
+        return None
+    pairs: dict[str, object] = {}
+    for k, v in rows:
+        if k is not None:
+            pairs[k] = v
+    if not pairs:
+        return F.create_map().cast("map<string,string>")
+    return F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv]).cast("map<string,string>")
+
 
-    The check runs a count on the lookup table only (never on the large side).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def lookup_value(df: DataFrame, key: Column, entries: DataFrame, out: str,
+                 max_entries: int = MAP_MAX_ENTRIES) -> DataFrame:
+    """Add ``out``: the value of ``entries`` (columns key, value) for ``key``,
+    null when absent. Map literal when small, else a left join."""
+    m = small_map(entries, max_entries=max_entries)
+    if m is not None:
+        return df.withColumn(out, F.try_element_at(m, key))
+    t = small_side(entries.select(F.col("key").alias("_lk"), F.col("value").alias(out)))
+    return df.withColumn("_lk_src", key).join(t, F.col("_lk_src") == F.col("_lk"), "left").drop(
+        "_lk_src", "_lk")

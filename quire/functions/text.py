@@ -58,7 +58,9 @@ html_unescape_udf = F.pandas_udf(_unescape_series, T.StringType())
 
 
 def html_unescape(c) -> Column:
-    return html_unescape_udf(col_(c))
+    """Decode entities; only values holding '&' are sent to Python."""
+    c = col_(c)
+    return F.when(c.contains("&"), html_unescape_udf(F.when(c.contains("&"), c))).otherwise(c)
 
 
 def clean(c) -> Column:
@@ -104,3 +106,23 @@ def script_runs(c, extra: str = "", block: str = MALAYALAM) -> Column:
 def slen(c) -> Column:
     """Length in code points."""
     return F.char_length(col_(c))
+
+
+def title_case(c) -> Column:
+    """Each maximal run of letters with its first letter upper case and the
+    rest lower case; digits and other characters unchanged."""
+    runs = F.regexp_extract_all(col_(c), F.lit(r"(\p{L}+|[^\p{L}]+)"), 1)
+    cased = F.transform(runs, lambda r: F.when(
+        r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
+        .otherwise(r))
+    return F.when(col_(c).isNotNull(), F.array_join(cased, ""))
+
+
+def collapse_strip(c) -> Column:
+    """Whitespace runs to one space, then stripped (no entity decoding)."""
+    return ustrip(collapse_ws(c))
+
+
+def normalise_title(c) -> Column:
+    """Title comparison key: whitespace collapsed, stripped, lowercased."""
+    return F.lower(collapse_strip(c))

@@ -1,60 +1,58 @@
-"""Lookups through the vocabulary table (languages, formats, genres, lexicon).
+"""Lookups through the vocabulary table (languages, formats, genres,
+publishers, lexicon words and person keywords).
 
-The vocabulary is a small dimension table. Lookups are equi-joins against a
-size-checked broadcast of the relevant slice, so the large side is never
-shuffled for them. Token lists (genres, categories) are exploded with their
-positions, looked up, and gathered back in position order.
+The vocabulary is a small dimension table of (source, kind, token) rows.
+Every lookup reads one slice of it; a token listed twice keeps its last row
+(highest vocab_id). Slices become size-checked map literals, so looking up
+a token, or every token of a list, costs no join and no shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from quire.functions.joins import small_side
+from quire.functions.joins import MAP_MAX_ENTRIES, small_map
 
 
 def vocab_slice(vocab: DataFrame, kind: str, source: str | None = None) -> DataFrame:
-    """Rows of one kind (and source), one per token: a repeated token keeps
-    its last entry (highest vocab_id)."""
+    """Rows of one kind (and source) in vocab_id order."""
     v = vocab.where(F.col("kind") == kind)
     if source is not None:
         v = v.where(F.col("source") == source)
-    w = Window.partitionBy("token").orderBy(F.col("vocab_id").desc())
-    return v.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return v.orderBy("vocab_id")
 
 
-def lookup(df: DataFrame, key: Column, table: DataFrame, values: dict[str, str]) -> DataFrame:
-    """Left-join ``table`` (columns token, ...) on ``key``; adds the columns
-    named in ``values`` (output name -> table column)."""
-    cols = [F.col("token").alias("_key")] + [F.col(src).alias(dst) for dst, src in values.items()]
-    t = small_side(table.select(*cols))
-    return df.withColumn("_key", key).join(t, "_key", "left").drop("_key")
+def vocab_map(vocab: DataFrame, kind: str, source: str | None = None, value: str = "qid",
+              key: Column | None = None) -> Column:
+    """Map literal token -> ``value`` for one slice (last row wins).
 
+    ``key`` optionally rewrites the token (for example lowercasing it).
+    Slices above the size bound are refused: the vocabulary is a fixed
+    dimension table and must not be confused with data.
+    """
+    s = vocab_slice(vocab, kind, source)
+    entries = s.select((key if key is not None else F.col("token")).alias("key"),
+                       F.col(value).cast("string").alias("value"))
+    m = small_map(entries)
+    if m is None:
+        raise ValueError(f"vocabulary slice {kind}/{source} exceeds {MAP_MAX_ENTRIES} entries")
+    return m
 
-def split_tokens(c: Column, pattern: str) -> Column:
-    """Split on a regex; null input gives an empty list."""
-    return F.when(c.isNull(), F.array().cast("array<string>")).otherwise(F.split(c, pattern))
 
+def vocab_flag_map(vocab: DataFrame, kind: str, source: str | None, flag: str) -> Column:
+    """Map literal token -> 'true'/'false' of a boolean vocabulary column."""
+    return vocab_map(vocab, kind, source, value=flag)
 
-def map_token_lists(df: DataFrame, key_cols: list[str], tokens: Column, table: DataFrame,
-                    table_key: Column, value: Column, out: str,
-                    lookup_key=lambda t: t) -> DataFrame:
-    """For each distinct row of ``key_cols``, map every element of ``tokens``
-    through ``table`` and gather the results, in order, as array ``out``.
 
-    ``value`` is evaluated over columns ``tok`` (the token) and the joined
-    table's columns (null when the token is unknown); a null result drops
-    the element. Rows whose list is empty get an empty array.
-    """
-    base = df.select(*key_cols, tokens.alias("_tokens")).dropDuplicates(key_cols)
-    exploded = base.select(*key_cols, F.posexplode("_tokens").alias("pos", "tok"))
-    t = small_side(table.select(table_key.alias("_lk"), *[c for c in table.columns]))
-    joined = exploded.join(t, lookup_key(F.col("tok")) == F.col("_lk"), "left")
-    mapped = joined.select(*key_cols, "pos", value.alias("_v")).where(F.col("_v").isNotNull())
-    gathered = (mapped.groupBy(*key_cols)
-                .agg(F.array_sort(F.collect_list(F.struct("pos", "_v"))).alias("_pairs")))
-    gathered = gathered.select(*key_cols, F.transform("_pairs", lambda p: p["_v"]).alias(out))
-    res = base.select(*key_cols).join(gathered, key_cols, "left")
-    return res.withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>")))
+def vocab_tokens(vocab: DataFrame, kind: str, source: str | None = None) -> list[str]:
+    """The distinct tokens of one slice, for small keyword lists."""
+    rows = vocab_slice(vocab, kind, source).select("token").limit(MAP_MAX_ENTRIES + 1).collect()
+    if len(rows) > MAP_MAX_ENTRIES:
+        raise ValueError(f"vocabulary slice {kind}/{source} exceeds {MAP_MAX_ENTRIES} entries")
+    return list(dict.fromkeys(r[0] for r in rows if r[0] is not None))
+
+
+def split_tokens(c: Column, pattern: str) -> Column:
+    """Split on a regex; null input gives an empty list."""
+    return F.when(c.isNull(), F.array().cast("array<string>")).otherwise(F.split(c, pattern))

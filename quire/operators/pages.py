@@ -66,6 +66,14 @@ def usable_fetches(crawl: DataFrame, url_filter: Column | None = None) -> DataFr
     return df.where(url_filter) if url_filter is not None else df
 
 
+def latest_per_url(fetches: DataFrame) -> DataFrame:
+    """(url, fetch_id) of each URL's latest fetch by seq (ties: larger
+    fetch_id). An aggregate, so a URL fetched very often is reduced map-side
+    instead of landing whole in one task."""
+    return (fetches.groupBy("url")
+            .agg(F.max_by(F.col("fetch_id"), F.struct("seq", "fetch_id")).alias("fetch_id")))
+
+
 def with_text(df: DataFrame) -> DataFrame:
     return df.withColumn("text", visible_text("body"))
 

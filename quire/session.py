@@ -1,7 +1,8 @@
-"""Session settings and the shared work folder that jobs write to."""
+"""Session settings and the shared folder that jobs write to."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,16 +44,33 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, taken from the session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``) on storage
+    every executor reaches. Only a local-mode session without one gets a
+    fresh folder of its own, since there driver and executors share a disk.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return spark.sparkContext.getCheckpointDir() or root
+    if not _is_local(spark):
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quire-ckpt-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder.
 
     Jobs write every output below it, so a run never overwrites its inputs or
-    an earlier run. The folder must be on storage every executor can reach,
-    which is why it comes from ``spark.checkpoint.dir`` and is never a
-    machine-local temporary folder.
+    an earlier run.
     """
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+    root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/quire-runs/{job}-{uuid.uuid4().hex[:12]}"
