@@ -80,6 +80,12 @@ class LinkRun:
         self.updated = update_cache(cache, self.matches)
         self.attached = attach(cat, self.updated)
 
+    def use_cache(self, updated: DataFrame) -> None:
+        """Take ``updated`` (for example the written cache read back) as the
+        run's updated cache."""
+        self.updated = updated
+        self.attached = attach(self.cat, updated)
+
     def stats(self) -> DataFrame:
         cache_names = self.cache.select("name", F.lit(True).alias("_cached"))
         named = self.names.join(cache_names, "name", "left").join(
