@@ -126,3 +126,13 @@ def collapse_strip(c) -> Column:
 def normalise_title(c) -> Column:
     """Title comparison key: whitespace collapsed, stripped, lowercased."""
     return F.lower(collapse_strip(c))
+
+
+# The whitespace class above, in the syntax of SQL engines with RE2-style
+# regular expressions (used by the reference SQL of the queries).
+SQL_WS = (r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+          r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+
+
+def sql_strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{SQL_WS}+|{SQL_WS}+$', '', 'g')"

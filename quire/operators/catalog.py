@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.dates import is_normalised_date
 from quire.functions.isbn import is_valid, is_valid10, is_valid13, isbn_digits, to_isbn13, with_hyphenation
-from quire.functions.text import MALAYALAM, clean, has_script, ustrip
+from quire.functions.text import MALAYALAM, clean, has_script, sql_strip, ustrip
 from quire.functions.vocab import split_tokens, vocab_map
 from quire.sources.tables import CATALOG_COLUMNS, Tables
 
@@ -314,3 +314,177 @@ def distinct_authors(spark: SparkSession, root: str) -> DataFrame:
 def author_names(cat: DataFrame) -> DataFrame:
     name = ustrip(F.col("author"))
     return cat.select(name.alias("name")).where(nonempty(F.col("name"))).distinct()
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the stored tables (registered as views under their names)
+# stating what the queries above return.
+
+_ML = r"[\x{0D00}-\x{0D7F}]"
+
+SCRIPT_FILTER_SQL = f"""
+SELECT row_id,
+       coalesce(regexp_matches(label_ml, '{_ML}'), false) AS has_ml_label,
+       coalesce(regexp_matches(description_ml, '{_ML}'), false) AS has_ml_description
+FROM catalog_rows
+"""
+
+
+def _sql_valid13(d: str) -> str:
+    return (f"(regexp_matches({d}, '^97[89][0-9]{{10}}$') AND list_sum([TRY_CAST(substr({d}, i, 1) AS INTEGER)"
+            f" * CASE WHEN i % 2 = 1 THEN 1 ELSE 3 END FOR i IN range(1, 14)]) % 10 = 0)")
+
+
+def _sql_valid10(d: str) -> str:
+    return (f"(regexp_matches({d}, '^[0-9]{{9}}[0-9Xx]$') AND list_sum([CASE WHEN upper(substr({d}, i, 1)) = 'X'"
+            f" THEN 10 ELSE TRY_CAST(substr({d}, i, 1) AS INTEGER) END * (11 - i) FOR i IN range(1, 11)]) % 11 = 0)")
+
+
+def _sql_digits(c: str) -> str:
+    return f"regexp_replace({c}, '[^0-9Xx]', '', 'g')"
+
+
+_ISBN_FACTS = f"""
+WITH v AS (
+  SELECT DISTINCT isbn FROM (SELECT isbn13 AS isbn FROM catalog_rows UNION ALL SELECT isbn10 FROM catalog_rows)
+  WHERE isbn IS NOT NULL AND isbn <> ''
+), d AS (SELECT isbn, {_sql_digits('isbn')} AS digits FROM v),
+f AS (
+  SELECT isbn, digits,
+         coalesce(CASE WHEN length(digits) = 13 THEN {_sql_valid13('digits')}
+                       ELSE {_sql_valid10('digits')} END, false) AS valid,
+         '978' || substr(digits, 1, 9) AS body
+  FROM d
+), t AS (
+  SELECT isbn, digits, valid,
+         CASE WHEN valid AND length(digits) = 13 THEN digits
+              WHEN valid AND length(digits) = 10 THEN body || CAST((10 - list_sum([TRY_CAST(substr(body, i, 1) AS INTEGER)
+                   * CASE WHEN i % 2 = 1 THEN 1 ELSE 3 END FOR i IN range(1, 13)]) % 10) % 10 AS VARCHAR)
+              ELSE '' END AS isbn13
+  FROM f
+)
+"""
+
+ISBN_VALIDATE_SQL = _ISBN_FACTS + "SELECT isbn, digits, valid FROM t"
+ISBN_TO13_SQL = _ISBN_FACTS + "SELECT isbn, isbn13 FROM t"
+
+ISBN_HYPHENATE_SQL = _ISBN_FACTS + """
+, c AS (
+  SELECT t.isbn, t.isbn13 AS d, r.range_id, length(r.registration_group) AS glen, r.registrant_length AS rlen,
+         r.registration_group AS grp
+  FROM t JOIN isbn_ranges r
+    ON r.prefix = substr(t.isbn13, 1, 3)
+   AND r.registration_group = substr(t.isbn13, 4, length(r.registration_group))
+  WHERE t.valid
+    AND r.registrant_length <= 9 - length(r.registration_group)
+    AND TRY_CAST(substr(t.isbn13, 4 + length(r.registration_group), 9 - length(r.registration_group)) AS BIGINT)
+        BETWEEN r.range_lo AND r.range_hi
+), best AS (
+  SELECT isbn, arg_min(struct_pack(d := d, glen := glen, rlen := rlen, grp := grp), range_id) AS b FROM c GROUP BY isbn
+), parts AS (
+  SELECT isbn, b.d AS d, b.grp AS grp, substr(b.d, 4 + b.glen, b.rlen) AS reg,
+         substr(b.d, 4 + b.glen + b.rlen, 9 - b.glen - b.rlen) AS pub, substr(b.d, 13, 1) AS chk,
+         substr(b.d, 4, 9) AS nine
+  FROM best
+)
+SELECT t.isbn,
+       CASE WHEN p.isbn IS NOT NULL THEN concat_ws('-', substr(p.d, 1, 3), p.grp, p.reg, nullif(p.pub, ''), p.chk) END
+         AS isbn13_hyphenated,
+       CASE WHEN p.isbn IS NOT NULL AND substr(p.d, 1, 3) = '978' THEN concat_ws('-', p.grp, p.reg, nullif(p.pub, ''),
+         CASE (11 - list_sum([CAST(substr(p.nine, i, 1) AS INTEGER) * (11 - i) FOR i IN range(1, 10)]) % 11) % 11
+              WHEN 10 THEN 'X'
+              ELSE CAST((11 - list_sum([CAST(substr(p.nine, i, 1) AS INTEGER) * (11 - i) FOR i IN range(1, 10)]) % 11) % 11 AS VARCHAR)
+         END) END AS isbn10_hyphenated
+FROM t LEFT JOIN parts p ON p.isbn = t.isbn
+WHERE t.valid
+"""
+
+_QID_RE = "^Q[1-9][0-9]*$"
+_DATE_RE = r"^\+[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00Z/(11|9)$"
+
+
+def _sql_genre_tokens(c: str) -> str:
+    return (f"list_filter(list_transform(regexp_split_to_array({c}, ',| \\| '), lambda x: {sql_strip('x')}),"
+            f" lambda x: x <> '')")
+
+
+def _sql_pages_ok(c: str) -> str:
+    return (f"(regexp_matches({c}, '^[0-9]+$') AND length({c}) <= 9"
+            f" AND TRY_CAST({c} AS BIGINT) BETWEEN 1 AND 10000)")
+
+
+def _blocker(col: str, cond: str) -> str:
+    return (f"SELECT '{col}' AS \"column\", count(*) FILTER (WHERE {col} IS NOT NULL AND {col} <> '' AND ({cond}))"
+            f" AS n FROM catalog_rows")
+
+
+UPLOAD_BLOCKERS_SQL = "\nUNION ALL\n".join([
+    _blocker("instance_of", f"NOT regexp_matches(instance_of, '{_QID_RE}')"),
+    _blocker("language", f"NOT regexp_matches(language, '{_QID_RE}')"),
+    _blocker("country", f"NOT regexp_matches(country, '{_QID_RE}')"),
+    _blocker("publisher", f"NOT regexp_matches(publisher, '{_QID_RE}')"),
+    _blocker("genre", f"len(list_filter({_sql_genre_tokens('genre')}, lambda x: NOT regexp_matches(x, '{_QID_RE}'))) > 0"),
+    _blocker("isbn13", f"NOT coalesce({_sql_valid13(_sql_digits('isbn13'))}, false)"),
+    _blocker("isbn10", f"NOT coalesce({_sql_valid10(_sql_digits('isbn10'))}, false)"),
+    _blocker("pub_date", f"NOT regexp_matches(pub_date, '{_DATE_RE}')"),
+    _blocker("pages", f"NOT coalesce({_sql_pages_ok('pages')}, false)"),
+])
+
+
+def _coverage(field: str, cond: str) -> str:
+    return (f"SELECT '{field}' AS field, count(*) FILTER (WHERE {cond}) AS n, count(*) AS total,"
+            f" count(*) FILTER (WHERE {cond}) / count(*) AS share FROM catalog_rows")
+
+
+FIELD_COVERAGE_SQL = "\nUNION ALL\n".join(
+    [_coverage(c, f"{c} IS NOT NULL AND {c} <> ''") for c in CATALOG_COLUMNS]
+    + [_coverage("isbn", "(isbn13 IS NOT NULL AND isbn13 <> '') OR (isbn10 IS NOT NULL AND isbn10 <> '')"),
+       _coverage("malayalam_description", f"coalesce(regexp_matches(description_ml, '{_ML}'), false)"),
+       _coverage("malayalam_title", f"coalesce(regexp_matches(label_ml, '{_ML}'), false)")])
+
+DISTINCT_AUTHORS_SQL = f"""
+SELECT DISTINCT {sql_strip('author')} AS name FROM catalog_rows
+WHERE author IS NOT NULL AND {sql_strip('author')} <> ''
+"""
+
+PUBLISHER_LOOKUP_SQL = f"""
+WITH p AS (SELECT token, arg_max(qid, vocab_id) AS qid FROM vocab WHERE kind = 'publisher' GROUP BY token)
+SELECT c.row_id, c.publisher,
+       CASE WHEN c.publisher IS NOT NULL AND c.publisher <> '' THEN p.qid END AS publisher_qid,
+       (c.publisher IS NOT NULL AND c.publisher <> '' AND p.qid IS NOT NULL) AS mapped
+FROM catalog_rows c LEFT JOIN p ON p.token = {sql_strip('c.publisher')}
+"""
+
+GENRE_CORRECT_SQL = f"""
+WITH fx AS (SELECT token, arg_max(qid, vocab_id) AS qid FROM vocab WHERE kind = 'genre_fix' GROUP BY token),
+m AS (SELECT map(list(token), list(qid)) AS fixes FROM fx),
+c AS (SELECT row_id, {_sql_genre_tokens('genre')} AS toks FROM catalog_rows WHERE genre IS NOT NULL)
+SELECT row_id,
+       array_to_string(list_filter(list_transform(toks, lambda x: CASE WHEN list_contains(map_keys(fixes), x)
+                       THEN fixes[x] ELSE x END), lambda x: x IS NOT NULL), ', ') AS genre,
+       coalesce(len(list_filter(toks, lambda x: list_contains(map_keys(fixes), x))) > 0, false) AS changed
+FROM c, m
+"""
+
+QUALITY_RULES_SQL = f"""
+WITH r AS (
+  SELECT row_id, label_en AS title, isbn13, isbn10, pub_date, pages,
+    CASE WHEN isbn13 IS NULL OR isbn13 = '' THEN NULL
+         WHEN NOT regexp_matches(isbn13, '^[0-9]{{13}}$') THEN 'malformed'
+         WHEN NOT {_sql_valid13('isbn13')} THEN 'bad-checksum'
+         WHEN contains(isbn13, '0000') THEN 'placeholder' END AS r13,
+    CASE WHEN isbn10 IS NULL OR isbn10 = '' THEN NULL
+         WHEN NOT regexp_matches(isbn10, '^[0-9]{{9}}[0-9X]$') THEN 'malformed'
+         WHEN NOT {_sql_valid10('isbn10')} THEN 'bad-checksum'
+         WHEN contains(isbn10, '0000') THEN 'placeholder' END AS r10,
+    CASE WHEN pub_date IS NOT NULL AND pub_date <> '' AND NOT regexp_matches(pub_date, '{_DATE_RE}')
+         THEN 'malformed' END AS rd,
+    CASE WHEN pages IS NULL OR pages = '' THEN NULL
+         WHEN NOT regexp_matches(pages, '^[0-9]+$') THEN 'malformed'
+         WHEN NOT coalesce({_sql_pages_ok('pages')}, false) THEN 'out-of-range' END AS rp
+  FROM catalog_rows)
+SELECT row_id, title, 'P212 ISBN-13' AS field, isbn13 AS removed_value, r13 AS reason FROM r WHERE r13 IS NOT NULL
+UNION ALL SELECT row_id, title, 'P957 ISBN-10', isbn10, r10 FROM r WHERE r10 IS NOT NULL
+UNION ALL SELECT row_id, title, 'P577 date', pub_date, rd FROM r WHERE rd IS NOT NULL
+UNION ALL SELECT row_id, title, 'P1104 pages', pages, rp FROM r WHERE rp IS NOT NULL
+"""

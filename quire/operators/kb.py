@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from quire.functions.dates import is_normalised_date
 from quire.functions.isbn import with_hyphenation
 from quire.functions.joins import small_side
-from quire.functions.text import has_script, normalise_title, ustrip
+from quire.functions.text import SQL_WS, has_script, normalise_title, sql_strip, ustrip
 from quire.operators.catalog import distinct_isbns, isbn_facts, is_qid, nonempty, pages_ok
 from quire.sources.tables import Tables
 
@@ -26,9 +26,12 @@ HUMAN = "Q5"
 MALAYALAM_QID = "Q36236"
 SHOP_A_ORIGIN = "https://shop-a.example"
 
+# A claim element down to its value, kept as raw JSON text so that only a
+# string-typed id counts as a target.
 _CLAIM = T.StructType([T.StructField("mainsnak", T.StructType([T.StructField(
-    "datavalue", T.StructType([T.StructField("value", T.StructType([
-        T.StructField("id", T.StringType())]))]))]))])
+    "datavalue", T.StructType([T.StructField("value", T.StringType())]))]))])
+_VALUE = T.StructType([T.StructField("id", T.StringType())])
+_STRING_ID = r'"id"\s*:\s*"'
 _DOC = T.StructType([T.StructField("claims", T.MapType(T.StringType(), T.ArrayType(T.StringType())))])
 
 
@@ -50,8 +53,9 @@ def flatten_claims(docs: DataFrame) -> DataFrame:
                          F.from_json("doc", _DOC).alias("_d"))
     per_prop = parsed.select("doc_id", "item", F.explode(F.col("_d.claims")).alias("property", "_elems"))
     elems = per_prop.select("doc_id", "item", "property", F.posexplode("_elems").alias("ord", "_e"))
-    targets = elems.select("doc_id", "item", "property", F.col("ord").cast("int"),
-                           F.from_json("_e", _CLAIM)["mainsnak"]["datavalue"]["value"]["id"].alias("target"))
+    raw = F.from_json("_e", _CLAIM)["mainsnak"]["datavalue"]["value"]
+    target = F.when(raw.rlike(_STRING_ID), F.from_json(raw, _VALUE)["id"])
+    targets = elems.select("doc_id", "item", "property", F.col("ord").cast("int"), target.alias("target"))
     targets = targets.where(F.col("target").isNotNull())
     return targets.join(latest_docs(docs).select("doc_id"), "doc_id").drop("doc_id")
 
@@ -259,3 +263,119 @@ def edition_work_match(spark: SparkSession, root: str) -> DataFrame:
 def health_check(spark: SparkSession, root: str) -> DataFrame:
     """Seven distinct-item counts over uploaded Malayalam shop A items."""
     return health(Tables(spark, root).kb_statements)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the stored tables stating what the queries above return.
+
+def _sql_title(c: str) -> str:
+    collapsed = f"regexp_replace({c}, '{SQL_WS}+', ' ', 'g')"
+    return f"lower({sql_strip(collapsed)})"
+
+
+EXISTING_BY_ISBN_SQL = """
+WITH k AS (
+  SELECT row_id, label_en, isbn13, isbn10, 1 AS kind, replace(isbn13, '-', '') AS key FROM catalog_rows
+  UNION ALL
+  SELECT row_id, label_en, isbn13, isbn10, 2 AS kind, replace(isbn10, '-', '') AS key FROM catalog_rows
+), kbk AS (
+  SELECT DISTINCT item, CASE WHEN property = 'P212' THEN 1 ELSE 2 END AS kind, replace(value, '-', '') AS key
+  FROM kb_statements WHERE property IN ('P212', 'P957')
+)
+SELECT row_id, item, any_value(label_en) AS title, any_value(isbn13) AS isbn13, any_value(isbn10) AS isbn10,
+       CASE WHEN min(k.kind) = 1 THEN 'isbn13' ELSE 'isbn10' END AS matched_by
+FROM k JOIN kbk USING (kind, key)
+WHERE key <> ''
+GROUP BY row_id, item
+"""
+
+EXISTING_BY_TITLE_SQL = f"""
+SELECT DISTINCT c.row_id, s.item
+FROM catalog_rows c JOIN kb_statements s
+  ON s.property = 'Len' AND {_sql_title('s.value')} = {_sql_title('c.label_en')}
+"""
+
+ROUTE_BATCHES_SQL = f"""
+WITH ex AS ({EXISTING_BY_ISBN_SQL}),
+held AS (SELECT DISTINCT lower({sql_strip('title')}) AS k FROM holdback_titles)
+SELECT c.row_id,
+       CASE WHEN EXISTS (SELECT 1 FROM ex WHERE ex.row_id = c.row_id) THEN 'existing'
+            WHEN lower({sql_strip('c.label_en')}) IN (SELECT k FROM held) THEN 'held_back'
+            WHEN c.language = 'Q36236' THEN 'upload'
+            ELSE 'review' END AS route
+FROM catalog_rows c
+"""
+
+_SCOPE = """
+scope AS (
+  SELECT item FROM kb_statements GROUP BY item
+  HAVING bool_or(property = 'P407' AND value = 'Q36236')
+     AND bool_or(property = 'P31' AND coalesce(starts_with(reference_url, 'https://shop-a.example'), false))
+)"""
+
+HEALTH_CHECK_SQL = f"""
+WITH {_SCOPE},
+f AS (
+  SELECT s.item,
+         bool_or(property = 'P31' AND value = 'Q57933693') AS e,
+         bool_or(property = 'P31' AND value = 'Q7725634') AS w,
+         bool_or(property = 'P495') AS c,
+         bool_or(property = 'P136') AS g,
+         bool_or(property = 'P7937') AS f,
+         bool_or(property IN ('P212', 'P957') AND NOT contains(value, '-')) AS b
+  FROM kb_statements s JOIN scope USING (item) GROUP BY s.item
+)
+SELECT count(*) AS total, count(*) FILTER (WHERE e) AS book_editions,
+       count(*) FILTER (WHERE w) AS still_literary_work, count(*) FILTER (WHERE c) AS still_country,
+       count(*) FILTER (WHERE g) AS still_genre, count(*) FILTER (WHERE f) AS still_form_of_work,
+       count(*) FILTER (WHERE b) AS bare_isbn
+FROM f
+"""
+
+REMOVE_PROPERTY_SQL = f"""
+WITH {_SCOPE}
+SELECT DISTINCT s.item, s.property, s.value, 'remove' AS action
+FROM kb_statements s JOIN scope USING (item) WHERE s.property = 'P7937'
+"""
+
+MIGRATE_TO_EDITION_SQL = f"""
+WITH {_SCOPE},
+st AS (SELECT s.* FROM kb_statements s JOIN scope USING (item)),
+w AS (SELECT DISTINCT item FROM st WHERE property = 'P31' AND value = 'Q7725634'),
+ref AS (SELECT item, min(reference_url) AS reference_url FROM st
+        WHERE property = 'P31' AND starts_with(reference_url, 'https://shop-a.example') GROUP BY item),
+rm AS (SELECT DISTINCT st.item, property, value, CASE WHEN property = 'P136' THEN 1 ELSE 2 END AS po
+       FROM st JOIN w USING (item) WHERE property IN ('P136', 'P495'))
+SELECT w.item, 1 AS step, 'add' AS action, 'P31' AS property, 'Q57933693' AS value, ref.reference_url
+FROM w LEFT JOIN ref USING (item)
+UNION ALL
+SELECT item, 2, 'remove', 'P31', 'Q7725634', NULL FROM w
+UNION ALL
+SELECT item, 2 + row_number() OVER (PARTITION BY item ORDER BY po, value), 'remove', property, value, NULL FROM rm
+"""
+
+CLAIMS_FLATTEN_SQL = """
+WITH ranked AS (
+  SELECT qid, doc, row_number() OVER (PARTITION BY qid ORDER BY fetched_at DESC, doc_id DESC) AS rn
+  FROM entity_docs
+), latest AS (SELECT qid, doc FROM ranked WHERE rn = 1 AND json_valid(doc)),
+props AS (
+  SELECT qid, unnest(json_keys(doc, '$.claims')) AS property, doc FROM latest
+  WHERE json_type(doc, '$.claims') = 'OBJECT'
+), arrs AS (
+  SELECT qid, property, json_extract(doc, '$.claims."' || property || '"') AS arr FROM props
+), elems AS (
+  SELECT qid, property, arr, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS ord FROM arrs
+  WHERE json_type(arr) = 'ARRAY'
+)
+SELECT qid AS item, property, CAST(ord AS INTEGER) AS ord,
+       json_extract_string(arr, '$[' || ord || '].mainsnak.datavalue.value.id') AS target
+FROM elems
+WHERE json_type(arr, '$[' || ord || '].mainsnak.datavalue.value.id') = 'VARCHAR'
+"""
+
+HUMAN_ENTITIES_SQL = f"""
+WITH c AS ({CLAIMS_FLATTEN_SQL})
+SELECT q.qid, EXISTS (SELECT 1 FROM c WHERE c.item = q.qid AND c.property = 'P31' AND c.target = 'Q5') AS human
+FROM (SELECT DISTINCT qid FROM entity_docs) q
+"""

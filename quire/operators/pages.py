@@ -108,3 +108,23 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
     crawl = Tables(spark, root).crawl_pages.select("fetch_id", "url", "status", "body")
     df = with_title(with_text(usable_fetches(crawl)))
     return one_per_fetch(df.select("fetch_id", "url", "text", "title"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the stored tables stating what usable_pages returns.
+
+USABLE_PAGES_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id, url, status, body FROM crawl_pages),
+c AS (
+  SELECT fetch_id, url,
+    CASE WHEN status IS NULL THEN 'failed'
+         WHEN status <> 200 THEN 'status'
+         WHEN body IS NULL THEN 'failed'
+         WHEN regexp_matches(url, '^https?://shop-a\\.example([/?#:]|$)')
+              AND contains(lower(body), 'sucuri_cloudproxy') AND length(body) < 3000 THEN 'challenge'
+         WHEN regexp_matches(url, '^https?://shop-b\\.example([/?#:]|$)')
+              AND contains(lower(body), 'captcha') AND contains(body, 'Solve') THEN 'challenge'
+    END AS reason
+  FROM f)
+SELECT fetch_id, url, reason IS NULL AS usable, reason FROM c
+"""
