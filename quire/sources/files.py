@@ -129,10 +129,17 @@ def write_headed_csv(df: DataFrame, path: str, crlf: bool = False) -> None:
     w.csv(path)
 
 
+# CSV holds no nulls: an empty field, quoted or not, reads back as ''. The
+# null marker is set to a character that never occurs in the text.
+_NO_NULL = "\u0000"
+
+
 def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Headed CSV back as strings; with ``schema`` the columns are typed by
-    position, without it every header becomes a string column by name."""
+    """Headed CSV back as strings ('' for empty fields); with ``schema`` the
+    columns are typed by position, without it every header becomes a string
+    column by name."""
     r = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+         .option("nullValue", _NO_NULL).option("emptyValue", "")
          .option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false")
          .option("ignoreTrailingWhiteSpace", "false"))
     if schema is not None:
