@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.joins import small_side
+from quire.functions.joins import bounded_rows, small_side
 from quire.functions.text import col_
 
 
@@ -124,9 +124,9 @@ RANGE_MAP_MAX = 20_000
 def range_map(ranges: DataFrame, max_ranges: int = RANGE_MAP_MAX) -> Column | None:
     """'prefix|group' -> ranges (range_id, lo, hi, group length, registrant
     length) in range_id order, as a map literal; None for large tables."""
-    rows = (ranges.select("range_id", "prefix", "registration_group", "range_lo", "range_hi",
-                          "registrant_length").orderBy("range_id").limit(max_ranges + 1).collect())
-    if len(rows) > max_ranges:
+    rows = bounded_rows(ranges.select("range_id", "prefix", "registration_group", "range_lo", "range_hi",
+                                      "registrant_length").orderBy("range_id"), max_ranges)
+    if rows is None:
         return None
     by_key: dict[str, list] = {}
     for r in rows:

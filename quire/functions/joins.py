@@ -27,13 +27,27 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
+_SMALL_ROWS: dict[tuple, list | None] = {}
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> list | None:
+    """The rows of a lookup table of at most ``max_rows`` rows, or None when
+    it is larger. Read once per plan and session: lookups of one vocabulary
+    slice in many expressions cost one small job."""
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    if key not in _SMALL_ROWS:
+        rows = df.limit(max_rows + 1).collect()
+        _SMALL_ROWS[key] = rows if len(rows) <= max_rows else None
+    return _SMALL_ROWS[key]
+
+
 def small_map(entries: DataFrame, key: str = "key", value: str = "value",
               max_entries: int = MAP_MAX_ENTRIES) -> Column | None:
     """A map literal from a (key, value) table of at most ``max_entries``
     rows, or None when the table is larger. Null keys are skipped; for a
     repeated key the last row in the table's order wins."""
-    rows = entries.select(key, value).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
+    rows = bounded_rows(entries.select(key, value), max_entries)
+    if rows is None:
         return None
     pairs: dict[str, object] = {}
     for k, v in rows:

@@ -58,9 +58,10 @@ html_unescape_udf = F.pandas_udf(_unescape_series, T.StringType())
 
 
 def html_unescape(c) -> Column:
-    """Decode entities; only values holding '&' are sent to Python."""
-    c = col_(c)
-    return F.when(c.contains("&"), html_unescape_udf(F.when(c.contains("&"), c))).otherwise(c)
+    """Decode entities. The UDF is applied to the value directly (values
+    without '&' pass through it untouched): wrapping it in a condition would
+    make Spark evaluate the argument again above the Python stage."""
+    return html_unescape_udf(col_(c))
 
 
 def clean(c) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.joins import MAP_MAX_ENTRIES, small_map
+from quire.functions.joins import MAP_MAX_ENTRIES, bounded_rows, small_map
 
 
 def vocab_slice(vocab: DataFrame, kind: str, source: str | None = None) -> DataFrame:
@@ -23,17 +23,14 @@ def vocab_slice(vocab: DataFrame, kind: str, source: str | None = None) -> DataF
     return v.orderBy("vocab_id")
 
 
-def vocab_map(vocab: DataFrame, kind: str, source: str | None = None, value: str = "qid",
-              key: Column | None = None) -> Column:
+def vocab_map(vocab: DataFrame, kind: str, source: str | None = None, value: str = "qid") -> Column:
     """Map literal token -> ``value`` for one slice (last row wins).
 
-    ``key`` optionally rewrites the token (for example lowercasing it).
     Slices above the size bound are refused: the vocabulary is a fixed
     dimension table and must not be confused with data.
     """
     s = vocab_slice(vocab, kind, source)
-    entries = s.select((key if key is not None else F.col("token")).alias("key"),
-                       F.col(value).cast("string").alias("value"))
+    entries = s.select(F.col("token").alias("key"), F.col(value).cast("string").alias("value"))
     m = small_map(entries)
     if m is None:
         raise ValueError(f"vocabulary slice {kind}/{source} exceeds {MAP_MAX_ENTRIES} entries")
@@ -47,8 +44,8 @@ def vocab_flag_map(vocab: DataFrame, kind: str, source: str | None, flag: str) -
 
 def vocab_tokens(vocab: DataFrame, kind: str, source: str | None = None) -> list[str]:
     """The distinct tokens of one slice, for small keyword lists."""
-    rows = vocab_slice(vocab, kind, source).select("token").limit(MAP_MAX_ENTRIES + 1).collect()
-    if len(rows) > MAP_MAX_ENTRIES:
+    rows = bounded_rows(vocab_slice(vocab, kind, source).select("token"), MAP_MAX_ENTRIES)
+    if rows is None:
         raise ValueError(f"vocabulary slice {kind}/{source} exceeds {MAP_MAX_ENTRIES} entries")
     return list(dict.fromkeys(r[0] for r in rows if r[0] is not None))
 
