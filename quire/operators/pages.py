@@ -96,6 +96,14 @@ def is_listing(url="url") -> Column:
 
 # ---------------------------------------------------------------- queries
 
+def page_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored fetch once, its body as valid UTF-8 with undecodable
+    bytes dropped (they become U+FFFD when made valid, which is removed)."""
+    crawl = Tables(spark, root).crawl_pages.select("fetch_id", "url", "seq", "status", "body")
+    body = F.regexp_replace(F.make_valid_utf8(F.col("body")), "\uFFFD", "")
+    return one_per_fetch(crawl.select("fetch_id", "url", "seq", "status", body.alias("body")))
+
+
 def usable_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every stored fetch, classified as usable or set aside with its reason."""
     crawl = Tables(spark, root).crawl_pages.select("fetch_id", "url", "status", "body")

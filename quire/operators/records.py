@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators.shop_a import language_qid_a, records
+from quire.functions.text import page_title
+from quire.operators.pages import usable_fetches, with_text
+from quire.operators.shop_b import TEXT_ISBN, TITLE_SENTENCE, first_group, is_shop_b_book_page, item_value
 from quire.operators.shop_b import language_qid_b, microdata_records, title_kept, title_records
 from quire.sources.tables import Tables
 
@@ -34,3 +37,27 @@ def language_lookup(spark: SparkSession, root: str) -> DataFrame:
     b = microdata_records(crawl).select(F.lit("b").alias("source"), "language").distinct()
     b = b.select("source", "language", language_qid_b(F.col("language"), t.vocab).alias("qid"))
     return a.unionByName(b)
+
+
+def isbn_recover(spark: SparkSession, root: str) -> DataFrame:
+    """Where an ISBN falls back to the page body. Shop B microdata: the
+    isbn property unless it lacks ten consecutive digits, then the first
+    whole-word 978/979 number. Shop B title sentence: the title's ISBN, else
+    10 to 13 digits after 'ISBN' in the page text. recovered is true when
+    the fallback supplied the value."""
+    crawl = _crawl(spark, root)
+    pages = with_text(usable_fetches(crawl, is_shop_b_book_page(F.col("url"))))
+    prop = F.coalesce(item_value(F.col("body"), "isbn"), F.lit(""))
+    body_isbn = first_group(F.col("body"), r"(?U)\b(97[89]\d{10})\b")
+    title = first_group(page_title(F.col("body")), TITLE_SENTENCE["isbn"])
+    text_isbn = first_group(F.col("text"), TEXT_ISBN)
+    micro_recovered = ~prop.rlike(r"(?U)\d{10}")
+    out = pages.select(
+        "fetch_id", "url",
+        F.when(prop != "", prop).alias("microdata_isbn"),
+        F.when(micro_recovered, body_isbn).alias("microdata_fallback"),
+        (micro_recovered & body_isbn.isNotNull()).alias("microdata_recovered"),
+        title.alias("title_isbn"),
+        F.when(title.isNull(), text_isbn).alias("title_fallback"),
+        (title.isNull() & text_isbn.isNotNull()).alias("title_recovered"))
+    return out.dropDuplicates(["fetch_id"])

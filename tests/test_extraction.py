@@ -136,3 +136,30 @@ def test_sitemap_frontier_is_in_document_order(spark, folder):
         by_fetch.setdefault(r["fetch_id"], []).append((r["pos"], r["url"]))
     for fid, items in by_fetch.items():
         assert sorted(p for p, _ in items) == list(range(1, len(items) + 1))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_isbn_recover(spark, folder):
+    import re
+    expected = Counter()
+    for r in usable(folder, lambda u: shop_b_book(u) and bf.url_fields(u) is not None):
+        h = r["body"]
+        m = re.search(r'itemprop="isbn"[^>]*content="([^"]*)"', h) or re.search(r'itemprop="isbn"[^>]*>([^<]*)<', h)
+        prop = bf.clean(m.group(1)) if m else ""
+        fb = re.search(r"\b(97[89]\d{10})\b", h)
+        fallback = fb.group(1) if fb and not re.search(r"\d{10}", prop) else None
+        expected[(r["fetch_id"], prop or None, fallback, fallback is not None)] += 1
+    got = shop_b_records_isbn(spark, folder)
+    assert got == expected
+
+
+def shop_b_records_isbn(spark, folder):
+    from quire.operators.records import isbn_recover
+    cols = ["fetch_id", "microdata_isbn", "microdata_fallback", "microdata_recovered"]
+    return rows_of(isbn_recover(spark, data_dir(folder)), cols)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_page_scan_keeps_each_fetch_once(spark, folder):
+    expected = Counter((r["fetch_id"], r["body"]) for r in fetches(folder))
+    assert rows_of(pages.page_scan(spark, data_dir(folder)), ["fetch_id", "body"]) == expected
