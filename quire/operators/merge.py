@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import has_script, slen
 from quire.operators.catalog import nonempty
 from quire.operators.shop_b import latest_records_per_isbn
+from quire.session import ensure_checkpoint_dir
 from quire.sources.tables import Tables
 
 DESCRIPTION_MIN = 20
@@ -21,25 +22,25 @@ DESCRIPTION_MIN = 20
 def merge_by_isbn(cat: DataFrame, latest: DataFrame) -> DataFrame:
     """The catalogue with merged label_ml/description_ml, plus matched_by,
     title_written and description_written flags."""
-    rec = latest.select("isbn", "title_ml", "description_ml")
-    r13 = rec.select(F.col("isbn").alias("_k13"), F.struct("title_ml", "description_ml").alias("_r13"))
-    r10 = rec.select(F.col("isbn").alias("_k10"), F.struct("title_ml", "description_ml").alias("_r10"))
-    df = (cat.join(r13, nonempty(F.col("isbn13")) & (F.col("isbn13") == F.col("_k13")), "left")
-          .join(r10, nonempty(F.col("isbn10")) & (F.col("isbn10") == F.col("_k10")), "left"))
-    hit13 = F.col("_k13").isNotNull()
-    hit10 = ~hit13 & F.col("_k10").isNotNull()
-    r = F.when(hit13, F.col("_r13")).when(hit10, F.col("_r10"))
+    # One lookup plan joined twice under two aliases, so both joins share
+    # one computed (and, when small, broadcast) copy of it.
+    rec = latest.select(F.col("isbn").alias("k"), F.struct("title_ml", "description_ml").alias("r"))
+    a, b = rec.alias("m13"), rec.alias("m10")
+    df = (cat.join(a, nonempty(cat["isbn13"]) & (cat["isbn13"] == F.col("m13.k")), "left")
+          .join(b, nonempty(cat["isbn10"]) & (cat["isbn10"] == F.col("m10.k")), "left"))
+    hit13 = F.col("m13.k").isNotNull()
+    hit10 = ~hit13 & F.col("m10.k").isNotNull()
+    r = F.when(hit13, F.col("m13.r")).when(hit10, F.col("m10.r"))
     matched_by = F.when(hit13, "isbn13").when(hit10, "isbn10")
     title_rule = F.coalesce(r.isNotNull() & has_script(r["title_ml"]), F.lit(False))
-    new_desc, old_desc = r["description_ml"], F.col("description_ml")
+    new_desc, old_desc = r["description_ml"], cat["description_ml"]
     desc_rule = F.coalesce(r.isNotNull() & (slen(new_desc) > DESCRIPTION_MIN)
                            & (slen(new_desc) > F.coalesce(slen(old_desc), F.lit(0))), F.lit(False))
-    return (df.withColumn("matched_by", matched_by)
-            .withColumn("title_written", title_rule)
-            .withColumn("description_written", desc_rule)
-            .withColumn("label_ml", F.when(title_rule, r["title_ml"]).otherwise(F.col("label_ml")))
-            .withColumn("description_ml", F.when(desc_rule, new_desc).otherwise(old_desc))
-            .drop("_k13", "_r13", "_k10", "_r10"))
+    keep = [cat[c] for c in cat.columns if c not in ("label_ml", "description_ml")]
+    return df.select(*keep, F.when(title_rule, r["title_ml"]).otherwise(cat["label_ml"]).alias("label_ml"),
+                     F.when(desc_rule, new_desc).otherwise(cat["description_ml"]).alias("description_ml"),
+                     matched_by.alias("matched_by"), title_rule.alias("title_written"),
+                     desc_rule.alias("description_written"))
 
 
 def merge_counters(merged: DataFrame, latest: DataFrame) -> DataFrame:
@@ -56,9 +57,13 @@ def merge_counters(merged: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def _inputs(spark, root):
+    """The catalogue and the newest shop B record per ISBN. The records are
+    checkpointed once (a reliable lineage cut), so the two joins of the
+    merge read the pages a single time."""
     t = Tables(spark, root)
     crawl = t.crawl_pages.select("fetch_id", "url", "seq", "status", "body")
-    return t.catalog_rows, latest_records_per_isbn(crawl)
+    ensure_checkpoint_dir(spark)
+    return t.catalog_rows, latest_records_per_isbn(crawl).checkpoint()
 
 
 def isbn_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -70,5 +75,4 @@ def isbn_merge(spark: SparkSession, root: str) -> DataFrame:
 def merge_stats(spark: SparkSession, root: str) -> DataFrame:
     """One row of merge counters."""
     cat, latest = _inputs(spark, root)
-    latest = latest.cache()
     return merge_counters(merge_by_isbn(cat, latest), latest)

@@ -23,6 +23,7 @@ from quire.operators.catalog import QID, apply_quality, cleaned_catalog, genre_t
 from quire.operators.kb import (BOOK_EDITION, LITERARY_WORK, SHOP_A_ORIGIN, edition_work_pairs, routes,
                                 scoped_items)
 from quire.operators.shop_b import edition_frame, microdata_records
+from quire.session import ensure_checkpoint_dir
 from quire.sources.tables import Tables
 
 EDIT_COLUMNS = ["action", "property", "value", "value_type", "reference_url"]
@@ -276,7 +277,9 @@ def parse_scripts(batches: DataFrame) -> DataFrame:
 
 def upload_books(t: Tables) -> DataFrame:
     """Catalogue rows routed to upload after cleaning and the audit."""
-    cleaned = cleaned_catalog(t.catalog_rows)
+    # Checkpointed: routing reads the cleaned catalogue twice.
+    ensure_checkpoint_dir(t.spark)
+    cleaned = cleaned_catalog(t.catalog_rows).checkpoint()
     r = routes(cleaned, t.kb_statements, t.holdback_titles)
     return r.where(F.col("route") == "upload")
 
