@@ -344,11 +344,11 @@ def _sql_digits(c: str) -> str:
     return f"regexp_replace({c}, '[^0-9Xx]', '', 'g')"
 
 
-_ISBN_FACTS = f"""
-WITH v AS (
-  SELECT DISTINCT isbn FROM (SELECT isbn13 AS isbn FROM catalog_rows UNION ALL SELECT isbn10 FROM catalog_rows)
-  WHERE isbn IS NOT NULL AND isbn <> ''
-), d AS (SELECT isbn, {_sql_digits('isbn')} AS digits FROM v),
+def isbn_facts_sql(values: str) -> str:
+    """CTEs v, d, f, t: digits, validity and ISBN-13 form of the distinct
+    non-empty values of ``values`` (a query with one column, isbn)."""
+    return f"""
+WITH v AS (SELECT DISTINCT isbn FROM ({values}) WHERE isbn IS NOT NULL AND isbn <> ''), d AS (SELECT isbn, {_sql_digits('isbn')} AS digits FROM v),
 f AS (
   SELECT isbn, digits,
          coalesce(CASE WHEN length(digits) = 13 THEN {_sql_valid13('digits')}
@@ -365,10 +365,20 @@ f AS (
 )
 """
 
+
+_CATALOG_ISBNS = "SELECT isbn13 AS isbn FROM catalog_rows UNION ALL SELECT isbn10 FROM catalog_rows"
+_ISBN_FACTS = isbn_facts_sql(_CATALOG_ISBNS)
+
 ISBN_VALIDATE_SQL = _ISBN_FACTS + "SELECT isbn, digits, valid FROM t"
 ISBN_TO13_SQL = _ISBN_FACTS + "SELECT isbn, isbn13 FROM t"
 
-ISBN_HYPHENATE_SQL = _ISBN_FACTS + """
+def hyphenate_sql(values: str) -> str:
+    """(isbn, isbn13_hyphenated, isbn10_hyphenated) of every distinct valid
+    value of ``values`` (a query with one column, isbn)."""
+    return isbn_facts_sql(values) + _HYPHENATE_TAIL
+
+
+_HYPHENATE_TAIL = """
 , c AS (
   SELECT t.isbn, t.isbn13 AS d, r.range_id, length(r.registration_group) AS glen, r.registrant_length AS rlen,
          r.registration_group AS grp
@@ -399,16 +409,18 @@ FROM t LEFT JOIN parts p ON p.isbn = t.isbn
 WHERE t.valid
 """
 
+ISBN_HYPHENATE_SQL = hyphenate_sql(_CATALOG_ISBNS)
+
 _QID_RE = "^Q[1-9][0-9]*$"
 _DATE_RE = r"^\+[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00Z/(11|9)$"
 
 
-def _sql_genre_tokens(c: str) -> str:
+def genre_tokens_sql(c: str) -> str:
     return (f"list_filter(list_transform(regexp_split_to_array({c}, ',| \\| '), lambda x: {sql_strip('x')}),"
             f" lambda x: x <> '')")
 
 
-def _sql_pages_ok(c: str) -> str:
+def pages_ok_sql(c: str) -> str:
     return (f"(regexp_matches({c}, '^[0-9]+$') AND length({c}) <= 9"
             f" AND TRY_CAST({c} AS BIGINT) BETWEEN 1 AND 10000)")
 
@@ -423,11 +435,11 @@ UPLOAD_BLOCKERS_SQL = "\nUNION ALL\n".join([
     _blocker("language", f"NOT regexp_matches(language, '{_QID_RE}')"),
     _blocker("country", f"NOT regexp_matches(country, '{_QID_RE}')"),
     _blocker("publisher", f"NOT regexp_matches(publisher, '{_QID_RE}')"),
-    _blocker("genre", f"len(list_filter({_sql_genre_tokens('genre')}, lambda x: NOT regexp_matches(x, '{_QID_RE}'))) > 0"),
+    _blocker("genre", f"len(list_filter({genre_tokens_sql('genre')}, lambda x: NOT regexp_matches(x, '{_QID_RE}'))) > 0"),
     _blocker("isbn13", f"NOT coalesce({_sql_valid13(_sql_digits('isbn13'))}, false)"),
     _blocker("isbn10", f"NOT coalesce({_sql_valid10(_sql_digits('isbn10'))}, false)"),
     _blocker("pub_date", f"NOT regexp_matches(pub_date, '{_DATE_RE}')"),
-    _blocker("pages", f"NOT coalesce({_sql_pages_ok('pages')}, false)"),
+    _blocker("pages", f"NOT coalesce({pages_ok_sql('pages')}, false)"),
 ])
 
 
@@ -458,7 +470,7 @@ FROM catalog_rows c LEFT JOIN p ON p.token = {sql_strip('c.publisher')}
 GENRE_CORRECT_SQL = f"""
 WITH fx AS (SELECT token, arg_max(qid, vocab_id) AS qid FROM vocab WHERE kind = 'genre_fix' GROUP BY token),
 m AS (SELECT map(list(token), list(qid)) AS fixes FROM fx),
-c AS (SELECT row_id, {_sql_genre_tokens('genre')} AS toks FROM catalog_rows WHERE genre IS NOT NULL)
+c AS (SELECT row_id, {genre_tokens_sql('genre')} AS toks FROM catalog_rows WHERE genre IS NOT NULL)
 SELECT row_id,
        array_to_string(list_filter(list_transform(toks, lambda x: CASE WHEN list_contains(map_keys(fixes), x)
                        THEN fixes[x] ELSE x END), lambda x: x IS NOT NULL), ', ') AS genre,
@@ -466,9 +478,9 @@ SELECT row_id,
 FROM c, m
 """
 
-QUALITY_RULES_SQL = f"""
-WITH r AS (
-  SELECT row_id, label_en AS title, isbn13, isbn10, pub_date, pages,
+_QUALITY_CTE = f"""
+r AS (
+  SELECT *, label_en AS title,
     CASE WHEN isbn13 IS NULL OR isbn13 = '' THEN NULL
          WHEN NOT regexp_matches(isbn13, '^[0-9]{{13}}$') THEN 'malformed'
          WHEN NOT {_sql_valid13('isbn13')} THEN 'bad-checksum'
@@ -481,10 +493,72 @@ WITH r AS (
          THEN 'malformed' END AS rd,
     CASE WHEN pages IS NULL OR pages = '' THEN NULL
          WHEN NOT regexp_matches(pages, '^[0-9]+$') THEN 'malformed'
-         WHEN NOT coalesce({_sql_pages_ok('pages')}, false) THEN 'out-of-range' END AS rp
-  FROM catalog_rows)
+         WHEN NOT coalesce({pages_ok_sql('pages')}, false) THEN 'out-of-range' END AS rp
+  FROM catalog_rows)"""
+
+# The catalogue after the quality rules: same rows, logged cells set to ''.
+CLEANED_CTE = _QUALITY_CTE + """,
+cleaned AS (
+  SELECT * REPLACE (CASE WHEN r13 IS NOT NULL THEN '' ELSE isbn13 END AS isbn13,
+                    CASE WHEN r10 IS NOT NULL THEN '' ELSE isbn10 END AS isbn10,
+                    CASE WHEN rd IS NOT NULL THEN '' ELSE pub_date END AS pub_date,
+                    CASE WHEN rp IS NOT NULL THEN '' ELSE pages END AS pages)
+  FROM r)"""
+
+QUALITY_RULES_SQL = "WITH " + _QUALITY_CTE + """
 SELECT row_id, title, 'P212 ISBN-13' AS field, isbn13 AS removed_value, r13 AS reason FROM r WHERE r13 IS NOT NULL
 UNION ALL SELECT row_id, title, 'P957 ISBN-10', isbn10, r10 FROM r WHERE r10 IS NOT NULL
 UNION ALL SELECT row_id, title, 'P577 date', pub_date, rd FROM r WHERE rd IS NOT NULL
 UNION ALL SELECT row_id, title, 'P1104 pages', pages, rp FROM r WHERE rp IS NOT NULL
 """
+
+_AUDIT_CTE = CLEANED_CTE + f""",
+k AS (SELECT *, lower({sql_strip("coalesce(label_en, '')")}) AS tk, lower({sql_strip("coalesce(author, '')")}) AS ak
+      FROM cleaned),
+keep AS (SELECT isbn13, tk, ak, min(row_id) AS keep_id FROM k WHERE isbn13 IS NOT NULL AND isbn13 <> ''
+         GROUP BY isbn13, tk, ak),
+marked AS (SELECT k.*, coalesce(keep.keep_id <> k.row_id, false) AS dropped
+           FROM k LEFT JOIN keep ON keep.isbn13 = k.isbn13 AND keep.tk = k.tk AND keep.ak = k.ak),
+kept AS (SELECT * FROM marked WHERE NOT dropped),
+s13 AS (SELECT isbn13 FROM kept WHERE isbn13 IS NOT NULL AND isbn13 <> '' GROUP BY isbn13
+        HAVING count(DISTINCT tk) >= 2),
+s10 AS (SELECT isbn10 FROM kept WHERE isbn10 IS NOT NULL AND isbn10 <> '' GROUP BY isbn10
+        HAVING count(DISTINCT tk) >= 2)"""
+
+DUPLICATE_ISBN_AUDIT_SQL = "WITH " + _AUDIT_CTE + """
+SELECT row_id, label_en AS title, 'DROP record (same-book duplicate)' AS action, isbn13 AS value
+FROM marked WHERE dropped
+UNION ALL
+SELECT row_id, label_en, 'remove P212 (wrong/duplicate ISBN-13)', isbn13 FROM kept WHERE isbn13 IN (SELECT isbn13 FROM s13)
+UNION ALL
+SELECT row_id, label_en, 'remove P957 (duplicate ISBN-10)', isbn10 FROM kept WHERE isbn10 IN (SELECT isbn10 FROM s10)
+"""
+
+# The catalogue after the quality rules and the duplicate audit.
+AUDITED_CTE = _AUDIT_CTE + """,
+audited AS (
+  SELECT * EXCLUDE (tk, ak, dropped, title, r13, r10, rd, rp)
+         REPLACE (CASE WHEN isbn13 IN (SELECT isbn13 FROM s13) THEN '' ELSE isbn13 END AS isbn13,
+                  CASE WHEN isbn10 IN (SELECT isbn10 FROM s10) THEN '' ELSE isbn10 END AS isbn10)
+  FROM kept)"""
+
+CATALOG_CLEANUP_SQL = "WITH " + AUDITED_CTE + """
+SELECT row_id, label_en, author, isbn13, isbn10, pub_date, pages FROM audited
+"""
+
+DESCRIPTION_NATIVE_SQL = f"""
+WITH v AS (SELECT kind, token, arg_max(native_text, vocab_id) AS nt FROM vocab GROUP BY kind, token),
+gm AS (SELECT map(list(token), list(nt)) AS words FROM v WHERE kind = 'lexicon_genre'),
+parts AS (
+  SELECT c.row_id,
+         (SELECT nt FROM v WHERE kind = 'publisher' AND token = {sql_strip('c.publisher')}) AS pub,
+         (SELECT nt FROM v WHERE kind = 'lexicon_word' AND token = 'published') AS word,
+         (SELECT nt FROM v WHERE kind = 'lexicon_language'
+            AND token = CASE c.language WHEN 'Q36236' THEN 'malayalam' WHEN 'Q1860' THEN 'english' END) AS lang,
+         list_filter(list_transform({genre_tokens_sql('c.genre')}, lambda x: gm.words[x]),
+                     lambda y: y IS NOT NULL)[1] AS g
+  FROM catalog_rows c, gm)
+SELECT row_id, CASE WHEN pub IS NOT NULL OR lang IS NOT NULL OR g IS NOT NULL
+                    THEN concat_ws(' ', pub, word, lang, g) END AS description_ml
+FROM parts
+"""

@@ -17,7 +17,8 @@ from quire.functions.dates import is_normalised_date
 from quire.functions.isbn import with_hyphenation
 from quire.functions.joins import small_side
 from quire.functions.text import SQL_WS, has_script, normalise_title, sql_strip, ustrip
-from quire.operators.catalog import distinct_isbns, isbn_facts, is_qid, nonempty, pages_ok
+from quire.operators.catalog import (CLEANED_CTE, ISBN_HYPHENATE_SQL, QID, distinct_isbns, genre_tokens_sql,
+                                    hyphenate_sql, isbn_facts, is_qid, nonempty, pages_ok, pages_ok_sql)
 from quire.sources.tables import Tables
 
 LITERARY_WORK = "Q7725634"
@@ -379,3 +380,130 @@ WITH c AS ({CLAIMS_FLATTEN_SQL})
 SELECT q.qid, EXISTS (SELECT 1 FROM c WHERE c.item = q.qid AND c.property = 'P31' AND c.target = 'Q5') AS human
 FROM (SELECT DISTINCT qid FROM entity_docs) q
 """
+
+EDITION_WORK_MATCH_SQL = f"""
+WITH p31 AS (SELECT DISTINCT item, value FROM kb_statements WHERE property = 'P31'),
+ed AS (SELECT DISTINCT item AS edition FROM p31 WHERE value = 'Q57933693'),
+wk AS (SELECT DISTINCT item AS work FROM p31 WHERE value = 'Q7725634' AND item NOT IN (SELECT edition FROM ed)),
+lab AS (SELECT DISTINCT item, {_sql_title('value')} AS t FROM kb_statements WHERE property = 'Len'),
+pairs AS (
+  SELECT DISTINCT e.edition, w.work
+  FROM ed e JOIN lab le ON le.item = e.edition JOIN lab lw ON lw.t = le.t JOIN wk w ON w.work = lw.item),
+ea AS (SELECT DISTINCT item AS edition, lower({sql_strip('value')}) AS a FROM kb_statements WHERE property = 'P2093'),
+wa AS (SELECT DISTINCT s.item AS work, l.t AS a FROM kb_statements s JOIN lab l ON l.item = s.value
+       WHERE s.property = 'P50'),
+agree AS (SELECT DISTINCT p.edition, p.work FROM pairs p JOIN ea ON ea.edition = p.edition
+          JOIN wa ON wa.work = p.work AND wa.a = ea.a),
+n AS (SELECT edition, count(*) AS n FROM pairs GROUP BY edition)
+SELECT p.edition, p.work,
+       CASE WHEN a.edition IS NOT NULL AND n.n = 1 THEN 'accepted' ELSE 'review' END AS status
+FROM pairs p JOIN n ON n.edition = p.edition
+LEFT JOIN agree a ON a.edition = p.edition AND a.work = p.work
+"""
+
+RECIPROCAL_LINKS_SQL = f"""
+WITH m AS ({EDITION_WORK_MATCH_SQL})
+SELECT edition, work, 1 AS step, edition AS item, 'P629' AS property, work AS value, 'add' AS action
+FROM m WHERE status = 'accepted'
+UNION ALL
+SELECT edition, work, 2, work, 'P747', edition, 'add' FROM m WHERE status = 'accepted'
+"""
+
+CORRECTION_PATCH_SQL = "WITH " + CLEANED_CTE + f""",
+pairs AS (
+  SELECT DISTINCT s.item, c.isbn13, c.isbn10, c.pub_date, c.pages, c.author
+  FROM (SELECT DISTINCT item, reference_url FROM kb_statements
+        WHERE property = 'P31' AND reference_url IS NOT NULL) s
+  JOIN cleaned c ON c.reference_url = s.reference_url),
+w0 AS (
+  SELECT item, 'P212' AS property, isbn13 AS value FROM pairs
+  UNION ALL SELECT item, 'P957', isbn10 FROM pairs
+  UNION ALL SELECT item, 'P577', pub_date FROM pairs
+  UNION ALL SELECT item, 'P1104', pages FROM pairs
+  UNION ALL SELECT item, 'P2093', {sql_strip('author')} FROM pairs),
+wanted AS (
+  SELECT DISTINCT item, property, value,
+         CASE WHEN property IN ('P212', 'P957') THEN replace(value, '-', '') ELSE value END AS cmp
+  FROM w0 WHERE value IS NOT NULL AND value <> ''),
+have AS (
+  SELECT DISTINCT item, property, value,
+         CASE WHEN property IN ('P212', 'P957') THEN replace(value, '-', '') ELSE value END AS cmp
+  FROM kb_statements
+  WHERE item IN (SELECT item FROM pairs) AND property IN ('P212', 'P957', 'P577', 'P1104', 'P2093'))
+SELECT DISTINCT h.item, 'remove' AS action, h.property, h.value FROM have h
+WHERE NOT EXISTS (SELECT 1 FROM wanted w WHERE w.item = h.item AND w.property = h.property AND w.cmp = h.cmp)
+UNION
+SELECT DISTINCT w.item, 'add', w.property, w.value FROM wanted w
+WHERE NOT EXISTS (SELECT 1 FROM have h WHERE h.item = w.item AND h.property = w.property AND h.cmp = w.cmp)
+"""
+
+_SCOPED_BARE = f"""
+SELECT DISTINCT s.item, s.property, s.value AS bare FROM kb_statements s
+WHERE s.item IN (SELECT item FROM kb_statements GROUP BY item
+                 HAVING bool_or(property = 'P407' AND value = 'Q36236')
+                    AND bool_or(property = 'P31' AND coalesce(starts_with(reference_url, 'https://shop-a.example'), false)))
+  AND s.property IN ('P212', 'P957') AND NOT contains(s.value, '-')"""
+
+ISBN_REWRITE_SQL = f"""
+WITH bare AS ({_SCOPED_BARE}),
+h AS ({hyphenate_sql("SELECT bare AS isbn FROM (" + _SCOPED_BARE + ")")}),
+new AS (SELECT b.item, b.property, b.bare,
+               CASE WHEN b.property = 'P212' THEN h.isbn13_hyphenated ELSE h.isbn10_hyphenated END AS nv
+        FROM bare b JOIN h ON h.isbn = b.bare)
+SELECT item, property, bare, 1 AS step, 'add' AS action, nv AS value FROM new WHERE nv IS NOT NULL
+UNION ALL
+SELECT item, property, bare, 2, 'remove', bare FROM new WHERE nv IS NOT NULL
+"""
+
+
+_ML_SQL = r"[\x{0D00}-\x{0D7F}]"
+_DATE_SQL = r"^\+[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00Z/(11|9)$"
+
+
+def existing_sql(source: str) -> str:
+    """EXISTING_BY_ISBN_SQL over another catalogue relation."""
+    return EXISTING_BY_ISBN_SQL.replace("FROM catalog_rows", f"FROM {source}")
+
+
+MISSING_STATEMENTS_SQL = f"""
+WITH pairs AS (SELECT row_id, item FROM ({EXISTING_BY_ISBN_SQL}) x),
+hy AS ({ISBN_HYPHENATE_SQL}),
+d0 AS (
+  SELECT row_id, 'Len' AS property, {sql_strip('label_en')} AS value, 'monolingualtext' AS value_type
+  FROM catalog_rows
+  UNION ALL SELECT row_id, 'Lml', CASE WHEN regexp_matches(label_ml, '{_ML_SQL}') THEN label_ml END,
+                   'monolingualtext' FROM catalog_rows
+  UNION ALL SELECT c.row_id, 'P212', h.isbn13_hyphenated, 'string' FROM catalog_rows c LEFT JOIN hy h ON h.isbn = c.isbn13
+  UNION ALL SELECT c.row_id, 'P957', h.isbn10_hyphenated, 'string' FROM catalog_rows c LEFT JOIN hy h ON h.isbn = c.isbn10
+  UNION ALL SELECT row_id, 'P407', CASE WHEN regexp_matches(language, '{QID}') THEN language END, 'item'
+            FROM catalog_rows
+  UNION ALL SELECT row_id, 'P577', CASE WHEN regexp_matches(pub_date, '{_DATE_SQL}') THEN pub_date END, 'time'
+            FROM catalog_rows
+  UNION ALL SELECT row_id, 'P1104', CASE WHEN {pages_ok_sql('pages')} THEN pages END, 'quantity' FROM catalog_rows
+  UNION ALL SELECT row_id, 'P2093', {sql_strip('author')}, 'string' FROM catalog_rows),
+d AS (SELECT p.item, d0.* FROM d0 JOIN pairs p ON p.row_id = d0.row_id WHERE value IS NOT NULL AND value <> ''),
+best AS (SELECT item, property, arg_min(struct_pack(v := value, t := value_type), row_id) AS b
+         FROM d GROUP BY item, property)
+SELECT item, property, b.v AS value, b.t AS value_type FROM best
+WHERE NOT EXISTS (SELECT 1 FROM kb_statements s WHERE s.item = best.item AND s.property = best.property)
+"""
+
+STATEMENTS_CSV_SQL = "WITH " + CLEANED_CTE + f""",
+ex AS ({existing_sql('cleaned')}),
+held AS (SELECT DISTINCT lower({sql_strip('title')}) AS k FROM holdback_titles),
+routed AS (
+  SELECT c.*, CASE WHEN c.row_id IN (SELECT row_id FROM ex) THEN 'existing'
+                   WHEN lower({sql_strip('c.label_en')}) IN (SELECT k FROM held) THEN 'held_back'
+                   WHEN c.language = 'Q36236' THEN 'upload' ELSE 'review' END AS route
+  FROM cleaned c)
+SELECT row_id, '' AS qid, coalesce(label_en, '') AS label_en, coalesce(label_ml, '') AS label_ml,
+       coalesce(description_en, '') AS description_en, coalesce(description_ml, '') AS description_ml,
+       coalesce(instance_of, '') AS instance_of, coalesce(reference_url, '') AS reference_url,
+       coalesce(author, '') AS author, coalesce(isbn13, '') AS isbn13, coalesce(isbn10, '') AS isbn10,
+       coalesce(language, '') AS language, coalesce(country, '') AS country, coalesce(pub_date, '') AS pub_date,
+       coalesce(pages, '') AS pages,
+       coalesce(array_to_string(list_filter({genre_tokens_sql('genre')}, lambda x: regexp_matches(x, '{QID}')),
+                                ' | '), '') AS genre,
+       coalesce(edition, '') AS edition
+FROM routed WHERE route = 'upload'
+"""

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.ordering import with_ordinal
-from quire.functions.text import ustrip
+from quire.functions.text import sql_strip, ustrip
 from quire.functions.vocab import vocab_tokens
-from quire.operators.catalog import author_names, nonempty
-from quire.operators.kb import humans
+from quire.operators.catalog import DISTINCT_AUTHORS_SQL, author_names, nonempty
+from quire.operators.kb import HUMAN_ENTITIES_SQL, humans
 from quire.sources.tables import Tables
 
 TOP_CANDIDATES = 5
@@ -141,3 +141,70 @@ def link_stats(spark: SparkSession, root: str) -> DataFrame:
 def matched_authors(spark: SparkSession, root: str) -> DataFrame:
     """Matched names and QIDs in code-point order."""
     return _run(spark, root).matched()
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the stored tables stating what the queries above return.
+
+def _match_sql(names: str) -> str:
+    """(name, searched, qid, rule) for the names of query ``names``."""
+    return f"""
+WITH names AS ({names}),
+s AS (
+  SELECT {sql_strip('name')} AS name, hits,
+         row_number() OVER (PARTITION BY {sql_strip('name')} ORDER BY searched_at DESC, search_id DESC) AS rn
+  FROM name_searches WHERE succeeded),
+found AS (SELECT s.name, s.hits FROM s JOIN names n ON n.name = s.name WHERE rn = 1),
+cands AS (
+  SELECT name, unnest(coalesce(hits, [])[1:5]) AS h, unnest(range(1, len(coalesce(hits, [])[1:5]) + 1)) AS rank
+  FROM found),
+human AS ({HUMAN_ENTITIES_SQL}),
+kw AS (SELECT coalesce(list(token), []) AS kws FROM vocab WHERE kind = 'person_keyword'),
+ev AS (
+  SELECT c.name, c.rank, c.h.qid AS qid,
+         CASE WHEN len(list_filter(kw.kws, lambda k: contains(lower(coalesce(c.h.description, '')), k))) > 0
+                THEN 'keyword'
+              WHEN lower(c.h.label) = lower(c.name) AND coalesce(c.h.description, '') <> ''
+                   AND NOT contains(lower(c.h.description), 'disambiguation') AND coalesce(hu.human, false)
+                THEN 'label' END AS rule
+  FROM cands c CROSS JOIN kw LEFT JOIN human hu ON hu.qid = c.h.qid),
+best AS (SELECT name, arg_min(struct_pack(qid := qid, rule := rule), rank) AS b FROM ev
+         WHERE rule IS NOT NULL GROUP BY name)
+SELECT n.name, f.name IS NOT NULL AS searched,
+       CASE WHEN f.name IS NOT NULL THEN coalesce(b.b.qid, '') END AS qid, b.b.rule AS rule
+FROM names n LEFT JOIN found f ON f.name = n.name LEFT JOIN best b ON b.name = n.name
+"""
+
+
+AUTHOR_MATCH_SQL = _match_sql(DISTINCT_AUTHORS_SQL)
+
+LINK_CACHE_UPDATE_SQL = f"""
+WITH m AS ({_match_sql(DISTINCT_AUTHORS_SQL)})
+SELECT name, qid, false AS added FROM link_cache
+UNION ALL
+SELECT name, qid, true FROM m WHERE searched AND name NOT IN (SELECT name FROM link_cache)
+"""
+
+AUTHOR_ATTACH_SQL = f"""
+WITH u AS ({LINK_CACHE_UPDATE_SQL})
+SELECT c.row_id, c.author, u.qid AS author_qid
+FROM catalog_rows c LEFT JOIN (SELECT name, qid FROM u WHERE qid IS NOT NULL AND qid <> '') u
+  ON u.name = {sql_strip('c.author')}
+"""
+
+MATCHED_AUTHORS_SQL = f"""
+WITH u AS ({LINK_CACHE_UPDATE_SQL}), n AS ({DISTINCT_AUTHORS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY n.name) AS INTEGER) AS ord, n.name, u.qid
+FROM n JOIN u ON u.name = n.name WHERE u.qid IS NOT NULL AND u.qid <> ''
+"""
+
+LINK_STATS_SQL = f"""
+WITH u AS ({LINK_CACHE_UPDATE_SQL}), n AS ({DISTINCT_AUTHORS_SQL}), a AS ({AUTHOR_ATTACH_SQL})
+SELECT (SELECT count(*) FROM link_cache) AS cache_size,
+       (SELECT count(*) FROM n) AS distinct_names,
+       (SELECT count(*) FROM n WHERE name IN (SELECT name FROM link_cache)) AS cache_hits,
+       (SELECT count(*) FROM n WHERE name NOT IN (SELECT name FROM link_cache)) AS uncached_names,
+       (SELECT count(*) FROM n JOIN u ON u.name = n.name WHERE u.qid IS NOT NULL AND u.qid <> '') AS matched_names,
+       (SELECT count(*) FROM a WHERE author_qid IS NOT NULL) AS rows_filled,
+       (SELECT count(*) FROM catalog_rows) AS total_rows
+"""
