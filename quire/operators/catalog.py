@@ -505,6 +505,8 @@ cleaned AS (
                     CASE WHEN rp IS NOT NULL THEN '' ELSE pages END AS pages)
   FROM r)"""
 
+QUALITY_CTE = _QUALITY_CTE
+
 QUALITY_RULES_SQL = "WITH " + _QUALITY_CTE + """
 SELECT row_id, title, 'P212 ISBN-13' AS field, isbn13 AS removed_value, r13 AS reason FROM r WHERE r13 IS NOT NULL
 UNION ALL SELECT row_id, title, 'P957 ISBN-10', isbn10, r10 FROM r WHERE r10 IS NOT NULL

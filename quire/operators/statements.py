@@ -19,9 +19,11 @@ from quire.functions.isbn import isbn_digits, is_valid, to_isbn13, with_hyphenat
 from quire.functions.ordering import with_ordinal
 from quire.functions.text import ustrip
 from quire.functions.vocab import vocab_map
-from quire.operators.catalog import QID, apply_quality, cleaned_catalog, genre_tokens, is_qid, nonempty
-from quire.operators.kb import (BOOK_EDITION, LITERARY_WORK, SHOP_A_ORIGIN, edition_work_pairs, routes,
-                                scoped_items)
+from quire.functions.text import sql_strip
+from quire.operators.catalog import (AUDITED_CTE, QID, apply_quality, cleaned_catalog, genre_tokens, genre_tokens_sql,
+                                    is_qid, nonempty)
+from quire.operators.kb import (BOOK_EDITION, EXISTING_BY_TITLE_SQL, LITERARY_WORK, SHOP_A_ORIGIN,
+                                edition_work_pairs, existing_sql, routes, scoped_items)
 from quire.operators.shop_b import edition_frame, microdata_records
 from quire.session import ensure_checkpoint_dir
 from quire.sources.tables import Tables
@@ -354,3 +356,117 @@ def statements_csv(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per new upload-route book."""
     t = Tables(spark, root)
     return upload_statement_rows(t.catalog_rows, t.kb_statements, t.holdback_titles)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the stored tables stating what the queries above return.
+
+def _routed_sql(source: str) -> str:
+    """CTEs ex, held, routed: ``source`` rows with their route."""
+    return f"""ex AS ({existing_sql(source)}),
+held AS (SELECT DISTINCT lower({sql_strip('title')}) AS k FROM holdback_titles),
+routed AS (
+  SELECT c.*, CASE WHEN c.row_id IN (SELECT row_id FROM ex) THEN 'existing'
+                   WHEN lower({sql_strip('c.label_en')}) IN (SELECT k FROM held) THEN 'held_back'
+                   WHEN c.language = 'Q36236' THEN 'upload' ELSE 'review' END AS route
+  FROM {source} c)"""
+
+
+RECONCILE_AND_ROUTE_SQL = "WITH " + AUDITED_CTE + ",\n" + _routed_sql("audited") + f""",
+titles AS ({EXISTING_BY_TITLE_SQL.replace("FROM catalog_rows c", "FROM audited c")})
+SELECT r.row_id, r.route, (SELECT min(item) FROM ex WHERE ex.row_id = r.row_id) AS existing_qid,
+       r.row_id IN (SELECT row_id FROM titles) AS title_match
+FROM routed r
+"""
+
+_QID_TYPE = "CASE WHEN regexp_matches({c}, '^Q[1-9][0-9]*$') THEN 'item' ELSE 'string' END"
+
+_WORK_EDITS_CTE = "WITH " + AUDITED_CTE + ",\n" + _routed_sql("audited") + f""",
+books AS (SELECT * FROM routed WHERE route = 'upload'),
+fmt AS (SELECT token, arg_max(qid, vocab_id) AS qid FROM vocab WHERE kind = 'format' AND source = 'b' GROUP BY token),
+genres AS (
+  SELECT row_id, unnest(toks) AS tok, unnest(range(1, len(toks) + 1)) AS sub
+  FROM (SELECT row_id, list_filter({genre_tokens_sql('genre')}, lambda x: regexp_matches(x, '{QID}')) AS toks
+        FROM books)),
+e0 AS (
+  SELECT row_id, 0 AS o, 0 AS sub, 'create' AS action, NULL AS property, NULL AS value, NULL AS value_type,
+         NULL AS reference_url FROM books
+  UNION ALL SELECT row_id, 1, 0, 'add', 'Len', label_en, 'monolingualtext', NULL FROM books
+  UNION ALL SELECT row_id, 2, 0, 'add', 'Lml', label_ml, 'monolingualtext', NULL FROM books
+  UNION ALL SELECT row_id, 3, 0, 'add', 'Den', description_en, 'monolingualtext', NULL FROM books
+  UNION ALL SELECT row_id, 4, 0, 'add', 'Dml', description_ml, 'monolingualtext', NULL FROM books
+  UNION ALL SELECT row_id, 5, 0, 'add', 'P31', 'Q7725634', 'item', reference_url FROM books
+  UNION ALL SELECT row_id, 6, 0, 'add', 'P2093', author, 'string', NULL FROM books
+  UNION ALL SELECT row_id, 7, 0, 'add',
+                   CASE WHEN isbn13 IS NOT NULL AND isbn13 <> '' THEN 'P212' ELSE 'P957' END,
+                   CASE WHEN isbn13 IS NOT NULL AND isbn13 <> '' THEN isbn13 ELSE isbn10 END, 'string', NULL
+            FROM books
+  UNION ALL SELECT row_id, 8, 0, 'add', 'P407', language, {_QID_TYPE.format(c='language')}, NULL FROM books
+  UNION ALL SELECT row_id, 9, 0, 'add', 'P495', country, {_QID_TYPE.format(c='country')}, NULL FROM books
+  UNION ALL SELECT row_id, 10, 0, 'add', 'P577', pub_date, 'time', NULL FROM books
+  UNION ALL SELECT row_id, 11, 0, 'add', 'P1104', pages, 'quantity', NULL FROM books
+  UNION ALL SELECT row_id, 12, sub, 'add', 'P136', tok, 'item', NULL FROM genres
+  UNION ALL SELECT row_id, 13, 0, 'add', 'P393', edition, 'string', NULL FROM books
+  UNION ALL SELECT b.row_id, 14, 0, 'add', 'P437', f.qid, 'item', NULL FROM books b LEFT JOIN fmt f ON f.token = b.format),
+edits AS (
+  SELECT row_id AS item_seq,
+         CAST(row_number() OVER (PARTITION BY row_id ORDER BY o, sub) - 1 AS INTEGER) AS step,
+         action, property, value, value_type, reference_url
+  FROM e0 WHERE action = 'create' OR (value IS NOT NULL AND value <> ''))"""
+
+WORK_STATEMENTS_SQL = _WORK_EDITS_CTE + """
+SELECT item_seq, step, action, property, value, value_type, reference_url FROM edits
+"""
+
+EDIT_SCRIPT_WRITE_SQL = _WORK_EDITS_CTE + """,
+bad AS (SELECT DISTINCT item_seq FROM edits
+        WHERE contains(coalesce(value, ''), chr(9)) OR contains(coalesce(value, ''), chr(10))
+           OR contains(coalesce(value, ''), '"') OR contains(coalesce(reference_url, ''), chr(9))
+           OR contains(coalesce(reference_url, ''), chr(10)) OR contains(coalesce(reference_url, ''), '"')),
+good AS (SELECT * FROM edits WHERE item_seq NOT IN (SELECT item_seq FROM bad)),
+ranked AS (SELECT *, dense_rank() OVER (ORDER BY item_seq) AS rk FROM good),
+lines AS (
+  SELECT CAST((rk - 1) // 100 + 1 AS INTEGER) AS part, item_seq, step,
+         CASE WHEN action = 'create' THEN 'CREATE'
+              ELSE 'LAST' || chr(9) || property || chr(9)
+                   || CASE WHEN value_type IN ('string', 'monolingualtext') THEN '"' || value || '"' ELSE value END
+                   || CASE WHEN property = 'P31' AND reference_url IS NOT NULL
+                           THEN chr(9) || 'S854' || chr(9) || '"' || reference_url || '"' ELSE '' END
+         END AS line
+  FROM ranked)
+SELECT part, CAST(row_number() OVER (PARTITION BY part ORDER BY item_seq, step) AS INTEGER) AS line_no, item_seq, line
+FROM lines
+"""
+
+EDIT_SCRIPT_READ_SQL = f"""
+WITH l AS (
+  SELECT batch_id, unnest(string_split(body, chr(10))) AS raw,
+         unnest(range(1, len(string_split(body, chr(10))) + 1)) AS line_no
+  FROM edit_batches),
+x AS (SELECT batch_id, line_no, regexp_replace(raw, '\\r$', '') AS line FROM l),
+y AS (SELECT *, {sql_strip('line')} = 'CREATE' AS is_create FROM x WHERE {sql_strip('line')} <> ''),
+z AS (
+  SELECT *, sum(CASE WHEN is_create THEN 1 ELSE 0 END)
+              OVER (PARTITION BY batch_id ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS creates,
+         CASE WHEN contains(line, chr(9)) THEN string_split(line, chr(9)) ELSE string_split(line, '|') END AS f
+  FROM y),
+w AS (
+  SELECT *, len(f) = 3 OR (len(f) = 5 AND f[4] = 'S854') AS well_formed,
+         regexp_replace(f[1], '^-', '') AS subj, starts_with(f[1], '-') AS removing, f[3] AS rawv,
+         regexp_matches(f[3], '^".*"$') AND length(f[3]) >= 2 AS quoted
+  FROM z),
+v AS (SELECT *, NOT is_create AND well_formed AS ok, subj = 'LAST' AS is_last FROM w)
+SELECT batch_id, CAST(line_no AS INTEGER) AS line_no,
+       CAST(CASE WHEN (is_create OR (ok AND is_last)) AND creates > 0 THEN creates END AS INTEGER) AS new_item,
+       CASE WHEN ok AND NOT is_last THEN subj END AS item,
+       CASE WHEN is_create THEN 'create' WHEN NOT well_formed THEN 'reject'
+            WHEN removing THEN 'remove' ELSE 'add' END AS action,
+       CASE WHEN ok THEN f[2] END AS property,
+       CASE WHEN ok THEN CASE WHEN quoted THEN substr(rawv, 2, length(rawv) - 2) ELSE rawv END END AS value,
+       CASE WHEN ok THEN CASE WHEN quoted THEN 'string' WHEN regexp_matches(rawv, '^Q[0-9]+$') THEN 'item'
+                              WHEN starts_with(rawv, '+') THEN 'time'
+                              WHEN regexp_matches(rawv, '^[0-9]+$') THEN 'quantity' ELSE 'string' END END
+         AS value_type,
+       CASE WHEN ok AND len(f) = 5 THEN regexp_replace(f[5], '^"|"$', '', 'g') END AS reference_url
+FROM v
+"""
