@@ -116,9 +116,13 @@ def migration_edits(kb: DataFrame) -> DataFrame:
     rm = (st.where(F.col("property").isin("P136", "P495")).join(has_work, "item", "left_semi")
           .select("item", "property", "value").distinct()
           .withColumn("_po", F.when(F.col("property") == "P136", 1).otherwise(2)))
-    w = Window.partitionBy("item").orderBy("_po", "value")
-    tail = rm.select("item", (F.row_number().over(w) + 2).alias("step"), F.lit("remove").alias("action"),
-                     "property", "value", F.lit(None).cast("string").alias("reference_url"))
+    # Steps from a global ordinal minus each item's first one: a distributed
+    # sort, so an item with very many values is still spread over tasks.
+    ranked = with_ordinal(rm, ["item", "_po", "value"], "_o")
+    first = ranked.groupBy("item").agg(F.min("_o").alias("_first"))
+    tail = ranked.join(first, "item").select(
+        "item", (F.col("_o") - F.col("_first") + 3).alias("step"), F.lit("remove").alias("action"),
+        "property", "value", F.lit(None).cast("string").alias("reference_url"))
     return head.unionByName(tail).withColumn("step", F.col("step").cast("int"))
 
 

@@ -25,12 +25,15 @@ def author_link_run(spark: SparkSession, root: str) -> DataFrame:
     cat = read_upload_sheet(spark, f"{folder}/input")
     run = LinkRun(cat, t.link_cache, t.name_searches, t.entity_docs, t.vocab)
     run.updated.write.parquet(f"{folder}/link_cache")
-    run.use_cache(spark.read.parquet(f"{folder}/link_cache"))
+    cache = spark.read.parquet(f"{folder}/link_cache")
+    run.use_cache(cache)
     cat.join(run.attached.select("row_id", "author_qid"), "row_id", "left").write.parquet(f"{folder}/catalog")
     run.stats().write.parquet(f"{folder}/reports/link_stats")
     run.matched().write.parquet(f"{folder}/reports/matched_authors")
-    back = spark.read.parquet(f"{folder}/catalog")
-    return back.select("row_id", "author", "author_qid")
+    # The sheet holds '' where the table holds null; the returned rows keep
+    # the table's author cells.
+    qids = spark.read.parquet(f"{folder}/catalog").select("row_id", "author_qid")
+    return t.catalog_rows.select("row_id", "author").join(qids, "row_id", "left")
 
 
 STAGE_PROPERTIES_WITH_STRINGS = ("P212", "P957")
