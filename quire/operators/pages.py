@@ -121,6 +121,13 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the stored tables stating what usable_pages returns.
 
+# The usable-fetch condition over crawl_pages columns.
+USABLE_COND_SQL = """status = 200 AND body IS NOT NULL
+  AND NOT (regexp_matches(url, '^https?://shop-a\\.example([/?#:]|$)')
+           AND contains(lower(body), 'sucuri_cloudproxy') AND length(body) < 3000)
+  AND NOT (regexp_matches(url, '^https?://shop-b\\.example([/?#:]|$)')
+           AND contains(lower(body), 'captcha') AND contains(body, 'Solve'))"""
+
 USABLE_PAGES_SQL = """
 WITH f AS (SELECT DISTINCT fetch_id, url, status, body FROM crawl_pages),
 c AS (
