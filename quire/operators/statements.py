@@ -215,25 +215,30 @@ def script_lines(edits: DataFrame, sep: str = "\t", subject: Column | None = Non
     return F.when(c("action") == "create", F.lit("CREATE")).otherwise(body)
 
 
-def render_parts(edits: DataFrame, sep: str = "\t", per_part: int = 100,
-                 key: str = "item_seq", subject: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """(lines, rejected): lines are (part, line_no, ``key``, line); items
-    fill parts of ``per_part`` in ``key`` order and never straddle parts,
-    so numbering lines is a window over one bounded part. An item with a
-    value holding the separator, a newline or '"' goes wholly to
-    ``rejected``."""
+def render_parts(edits: DataFrame, sep: str = "\t", per_part: int = 100, key: str = "item_seq",
+                 subject: Column | None = None, group: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(lines, rejected): lines are ([group,] part, line_no, ``key``, line);
+    items fill parts of ``per_part`` in ``key`` order (within each ``group``,
+    when given) and never straddle parts, so numbering lines is a window
+    over one bounded part. An item with a value holding the separator, a
+    newline or '"' goes wholly to ``rejected``."""
+    gcols = [group] if group else []
+
     def holds_bad(c: str) -> Column:
         v = F.coalesce(F.col(c), F.lit(""))
         return v.contains(sep) | v.contains("\n") | v.contains('"')
 
     bad = holds_bad("value") | holds_bad("reference_url")
-    flagged = edits.groupBy(key).agg(F.bool_or(bad).alias("_bad"))
-    rejected = edits.join(flagged.where("_bad").select(key), key, "left_semi")
-    ranked = with_ordinal(flagged.where(~F.col("_bad")).select(key), [key], "_rank")
-    parts = ranked.select(key, ((F.col("_rank") - 1) / per_part).cast("long").alias("_p"))
-    lines = edits.join(parts, key).withColumn("line", script_lines(edits, sep, subject))
-    w = Window.partitionBy("_p").orderBy(key, "step")
-    out = lines.select((F.col("_p") + 1).cast("int").alias("part"),
+    flagged = edits.groupBy(*gcols, key).agg(F.bool_or(bad).alias("_bad"))
+    rejected = edits.join(flagged.where("_bad").select(*gcols, key), [*gcols, key], "left_semi")
+    ranked = with_ordinal(flagged.where(~F.col("_bad")).select(*gcols, key), [*gcols, key], "_rank")
+    if group:
+        first = ranked.groupBy(group).agg(F.min("_rank").alias("_first"))
+        ranked = ranked.join(first, group).withColumn("_rank", F.col("_rank") - F.col("_first") + 1)
+    parts = ranked.select(*gcols, key, ((F.col("_rank") - 1) / per_part).cast("long").alias("_p"))
+    lines = edits.join(parts, [*gcols, key]).withColumn("line", script_lines(edits, sep, subject))
+    w = Window.partitionBy(*gcols, "_p").orderBy(key, "step")
+    out = lines.select(*gcols, (F.col("_p") + 1).cast("int").alias("part"),
                        F.row_number().over(w).cast("int").alias("line_no"), key, "line")
     return out, rejected
 

@@ -72,8 +72,15 @@ def new_item_batches(spark: SparkSession, root: str, sep: str = "\t", per_part:
     lines = spark.read.parquet(f"{folder}/lines")
     files.write_script_parts(lines, f"{folder}/parts")
     rejected.write.parquet(f"{folder}/rejected")
-    pilot_items = lines.select("item_seq").distinct().orderBy("item_seq").limit(PILOT_ITEMS)
-    pilot, _ = render_parts(edits.join(pilot_items, "item_seq", "left_semi"), sep, PILOT_ITEMS)
+    # The pilot is the first items of part 1, whose lines are already
+    # numbered from 1 in item order (a part holds at least PILOT_ITEMS items).
+    first = lines.where(F.col("part") == 1)
+    if per_part >= PILOT_ITEMS:
+        pilot_items = first.select("item_seq").distinct().orderBy("item_seq").limit(PILOT_ITEMS)
+        pilot = first.join(pilot_items, "item_seq", "left_semi")
+    else:
+        pilot_items = lines.select("item_seq").distinct().orderBy("item_seq").limit(PILOT_ITEMS)
+        pilot, _ = render_parts(edits.join(pilot_items, "item_seq", "left_semi"), sep, PILOT_ITEMS)
     files.write_script_parts(pilot, f"{folder}/pilot")
     files.write_headed_csv(upload_statement_rows(t.catalog_rows, t.kb_statements, t.holdback_titles),
                            f"{folder}/statements_csv")

@@ -63,9 +63,7 @@ def edition_migration(spark: SparkSession, root: str) -> DataFrame:
     edits = spark.read.parquet(f"{folder}/edits")
     typed = edits.withColumn("value_type", F.when(F.col("property").isin(*STAGE_PROPERTIES_WITH_STRINGS),
                                                   "string").otherwise("item"))
-    for stage in (1, 2, 3):
-        lines, _ = render_parts(typed.where(F.col("stage") == stage), "|", 100, key="item",
-                                subject=F.col("item"))
-        files.write_script_parts(lines, f"{folder}/scripts/stage={stage}")
+    lines, _ = render_parts(typed, "|", 100, key="item", subject=F.col("item"), group="stage")
+    files.write_script_parts(lines, f"{folder}/scripts", groups=("stage",))
     health(apply_edits(kb, edits)).write.parquet(f"{folder}/reports/health_after")
     return edits

@@ -149,7 +149,9 @@ def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType | None
 
 # ---------------------------------------------------------------- edit scripts
 
-def write_script_parts(lines: DataFrame, path: str) -> None:
-    """One text file per part (folder ``part=N``), lines in line_no order."""
-    (lines.repartition("part").sortWithinPartitions("part", "line_no")
-     .select("part", F.col("line").alias("value")).write.partitionBy("part").text(path))
+def write_script_parts(lines: DataFrame, path: str, groups: tuple[str, ...] = ()) -> None:
+    """One text file per part (folders ``[group=G/]part=N``), lines in
+    line_no order."""
+    keys = [*groups, "part"]
+    (lines.repartition(*keys).sortWithinPartitions(*keys, "line_no")
+     .select(*keys, F.col("line").alias("value")).write.partitionBy(*keys).text(path))
