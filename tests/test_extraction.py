@@ -3,6 +3,7 @@ over the stored test pages (the small scale and the dirty copy)."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -163,3 +164,87 @@ def shop_b_records_isbn(spark, folder):
 def test_page_scan_keeps_each_fetch_once(spark, folder):
     expected = Counter((r["fetch_id"], r["body"]) for r in fetches(folder))
     assert rows_of(pages.page_scan(spark, data_dir(folder)), ["fetch_id", "body"]) == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS + ["sf0.01"])
+def test_cover_image(spark, folder):
+    expected = Counter((r["fetch_id"], bf.cover(r["body"])) for r in usable(folder, shop_a_book))
+    assert rows_of(shop_a.cover_image(spark, data_dir(folder)), ["fetch_id", "cover_url"]) == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_clean_text(spark, folder):
+    rows = pq.read_table(f"{data_dir(folder)}/catalog_rows.parquet").to_pylist()
+    expected = Counter((r["row_id"], *[None if r[c] is None else bf.clean(r[c])
+                                       for c in ("label_en", "author", "publisher")]) for r in rows)
+    from quire.operators import catalog
+    got = rows_of(catalog.clean_text(spark, data_dir(folder)), ["row_id", "label_en", "author", "publisher"])
+    assert got == expected
+
+
+def _genre_vocab(folder):
+    vocab = pq.read_table(f"{data_dir(folder)}/vocab.parquet").to_pylist()
+    rows = sorted((v for v in vocab if v["kind"] == "genre" and v["source"] == "a"), key=lambda v: v["vocab_id"])
+    return {v["token"]: v for v in rows}
+
+
+def _genres(category, vocab):
+    out = []
+    for tok in re.split(r"[,;/]", category):
+        tok = tok.strip()
+        v = vocab.get(tok.lower())
+        if not tok or (v is not None and (v["skip_genre"] or not v["qid"])):
+            continue
+        out.append(v["qid"] if v is not None else tok)
+    return out
+
+
+def _description(lang, category, publisher, vocab):
+    parts = [f"{lang}-language"] if lang else []
+    if category:
+        toks = [t.strip().lower() for t in category.split(",")]
+        toks = [t for t in toks if not (vocab.get(t) and vocab[t]["skip_description"])]
+        parts.append(toks[0] if toks else "book")
+    else:
+        parts.append("book")
+    if publisher:
+        parts.append(f"published by {publisher}")
+    return " ".join(parts)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_genre_lookup_and_description(spark, folder):
+    vocab = _genre_vocab(folder)
+    recs = [(r["fetch_id"], bf.labelled(bf.visible_text(r["body"]))) for r in usable(folder, shop_a_book)]
+    cats = {f["category"] for _, f in recs if f["category"]}
+    exp_g = Counter((c, " | ".join(_genres(c, vocab))) for c in cats)
+    assert rows_of(shop_a.genre_lookup(spark, data_dir(folder)), ["category", "genre"]) == exp_g
+    exp_d = Counter((fid, _description(f["language"], f["category"], f["publisher"], vocab)) for fid, f in recs)
+    assert rows_of(shop_a.description_en(spark, data_dir(folder)), ["fetch_id", "description_en"]) == exp_d
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_upload_rows(spark, folder):
+    vocab_rows = pq.read_table(f"{data_dir(folder)}/vocab.parquet").to_pylist()
+    langs = {v["token"]: v["qid"] for v in sorted(vocab_rows, key=lambda v: v["vocab_id"])
+             if v["kind"] == "language" and v["source"] == "a"}
+    genres = _genre_vocab(folder)
+    expected = Counter()
+    for r in usable(folder, shop_a_book):
+        text = bf.visible_text(r["body"])
+        f = bf.labelled(text)
+        if f["title"] is None:
+            continue
+        bare = f["isbn"].replace("-", "") if f["isbn"] else None
+        isbn10 = bare if bare and len(bare) == 10 else ""
+        isbn13 = bare if bare and len(bare) != 10 else ""
+        lang = f["language"]
+        lang_q = "" if not lang else langs.get(lang.strip().lower(), lang)
+        row = ("", f["title"], "", _description(lang, f["category"], f["publisher"], genres),
+               bf.first_run(text) or "", "Q47461344", f["author"] or "", isbn13, isbn10, f["publisher"] or "",
+               lang_q, "Q668", bf.normalize_date(f["pub_date"]) if f["pub_date"] is not None else "",
+               f["pages"] or "", " | ".join(_genres(f["category"], genres)) if f["category"] else "",
+               f["edition"] or "", f["binding"] or "", "Shop A website", r["url"], bf.cover(r["body"]) or "")
+        expected[(r["fetch_id"], *row)] += 1
+    cols = ["fetch_id", *shop_a.UPLOAD_COLUMNS]
+    assert rows_of(shop_a.upload_rows(spark, data_dir(folder)), cols) == expected
