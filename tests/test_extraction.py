@@ -248,3 +248,69 @@ def test_upload_rows(spark, folder):
         expected[(r["fetch_id"], *row)] += 1
     cols = ["fetch_id", *shop_a.UPLOAD_COLUMNS]
     assert rows_of(shop_a.upload_rows(spark, data_dir(folder)), cols) == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_edition_rows(spark, folder):
+    vocab = sorted(pq.read_table(f"{data_dir(folder)}/vocab.parquet").to_pylist(), key=lambda v: v["vocab_id"])
+    langs = {v["token"]: v["qid"] for v in vocab if v["kind"] == "language" and v["source"] == "b"}
+    fmts = {v["token"]: v["qid"] for v in vocab if v["kind"] == "format" and v["source"] == "b"}
+    ranges = pq.read_table(f"{data_dir(folder)}/isbn_ranges.parquet").to_pylist()
+    expected = Counter()
+    for r in usable(folder, lambda u: shop_b_book(u) and bf.url_fields(u) is not None):
+        m = bf.microdata(r["body"], r["url"])
+        d = re.sub(r"[^0-9Xx]", "", m["isbn"])
+        valid = bf.isbn_valid(d)
+        h = (bf.hyphenate13(bf.to13(d), ranges) or "") if valid else ""
+        yr = m["edition_year"]
+        date = f"+{yr}-01-01T00:00:00Z/9" if re.fullmatch(r"\d{4}", yr) else ""
+        expected[(r["fetch_id"], m["title_en"], m["language"], langs.get(m["language"]) or "", h, valid,
+                  date, fmts.get(m["format"]) or "", r["url"])] += 1
+    cols = ["fetch_id", "title_en", "language", "language_qid", "isbn13_hyphenated", "isbn_valid", "pub_date",
+            "format_qid", "source_url"]
+    assert rows_of(shop_b.edition_rows(spark, data_dir(folder)), cols) == expected
+
+
+def _latest_per_isbn(folder):
+    best = {}
+    for r in usable(folder, shop_b_book):
+        text = bf.visible_text(r["body"])
+        f = bf.title_fields(bf.page_title(r["body"]), text)
+        if not (f["title_ml"] or f["isbn"]) or not f["isbn"]:
+            continue
+        key = (r["seq"], r["fetch_id"])
+        if f["isbn"] not in best or key > best[f["isbn"]][0]:
+            best[f["isbn"]] = (key, r["fetch_id"], f["title_ml"], bf.longest_run(text))
+    return best
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_latest_per_isbn_and_merge(spark, folder):
+    from quire.operators import merge
+    best = _latest_per_isbn(folder)
+    got = rows_of(shop_b.latest_per_isbn(spark, data_dir(folder)), ["isbn", "fetch_id", "title_ml", "description_ml"])
+    assert got == Counter((k, v[1], v[2], v[3]) for k, v in best.items())
+    expected, stats = Counter(), Counter()
+    for c in pq.read_table(f"{data_dir(folder)}/catalog_rows.parquet").to_pylist():
+        hit, by = None, None
+        if c["isbn13"] and c["isbn13"] in best:
+            hit, by = best[c["isbn13"]], "isbn13"
+        elif c["isbn10"] and c["isbn10"] in best:
+            hit, by = best[c["isbn10"]], "isbn10"
+        label, desc = c["label_ml"], c["description_ml"]
+        if hit:
+            stats["rows_matched"] += 1
+            if hit[2] is not None and re.search(f"[{bf.ML}]", hit[2]):
+                label = hit[2]
+                stats["titles_written"] += 1
+            if hit[3] is not None and len(hit[3]) > 20 and len(hit[3]) > len(desc or ""):
+                desc = hit[3]
+                stats["descriptions_written"] += 1
+        stats["total_rows"] += 1
+        expected[(c["row_id"], by, label, desc)] += 1
+    cols = ["row_id", "matched_by", "label_ml", "description_ml"]
+    assert rows_of(merge.isbn_merge(spark, data_dir(folder)), cols) == expected
+    s = merge.merge_stats(spark, data_dir(folder)).first().asDict()
+    assert s == {"source_isbns": len(best), "rows_matched": stats["rows_matched"],
+                 "titles_written": stats["titles_written"], "descriptions_written": stats["descriptions_written"],
+                 "total_rows": stats["total_rows"]}
