@@ -112,3 +112,33 @@ def test_resume_union(spark, folder):
         expected[(url, recs, both)] += 1
     got = rows_of(discovery.resume_union(spark, data_dir(folder)), ["url", "records", "visited_in_both"])
     assert got == expected
+
+
+def test_edition_log_resumes(spark, scratch):
+    from pyspark.sql import functions as F
+    from quire.plans.shop_b_jobs import edition_build
+    from quire.sources.tables import Tables
+    t = Tables(spark, data_dir("sf0.01"))
+    crawl = t.crawl_pages.select("fetch_id", "url", "seq", "status", "body")
+    log = f"{scratch}/log"
+    first = edition_build(spark, crawl, t.vocab, t.isbn_ranges, log, start=0, count=5)
+    n1 = first.count()
+    assert 0 < n1 <= 5
+    logged = {r["url"] for r in first.collect()}
+    whole = edition_build(spark, crawl, t.vocab, t.isbn_ranges, log, log_exists=True)
+    rows = whole.collect()
+    assert sorted(r["ord"] for r in rows) == list(range(1, len(rows) + 1))
+    later = [r for r in rows if r["ord"] > n1]
+    assert all(r["url"] not in logged for r in later)
+    fresh = edition_build(spark, crawl, t.vocab, t.isbn_ranges, f"{scratch}/log2")
+    assert fresh.select("url").distinct().count() == whole.select("url").distinct().count()
+    assert whole.where(F.col("ord") <= n1).count() == n1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_pending_without_retrying_failures(spark, folder):
+    any_fetch = {r["url"] for r in fetches(folder)}
+    frontier = discovery.sitemap_urls(spark, data_dir(folder)).collect()
+    expected = Counter((r["fetch_id"], r["pos"], r["url"]) for r in frontier if r["url"] not in any_fetch)
+    got = rows_of(discovery.pending_urls(spark, data_dir(folder), retry_failed=False), ["fetch_id", "pos", "url"])
+    assert got == expected
