@@ -2,7 +2,7 @@
 
 A lookup table is turned into a map literal (no join at all, evaluated inside
 generated code) or broadcast only after its size has been checked; beyond the
-bound the lookup falls back to an ordinary join that the planner shuffles.
+bound the caller falls back to an ordinary join that the planner shuffles.
 The checks read the lookup table only, never the large side.
 """
 
@@ -56,15 +56,3 @@ def small_map(entries: DataFrame, key: str = "key", value: str = "value",
     if not pairs:
         return F.create_map().cast("map<string,string>")
     return F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv]).cast("map<string,string>")
-
-
-def lookup_value(df: DataFrame, key: Column, entries: DataFrame, out: str,
-                 max_entries: int = MAP_MAX_ENTRIES) -> DataFrame:
-    """Add ``out``: the value of ``entries`` (columns key, value) for ``key``,
-    null when absent. Map literal when small, else a left join."""
-    m = small_map(entries, max_entries=max_entries)
-    if m is not None:
-        return df.withColumn(out, F.try_element_at(m, key))
-    t = small_side(entries.select(F.col("key").alias("_lk"), F.col("value").alias(out)))
-    return df.withColumn("_lk_src", key).join(t, F.col("_lk_src") == F.col("_lk"), "left").drop(
-        "_lk_src", "_lk")

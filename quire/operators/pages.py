@@ -86,10 +86,6 @@ def is_shop_a_book(url="url") -> Column:
     return F.col(url).startswith(SHOP_A_BOOKS)
 
 
-def is_shop_b_book(url="url") -> Column:
-    return F.col(url).startswith(SHOP_B_BOOKS)
-
-
 def is_listing(url="url") -> Column:
     return F.col(url).contains("/saved-search.do")
 

@@ -12,7 +12,7 @@ import bruteforce as bf
 from conftest import data_dir
 from quire.operators import discovery
 from quire.plans import catalog_jobs, shop_a_build
-from test_extraction import fetches, rows_of, shop_a_book, usable
+from test_extraction import fetches, rows_of, shop_a_book
 
 FOLDERS = ["sf0.001", "odd"]
 
