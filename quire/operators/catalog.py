@@ -273,6 +273,17 @@ def duplicate_isbn_audit(spark: SparkSession, root: str, deny: list[str] | None
     return audit_duplicates(apply_quality(_cat(spark, root))[0], deny)[1]
 
 
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many values the cleaning removed: quality-rule removals per field
+    and reason, then duplicate-audit actions, as (step, field, reason, n)."""
+    cleaned, log = apply_quality(_cat(spark, root))
+    audit = audit_duplicates(cleaned)[1]
+    q = log.groupBy(F.lit("quality").alias("step"), "field", "reason").agg(F.count(F.lit(1)).alias("n"))
+    a = audit.groupBy(F.lit("audit").alias("step"), F.col("action").alias("field"),
+                      F.lit(None).cast("string").alias("reason")).agg(F.count(F.lit(1)).alias("n"))
+    return q.unionByName(a)
+
+
 def upload_blockers(spark: SparkSession, root: str) -> DataFrame:
     """Per column, how many cells still block upload."""
     return blocker_counts(_cat(spark, root))
@@ -564,3 +575,10 @@ SELECT row_id, CASE WHEN pub IS NOT NULL OR lang IS NOT NULL OR g IS NOT NULL
                     THEN concat_ws(' ', pub, word, lang, g) END AS description_ml
 FROM parts
 """
+
+QUALITY_REPORT_SQL = f"""
+WITH q AS ({QUALITY_RULES_SQL}), a AS ({DUPLICATE_ISBN_AUDIT_SQL})
+SELECT 'quality' AS step, field, reason, count(*) AS n FROM q GROUP BY field, reason
+UNION ALL
+SELECT 'audit', action, NULL, count(*) FROM a GROUP BY action
+"""

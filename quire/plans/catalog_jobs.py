@@ -19,14 +19,21 @@ CLEANUP_COLUMNS = ["row_id", "label_en", "author", "isbn13", "isbn10", "pub_date
 
 
 def run_cleanup(spark: SparkSession, cat: DataFrame, folder: str) -> DataFrame:
-    """Quality rules then the duplicate audit; writes the cleaned catalogue
-    and both changelogs, returns the cleaned catalogue read back."""
+    """Quality rules then the duplicate audit; writes the cleaned catalogue,
+    both changelogs and the quality report, returns the cleaned catalogue
+    read back."""
     cleaned, quality_log = apply_quality(cat)
     audited, audit_log = audit_duplicates(cleaned)
     audited.write.parquet(f"{folder}/catalog")
     files.write_headed_csv(quality_log.select("row_id", "title", "field", "removed_value", "reason"),
                            f"{folder}/quality_changelog", crlf=True)
     files.write_headed_csv(audit_log, f"{folder}/audit_changelog", crlf=True)
+    q = spark.read.csv(f"{folder}/quality_changelog", header=True).groupBy(
+        F.lit("quality").alias("step"), "field", "reason").agg(F.count(F.lit(1)).alias("n"))
+    a = spark.read.csv(f"{folder}/audit_changelog", header=True).groupBy(
+        F.lit("audit").alias("step"), F.col("action").alias("field"),
+        F.lit(None).cast("string").alias("reason")).agg(F.count(F.lit(1)).alias("n"))
+    q.unionByName(a).write.parquet(f"{folder}/reports/quality_report")
     return spark.read.parquet(f"{folder}/catalog")
 
 
