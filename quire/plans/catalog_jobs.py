@@ -28,9 +28,9 @@ def run_cleanup(spark: SparkSession, cat: DataFrame, folder: str) -> DataFrame:
     files.write_headed_csv(quality_log.select("row_id", "title", "field", "removed_value", "reason"),
                            f"{folder}/quality_changelog", crlf=True)
     files.write_headed_csv(audit_log, f"{folder}/audit_changelog", crlf=True)
-    q = spark.read.csv(f"{folder}/quality_changelog", header=True).groupBy(
+    q = files.read_headed_csv(spark, f"{folder}/quality_changelog").groupBy(
         F.lit("quality").alias("step"), "field", "reason").agg(F.count(F.lit(1)).alias("n"))
-    a = spark.read.csv(f"{folder}/audit_changelog", header=True).groupBy(
+    a = files.read_headed_csv(spark, f"{folder}/audit_changelog").groupBy(
         F.lit("audit").alias("step"), F.col("action").alias("field"),
         F.lit(None).cast("string").alias("reason")).agg(F.count(F.lit(1)).alias("n"))
     q.unionByName(a).write.parquet(f"{folder}/reports/quality_report")
