@@ -97,24 +97,32 @@ def new_item_batches(spark: SparkSession, root: str, sep: str = "\t", per_part:
 ENGLISH = ("Q1860", "english")
 
 
+def loose_title(c) -> "F.Column":
+    """Title key ignoring case, spacing and punctuation: letters and digits only."""
+    return F.lower(F.regexp_replace(c, r"[^\p{L}\p{N}]+", ""))
+
+
 def title_review_candidates(spark: SparkSession, root: str) -> DataFrame:
     """English-language books, not found by ISBN, whose title equals an
-    English label already in the knowledge base: queued for title review
-    with the item and label they may duplicate."""
+    English label already in the knowledge base, exactly (case and spacing
+    aside) or loosely (punctuation aside too): queued for manual title
+    review with the item and label they may duplicate."""
     t = Tables(spark, root)
     cat, kb = t.catalog_rows, t.kb_statements
     lang = F.lower(ustrip(F.coalesce(F.col("language"), F.lit(""))))
     english = cat.where(lang.isin("q1860", "english"))
     new = english.join(isbn_matches(cat, kb).select("row_id"), "row_id", "left_anti")
-    matches = title_matches(new, kb)
-    labels = kb.where(F.col("property") == "Len").select("item", F.col("value").alias("kb_label"))
-    out = (matches.join(new.select("row_id", "label_en", "author"), "row_id")
-           .join(labels.withColumn("_t", normalise_title(F.col("kb_label"))), "item")
-           .where(F.col("_t") == normalise_title(F.col("label_en"))))
-    return (out.groupBy("row_id", "item")
-            .agg(F.first("label_en").alias("label_en"), F.first("author").alias("author"),
-                 F.min("kb_label").alias("kb_label"))
-            .withColumn("reason", F.lit("title equals an existing English label")))
+    books = new.select("row_id", "label_en", "author", loose_title(F.col("label_en")).alias("_k"),
+                       normalise_title(F.col("label_en")).alias("_t"))
+    labels = (kb.where(F.col("property") == "Len")
+              .select("item", F.col("value").alias("kb_label"), loose_title(F.col("value")).alias("_k"),
+                      normalise_title(F.col("value")).alias("_kt")))
+    pairs = books.where(F.col("_k") != "").join(labels, "_k")
+    best = pairs.groupBy("row_id", "item").agg(
+        F.first("label_en").alias("label_en"), F.first("author").alias("author"),
+        F.min("kb_label").alias("kb_label"), F.bool_or(F.col("_t") == F.col("_kt")).alias("_exact"))
+    return best.select("row_id", "item", "label_en", "author", "kb_label",
+                       F.when(F.col("_exact"), "exact").otherwise("loose").alias("match"))
 
 
 def approx_distinct_counts(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:

@@ -142,3 +142,33 @@ def test_pending_without_retrying_failures(spark, folder):
     expected = Counter((r["fetch_id"], r["pos"], r["url"]) for r in frontier if r["url"] not in any_fetch)
     got = rows_of(discovery.pending_urls(spark, data_dir(folder), retry_failed=False), ["fetch_id", "pos", "url"])
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_title_review_candidates(spark, folder):
+    def norm(s):
+        return re.sub(r"\s+", " ", s).strip().lower()
+
+    def loose(s):
+        return re.sub(r"[^\w]|_", "", s).lower()
+
+    cat = table(folder, "catalog_rows")
+    kb = table(folder, "kb_statements")
+    by_isbn = {(s["property"], s["value"].replace("-", "")) for s in kb if s["property"] in ("P212", "P957")}
+    existing = {r["row_id"] for r in cat
+                if (r["isbn13"] and ("P212", r["isbn13"].replace("-", "")) in by_isbn)
+                or (r["isbn10"] and ("P957", r["isbn10"].replace("-", "")) in by_isbn)}
+    labels = [(s["item"], s["value"]) for s in kb if s["property"] == "Len"]
+    expected = {}
+    for r in cat:
+        lang = (r["language"] or "").strip().lower()
+        if lang not in ("q1860", "english") or r["row_id"] in existing or not loose(r["label_en"]):
+            continue
+        for item, value in labels:
+            if loose(value) == loose(r["label_en"]):
+                key = (r["row_id"], item)
+                exact = norm(value) == norm(r["label_en"])
+                expected[key] = expected.get(key, False) or exact
+    got = {(row["row_id"], row["item"]): row["match"] == "exact"
+           for row in catalog_jobs.title_review_candidates(spark, data_dir(folder)).collect()}
+    assert got == expected
