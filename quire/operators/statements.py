@@ -34,10 +34,10 @@ STRING_TYPES = ("string", "monolingualtext")
 
 def _edit(action: str, prop: str | None, value: Column | None, vtype: str | Column | None,
           ref: Column | None = None) -> Column:
-    lit_or = (lambda v: F.lit(v) if not isinstance(v, Column) else v)
+    vt = vtype if isinstance(vtype, Column) else F.lit(vtype)
     return F.struct(F.lit(action).alias("action"), F.lit(prop).cast("string").alias("property"),
                     (value if value is not None else F.lit(None)).cast("string").alias("value"),
-                    lit_or(vtype).cast("string").alias("value_type"),
+                    vt.cast("string").alias("value_type"),
                     (ref if ref is not None else F.lit(None)).cast("string").alias("reference_url"))
 
 
