@@ -151,23 +151,47 @@ def identity_edges(cat: DataFrame, kb: DataFrame) -> DataFrame:
     return keyed.where(F.col("key") != "").distinct()
 
 
+# Key vertices sort after every node id ('item:', 'row:'), so the smallest
+# vertex of a component is always a node.
+KEY_PREFIX = "~"
+
+
+def _undirected(x: str, y: str) -> list:
+    return [F.greatest(x, y).alias("hi"), F.least(x, y).alias("lo")]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, cluster): smallest node of each component of the node-key
-    graph, by min-label propagation through the keys until nothing changes.
-    Each round is two aggregates that combine map-side (a key shared by a
-    third of the nodes is still spread over many tasks) and a reliable
-    checkpoint that cuts the lineage."""
+    """(node, cluster): the smallest node of each component of the node-key
+    graph, by alternating large-star and small-star rounds until the edge
+    set stops changing (O(log^2 n) rounds). Each step is a map-side-combined
+    min per vertex and a join back; a round ends in a reliable checkpoint
+    that cuts the lineage. A key shared by a third of the nodes is a vertex
+    with many edges, handled by the aggregate and adaptive skew splitting."""
     ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    e = (edges.select(F.col("node").alias("a"), F.concat(F.lit(KEY_PREFIX), F.col("key")).alias("b"))
+         .select(*_undirected("a", "b")).distinct().checkpoint())
     while True:
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
-        new = edges.join(key_label, "key").groupBy("node").agg(F.min("kl").alias("label")).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") < F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "cluster")
+        both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+            e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+        # Large star: every larger neighbour of u links to u's smallest neighbour.
+        m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = (both.where(F.col("v") > F.col("u")).join(m, "u")
+                 .select(*_undirected("v", "m")).where(F.col("hi") != F.col("lo")).distinct())
+        # Small star: u and its smaller neighbours link to the smallest of them.
+        m2 = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        small = (large.join(m2, "hi").select(F.col("lo").alias("x"), F.col("m").alias("y"))
+                 .unionByName(m2.select(F.col("hi").alias("x"), F.col("m").alias("y"))))
+        nxt = small.select(*_undirected("x", "y")).where(F.col("hi") != F.col("lo")).distinct().checkpoint()
+        gone = e.join(nxt, ["hi", "lo"], "left_anti").limit(1).count()
+        new = nxt.join(e, ["hi", "lo"], "left_anti").limit(1).count()
+        e = nxt
+        if gone == 0 and new == 0:
+            break
+    # Converged: stars around each component's smallest vertex.
+    members = e.select(F.col("hi").alias("node"), F.col("lo").alias("cluster"))
+    roots = e.select(F.col("lo").alias("node"), F.col("lo").alias("cluster")).distinct()
+    labels = members.unionByName(roots).distinct()
+    return labels.where(~F.col("node").startswith(KEY_PREFIX))
 
 
 def book_identity_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -172,3 +172,17 @@ def test_title_review_candidates(spark, folder):
     got = {(row["row_id"], row["item"]): row["match"] == "exact"
            for row in catalog_jobs.title_review_candidates(spark, data_dir(folder)).collect()}
     assert got == expected
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    # Made-up graph: 300 nodes chained pairwise through shared keys, and a
+    # hub key shared by 200 other nodes, plus one lone node.
+    chain = [(f"row:c{i:04d}", f"k{i}") for i in range(300)] + [(f"row:c{i:04d}", f"k{i - 1}") for i in range(1, 300)]
+    hub = [(f"item:h{i:04d}", "hub") for i in range(200)]
+    lone = [("row:zz", "solo")]
+    edges = spark.createDataFrame(chain + hub + lone, "node string, key string")
+    got = {r["node"]: r["cluster"] for r in catalog_jobs.connected_components(edges).collect()}
+    assert len(got) == 501
+    assert all(got[f"row:c{i:04d}"] == "row:c0000" for i in range(300))
+    assert all(got[f"item:h{i:04d}"] == "item:h0000" for i in range(200))
+    assert got["row:zz"] == "row:zz"
