@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.isbn import isbn_digits, to_isbn13
 from quire.functions.text import normalise_title, ustrip
-from quire.operators.catalog import apply_quality, audit_duplicates, nonempty
+from quire.operators.catalog import apply_quality, audit_duplicates, isbn_facts_sql, nonempty
 from quire.operators.kb import isbn_matches, routes, title_matches
 from quire.operators.statements import render_parts, upload_statement_rows, work_edits
 from quire.session import ensure_checkpoint_dir, work_dir
@@ -200,3 +200,27 @@ def book_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     comps = connected_components(identity_edges(t.catalog_rows, t.kb_statements))
     sizes = comps.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "cluster").select("node", "cluster", F.col("size").cast("long"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the stored tables stating what book_identity_clusters
+# returns, as a transitive closure (quadratic, fine for test data).
+
+_IDENTITY_VALUES = """
+SELECT isbn13 AS isbn FROM catalog_rows UNION ALL SELECT isbn10 FROM catalog_rows
+UNION ALL SELECT replace(value, '-', '') FROM kb_statements WHERE property IN ('P212', 'P957')"""
+
+BOOK_IDENTITY_CLUSTERS_SQL = f"""
+WITH RECURSIVE facts AS ({isbn_facts_sql(_IDENTITY_VALUES)} SELECT isbn, isbn13 FROM t),
+edges AS (
+  SELECT 'row:' || c.row_id AS node, f.isbn13 AS key FROM catalog_rows c JOIN facts f ON f.isbn = c.isbn13
+  WHERE f.isbn13 <> ''
+  UNION
+  SELECT 'row:' || c.row_id, f.isbn13 FROM catalog_rows c JOIN facts f ON f.isbn = c.isbn10 WHERE f.isbn13 <> ''
+  UNION
+  SELECT 'item:' || s.item, f.isbn13 FROM kb_statements s JOIN facts f ON f.isbn = replace(s.value, '-', '')
+  WHERE s.property IN ('P212', 'P957') AND f.isbn13 <> ''),
+nn AS (SELECT DISTINCT a.node AS x, b.node AS y FROM edges a JOIN edges b ON a.key = b.key),
+reach(x, y) AS (SELECT x, y FROM nn UNION SELECT r.x, n.y FROM reach r JOIN nn n ON n.x = r.y)
+SELECT x AS node, min(y) AS cluster, count(DISTINCT y) AS size FROM reach GROUP BY x
+"""
