@@ -12,7 +12,7 @@ import bruteforce as bf
 from conftest import data_dir
 from quire.operators import discovery
 from quire.plans import catalog_jobs, shop_a_build
-from test_extraction import fetches, rows_of, shop_a_book
+from test_extraction import fetches, rows_of, shop_a_book, usable
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -186,3 +186,138 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert all(got[f"row:c{i:04d}"] == "row:c0000" for i in range(300))
     assert all(got[f"item:h{i:04d}"] == "item:h0000" for i in range(200))
     assert got["row:zz"] == "row:zz"
+
+
+def _vocab(folder, kind, source):
+    rows = sorted(table(folder, "vocab"), key=lambda v: v["vocab_id"])
+    return {v["token"]: v["qid"] for v in rows if v["kind"] == kind and v["source"] == source}
+
+
+def _microdata_rows(folder):
+    return [(r, bf.microdata(r["body"], r["url"]))
+            for r in usable(folder, lambda u: u.startswith(bf.SHOP_B + "/book/") and bf.url_fields(u) is not None)]
+
+
+def _shop_a_rows(folder):
+    return [(r, bf.labelled(bf.visible_text(r["body"]))) for r in usable(folder, shop_a_book)]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_record_level_queries(spark, folder):
+    from quire.operators import records, shop_a, shop_b
+    a_rows, b_rows = _shop_a_rows(folder), _microdata_rows(folder)
+    la, lb = _vocab(folder, "language", "a"), _vocab(folder, "language", "b")
+    exp = Counter()
+    for lang in {f["language"] for _, f in a_rows}:
+        exp[("a", lang, "" if not lang else (la.get(lang.strip().lower()) or lang))] += 1
+    for lang in {m["language"] for _, m in b_rows}:
+        exp[("b", lang, lb.get(lang) or "")] += 1
+    assert rows_of(records.language_lookup(spark, data_dir(folder)), ["source", "language", "qid"]) == exp
+    fm = _vocab(folder, "format", "b")
+    exp = Counter((f, fm.get(f) or "") for f in {m["format"] for _, m in b_rows})
+    assert rows_of(shop_b.format_lookup(spark, data_dir(folder)), ["format", "qid"]) == exp
+    exp = Counter()
+    for r, m in b_rows:
+        yr = m["edition_year"]
+        exp[(r["fetch_id"], yr, f"+{yr}-01-01T00:00:00Z/9" if re.fullmatch(r"\d{4}", yr) else "")] += 1
+    assert rows_of(shop_b.edition_year(spark, data_dir(folder)), ["fetch_id", "edition_year", "pub_date"]) == exp
+    exp = Counter()
+    for r, f in a_rows:
+        bare = f["isbn"].replace("-", "") if f["isbn"] else None
+        exp[(r["fetch_id"], bare if bare and len(bare) != 10 else None, bare if bare and len(bare) == 10 else None)] += 1
+    assert rows_of(shop_a.isbn_split(spark, data_dir(folder)), ["fetch_id", "isbn13", "isbn10"]) == exp
+    exp = Counter()
+    for _, f in a_rows:
+        if f["title"] is not None:
+            exp[f["language"] if f["language"] is not None else "Unknown"] += 1
+    got = {r["language"]: r["n"] for r in shop_a.language_counts(spark, data_dir(folder)).collect()}
+    assert got == dict(exp)
+    exp = Counter((r["fetch_id"], "a", f["title"] is not None) for r, f in a_rows)
+    for r in usable(folder, lambda u: u.startswith(bf.SHOP_B + "/book/")):
+        t = bf.title_fields(bf.page_title(r["body"]), bf.visible_text(r["body"]))
+        exp[(r["fetch_id"], "b", bool(t["title_ml"]) or bool(t["isbn"]))] += 1
+    assert rows_of(records.complete_records(spark, data_dir(folder)), ["fetch_id", "source", "kept"]) == exp
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ingest_rules_in_batch(spark, folder):
+    from quire.sources.tables import Tables
+    from quire.streaming.ingest import ingest_batch
+    first = {}
+    for r in fetches(folder):
+        u = r["url"]
+        is_a = u.startswith(bf.SHOP_A + "/books/")
+        is_b = u.startswith(bf.SHOP_B + "/book/") and bf.url_fields(u) is not None
+        if not (is_a or is_b) or bf.reason(u, r["status"], r["body"]) is not None:
+            continue
+        k = (r["seq"], r["fetch_id"])
+        if u not in first or k < first[u][0]:
+            first[u] = (k, r, "a" if is_a else "b")
+    exp = Counter()
+    for u, (_, r, src) in first.items():
+        if src == "a":
+            f = bf.labelled(bf.visible_text(r["body"]))
+            if f["title"] is None:
+                continue
+            exp[(u, r["fetch_id"], "a", f["title"], f["author"], f["isbn"], f["publisher"], f["language"])] += 1
+        else:
+            m = bf.microdata(r["body"], u)
+            exp[(u, r["fetch_id"], "b", m["title_ml"], m["author"], m["isbn"], m["publisher"], m["language"])] += 1
+    crawl = Tables(spark, data_dir(folder)).crawl_pages
+    cols = ["url", "fetch_id", "source", "title", "author", "isbn", "publisher", "language"]
+    assert rows_of(ingest_batch(crawl), cols) == exp
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_edition_statements(spark, folder):
+    from quire.operators import shop_b, statements
+    eds = {r["fetch_id"]: r for r in shop_b.edition_rows(spark, data_dir(folder)).collect()}
+    exp = Counter()
+    for fid, e in eds.items():
+        adds = [("Len", e["title_en"], "monolingualtext", None), ("Lml", e["title_ml"], "monolingualtext", None),
+                ("P31", "Q57933693", "item", e["source_url"]),
+                ("P2093", e["author"], "string", None),
+                ("P212", e["isbn13_hyphenated"] if e["isbn_valid"] else None, "string", None),
+                ("P407", e["language_qid"], "item", None), ("P577", e["pub_date"], "time", None),
+                ("P1104", e["pages"], "quantity", None), ("P437", e["format_qid"], "item", None)]
+        kept = [a for a in adds if a[1]]
+        exp[(fid, 0, "create", None, None)] += 1
+        for i, (p, v, _, ref) in enumerate(kept, start=1):
+            exp[(fid, i, "add", p, v)] += 1
+    got = rows_of(statements.edition_statements(spark, data_dir(folder)),
+                  ["item_seq", "step", "action", "property", "value"])
+    assert got == exp
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_title_scrape_and_upsert(spark, folder):
+    from quire.operators import shop_b
+    from quire.plans import shop_b_jobs
+    links = {r["link"]: r["ord"] for r in shop_b.first_seen_links(spark, data_dir(folder)).collect()}
+    latest = {}
+    for r in fetches(folder):
+        k = (r["seq"], r["fetch_id"])
+        if r["url"] not in latest or k > latest[r["url"]][0]:
+            latest[r["url"]] = (k, r)
+    exp = Counter()
+    for link, ord_ in links.items():
+        if link not in latest:
+            continue
+        r = latest[link][1]
+        if bf.reason(r["url"], r["status"], r["body"]) is not None or not link.startswith(bf.SHOP_B + "/book/"):
+            continue
+        t = bf.title_fields(bf.page_title(r["body"]), bf.visible_text(r["body"]))
+        if not (t["title_ml"] or t["isbn"]):
+            continue
+        exp[(ord_, link, t["title_ml"], t["isbn"])] += 1
+    got = rows_of(shop_b_jobs.shop_b_title_scrape(spark, data_dir(folder)), ["ord", "url", "title_ml", "isbn"])
+    assert got == exp
+    up = shop_a_build.catalog_upsert(spark, data_dir(folder)).collect()
+    cat = table(folder, "catalog_rows")
+    built = {r["reference_url"] for r in shop_a_build.shop_a_catalog_build(spark, data_dir(folder)).collect()}
+    actions = Counter(r["action"] for r in up)
+    assert actions["updated"] == sum(1 for c in cat if c["reference_url"] in built)
+    assert actions["unchanged"] == sum(1 for c in cat if c["reference_url"] not in built)
+    assert actions["inserted"] == len(built - {c["reference_url"] for c in cat})
+    ids = [r["row_id"] for r in up]
+    assert len(ids) == len(set(ids))
