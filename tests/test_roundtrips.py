@@ -128,3 +128,19 @@ def test_migration_clears_the_health_check(spark):
     migrated = edits.where(F.col("stage") == 1).select("item").distinct()
     left = statements.apply_edits(t.kb_statements, edits).join(migrated, "item", "left_semi")
     assert left.where(F.col("property").isin("P495", "P136", "P7937")).count() == 0
+
+
+def test_items_with_unsafe_values_are_rejected_whole(spark):
+    # Made-up edits of three items; item 2 has a tab in a value, item 3 a quote.
+    rows = [(1, 0, "create", None, None, None, None), (1, 1, "add", "Len", "Fine", "monolingualtext", None),
+            (2, 0, "create", None, None, None, None), (2, 1, "add", "Len", "Tab\there", "monolingualtext", None),
+            (3, 0, "create", None, None, None, None), (3, 1, "add", "P2093", 'Say "x"', "string", None),
+            (4, 0, "create", None, None, None, None),
+            (4, 1, "add", "P31", "Q7725634", "item", "https://shop-a.example/books/z")]
+    edits = spark.createDataFrame(rows, "item_seq bigint, step int, action string, property string, value string, "
+                                        "value_type string, reference_url string")
+    lines, rejected = statements.render_parts(edits, "\t", 1)
+    got = [(r["part"], r["line_no"], r["item_seq"], r["line"]) for r in lines.orderBy("part", "line_no").collect()]
+    assert got == [(1, 1, 1, "CREATE"), (1, 2, 1, 'LAST\tLen\t"Fine"'), (2, 1, 4, "CREATE"),
+                   (2, 2, 4, 'LAST\tP31\tQ7725634\tS854\t"https://shop-a.example/books/z"')]
+    assert sorted({r["item_seq"] for r in rejected.collect()}) == [2, 3]
