@@ -321,3 +321,16 @@ def test_title_scrape_and_upsert(spark, folder):
     assert actions["inserted"] == len(built - {c["reference_url"] for c in cat})
     ids = [r["row_id"] for r in up]
     assert len(ids) == len(set(ids))
+
+
+def test_shop_a_build_limit_and_resume(spark):
+    root = data_dir("sf0.01")
+    first, folder = shop_a_build.run_shop_a(spark, root, limit=5)
+    assert first.count() <= 5 and first.agg({"ord": "max"}).first()[0] <= 5
+    visited = {r["url"] for r in spark.read.parquet(f"{folder}/visited").collect()}
+    assert len(visited) <= 5
+    second, _ = shop_a_build.run_shop_a(spark, root, visited_path=f"{folder}/visited")
+    again = {r["reference_url"] for r in second.collect()}
+    assert not (again & visited)
+    full = {r["reference_url"] for r in shop_a_build.shop_a_catalog_build(spark, root).collect()}
+    assert again | {r["reference_url"] for r in first.collect()} == full
