@@ -334,3 +334,24 @@ def test_shop_a_build_limit_and_resume(spark):
     assert not (again & visited)
     full = {r["reference_url"] for r in shop_a_build.shop_a_catalog_build(spark, root).collect()}
     assert again | {r["reference_url"] for r in first.collect()} == full
+
+
+def test_merge_twice_changes_nothing_further(spark):
+    from quire.operators import merge
+    from quire.operators.shop_b import latest_records_per_isbn
+    from quire.sources.tables import Tables
+    t = Tables(spark, data_dir("sf0.01"))
+    latest = latest_records_per_isbn(t.crawl_pages.select("fetch_id", "url", "seq", "status", "body")).checkpoint()
+    cols = t.catalog_rows.columns
+    once = merge.merge_by_isbn(t.catalog_rows, latest).select(*cols).checkpoint()
+    twice = merge.merge_by_isbn(once, latest).select(*cols)
+    assert Counter(tuple(r) for r in once.collect()) == Counter(tuple(r) for r in twice.collect())
+
+
+def test_legend_sheet(spark):
+    from quire.plans.exports import legend
+    from quire.sources.tables import CATALOG_COLUMNS, Tables
+    rows = legend(Tables(spark, data_dir("sf0.01")).catalog_rows).collect()
+    assert [r["column"] for r in rows if r["column"] in CATALOG_COLUMNS] and len(rows) == 20
+    assert {r["column"] for r in rows} == set(CATALOG_COLUMNS)
+    assert all(r["example"] != "" for r in rows if r["column"] in ("label_en", "reference_url"))
