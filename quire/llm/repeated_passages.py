@@ -20,7 +20,7 @@ however often it holds it, so a passage in very many documents stays small.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.common import read
+from quire.llm.fingerprints import (BUCKET_BYTES, DEALT, DEALT_TYPES, by_block, by_bucket, joined_prints,
+                                     repeated_prints, table)
 from quire.llm.text_arrays import Chunk, SpanHasher, chunks, per_document
 
 LENGTH = 400
 WINDOW = LENGTH // 2
 BLOCK_BYTES = 8 << 20
-BUCKET_BYTES = 32 << 20
 
 FOUND = "doc_id {}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 
@@ -99,45 +100,6 @@ class Suffixes:
         return at[likely[repeated[place] == prints[likely]]]
 
 
-def _by_bucket(prints: list[np.ndarray], block: int, buckets: int) -> Iterator[tuple[int, int, bytes, bytes]]:
-    """The distinct fingerprints of a block in order, cut into buckets, and whether the block holds each more than once."""
-    distinct, counts = np.unique(np.concatenate(prints or [np.zeros(0, np.uint64)]), return_counts=True)
-    bounds = np.searchsorted(distinct, (np.arange(1, buckets) * ((1 << 64) // buckets)).astype(np.uint64)) \
-        if buckets > 1 else np.zeros(0, np.int64)
-    for bucket, (own, n) in enumerate(zip(np.split(distinct, bounds), np.split(counts, bounds))):
-        if len(own):
-            yield bucket, block, own.tobytes(), np.packbits(n > 1).tobytes()
-
-
-_DEALT = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("prints", pa.binary()), ("often", pa.binary())])
-
-
-def _table(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
-    columns = list(zip(*rows)) or [[] for _ in schema]
-    return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
-
-
-def _repeated(dealt: DataFrame) -> DataFrame:
-    """Sort each bucket and tell every block which of its fingerprints occur more than once anywhere."""
-    schema = pa.schema([("block", pa.int64()), ("prints", pa.binary())])
-
-    def run(bucket: pa.Table) -> pa.Table:
-        blocks = bucket["block"].to_pylist()
-        prints = [np.frombuffer(x, np.uint64) for x in bucket["prints"].to_pylist()]
-        often = [np.unpackbits(np.frombuffer(x, np.uint8), count=len(p)).astype(bool)
-                 for x, p in zip(bucket["often"].to_pylist(), prints)]
-        ordered = np.sort(np.concatenate([*prints, *(p[o] for p, o in zip(prints, often))]))
-        twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        found = [(b, p[np.isin(p, twice, assume_unique=True)]) for b, p in zip(blocks, prints)]
-        return _table([(b, p.tobytes()) for b, p in found if len(p)], schema)
-
-    return dealt.groupBy("bucket").applyInArrow(run, "block long, prints binary")
-
-
-def _joined(table: pa.Table) -> np.ndarray:
-    return np.sort(np.frombuffer(b"".join(table["prints"].to_pylist()), np.uint64))
-
-
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """(doc_id, n_bytes, removed, kept) for each row: the byte spans removed from its text, and the bytes left.
 
@@ -148,30 +110,23 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     blocks, buckets = math.ceil((size + 1) / BLOCK_BYTES), math.ceil((size + 1) / BUCKET_BYTES)
     texts = docs.select("doc_id", F.col(text).alias("text"),
                         F.pmod(F.xxhash64("doc_id", text), F.lit(blocks)).alias("block"))
-    dealt = "bucket int, block long, prints binary, often binary"
-
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[int, list[np.ndarray]] = {}
-            order = np.argsort(own := batch["block"].to_numpy(), kind="stable")
-            bounds = np.flatnonzero(np.diff(own[order], prepend=-1, append=-1))
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                for chunk in chunks(batch["text"].take(pa.array(order[a:b]))):
-                    found.setdefault(int(own[order[a]]), []).append(Suffixes(chunk).samples())
-            rows = [row for block, prints in found.items() for row in _by_bucket(prints, block, buckets)]
-            yield from _table(rows, _DEALT).to_batches()
+            for block, texts in by_block(batch):
+                prints = [Suffixes(chunk).samples() for chunk in chunks(texts)]
+                yield from table(by_bucket(prints, block, buckets), DEALT).to_batches()
 
     def compare(held: pa.Table, repeated: pa.Table) -> pa.Table:
         if not len(held):
-            return _table([], _DEALT)
-        wanted = _joined(repeated)
+            return table([], DEALT)
+        wanted = joined_prints(repeated)
         prints = [Suffixes(chunk).candidates(wanted) for chunk in chunks(held["text"])]
-        return _table(_by_bucket(prints, held["block"][0].as_py(), buckets), _DEALT)
+        return table(by_bucket(prints, held["block"][0].as_py(), buckets), DEALT)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(held: pa.Table, repeated: pa.Table) -> pa.Table:
-        wanted, sizes, spans, kept = _joined(repeated), [], [], []
+        wanted, sizes, spans, kept = joined_prints(repeated), [], [], []
         for chunk in chunks(held["text"]):
             edge = np.zeros(len(chunk.data) + 1, np.int64)
             at = Suffixes(chunk).tied(wanted)
@@ -197,8 +152,8 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         return pa.table({"doc_id": held["doc_id"], "n_bytes": pa.array(sizes, pa.int64()),
                          "removed": pa.array(spans, span), "kept": pa.array(kept, pa.binary())})
 
-    samples = _repeated(texts.select("block", "text").mapInArrow(sample, dealt))
-    ties = _repeated(texts.groupBy("block").cogroup(samples.groupBy("block")).applyInArrow(compare, dealt))
+    samples = repeated_prints(texts.select("block", "text").mapInArrow(sample, DEALT_TYPES))
+    ties = repeated_prints(texts.groupBy("block").cogroup(samples.groupBy("block")).applyInArrow(compare, DEALT_TYPES))
     return texts.groupBy("block").cogroup(ties.groupBy("block")).applyInArrow(cut, FOUND.format(kind))
 
 
