@@ -22,6 +22,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_PASSES = 2
 RANGE_ROWS = 20_000
+SALTS = 16  # parts of a source that meet its row of the source table in separate tasks
 
 
 def n_words(text: Column) -> Column:
@@ -58,6 +59,15 @@ def _key(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "size")
 
 
+def _with_source(rows: DataFrame, sources: DataFrame, key: Column) -> DataFrame:
+    """Join ``rows`` with the row of their source; each source's rows are spread over SALTS join keys."""
+    sources = (sources.withColumnRenamed("source", "_source")
+               .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    return (rows.withColumn("_salt", F.pmod(key, F.lit(SALTS)).cast("int"))
+            .join(sources, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_salt") == F.col("_part")))
+            .drop("_source", "_part", "_salt"))
+
+
 def cuts(sized: DataFrame, seed: int = 1, range_rows: int = RANGE_ROWS) -> DataFrame:
     """One row per source: its size and target, the whole passes over it, and where the last pass ends.
 
@@ -68,8 +78,7 @@ def cuts(sized: DataFrame, seed: int = 1, range_rows: int = RANGE_ROWS) -> DataF
     sources = (targets(sizes).withColumn("passes", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))))
                .withColumn("_rest", F.floor("target") - F.col("passes") * F.col("source_size")))
     same = lambda other: F.col("source").eqNullSafe(F.col(other))
-    keyed = (sized.withColumn("_key", _key(seed))
-             .join(sources.select(F.col("source").alias("_s"), "_rest", "_rows"), same("_s"))
+    keyed = (_with_source(sized.withColumn("_key", _key(seed)), sources.select("source", "_rest", "_rows"), F.col("_key"))
              .withColumn("_range", F.floor((F.col("_key") / 2.0**64 + 0.5) * F.ceil(F.col("_rows") / range_rows))))
     before = lambda *keys: (Window.partitionBy("source").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1))
     ranges = (keyed.groupBy("source", "_range").agg(F.sum("size").alias("_sum"), F.first("_rest").alias("_rest"))
@@ -94,9 +103,9 @@ def mix(docs: DataFrame, cuts: DataFrame, seed: int = 1) -> DataFrame:
     """
     last = (F.when(_key(seed) < F.col("cut_key"), F.col("size"))
             .when(_key(seed) == F.col("cut_key"), F.least("size", "cut_words")).otherwise(0))
-    return (docs.join(cuts.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    return (_with_source(docs, cuts, _key(seed))
             .withColumn("taken", (F.col("passes") * F.col("size") + last).cast("long"))
-            .drop("_source", "passes", "cut_key", "cut_words"))
+            .drop("passes", "cut_key", "cut_words"))
 
 
 def mix_documents(docs: DataFrame, text: str = "text") -> DataFrame:
