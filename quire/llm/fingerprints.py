@@ -26,11 +26,18 @@ def by_block(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Array]]:
         yield int(own[order[a]]), batch["text"].take(pa.array(order[a:b]))
 
 
+def contained(prints: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Whether each fingerprint is in the sorted array ``among``."""
+    if not len(among):
+        return np.zeros(len(prints), bool)
+    return among[np.minimum(np.searchsorted(among, prints), len(among) - 1)] == prints
+
+
 def by_bucket(prints: list[np.ndarray], block: int, buckets: int) -> Iterator[tuple[int, int, bytes, bytes]]:
     """The distinct fingerprints of a block in order, cut into buckets, and whether the block holds each more than once."""
     distinct, counts = np.unique(np.concatenate(prints or [np.zeros(0, np.uint64)]), return_counts=True)
-    bounds = np.searchsorted(distinct, (np.arange(1, buckets) * ((1 << 64) // buckets)).astype(np.uint64)) \
-        if buckets > 1 else np.zeros(0, np.int64)
+    limits = np.array([b * ((1 << 64) // buckets) for b in range(1, buckets)], np.uint64)
+    bounds = np.searchsorted(distinct, limits)
     for bucket, (own, n) in enumerate(zip(np.split(distinct, bounds), np.split(counts, bounds))):
         if len(own):
             yield bucket, block, own.tobytes(), np.packbits(n > 1).tobytes()
@@ -55,7 +62,7 @@ def repeated_prints(dealt: DataFrame) -> DataFrame:
                  for x, p in zip(bucket["often"].to_pylist(), prints)]
         ordered = np.sort(np.concatenate([*prints, *(p[o] for p, o in zip(prints, often))]))
         twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        found = [(b, p[np.isin(p, twice, assume_unique=True)]) for b, p in zip(blocks, prints)]
+        found = [(b, p[contained(p, twice)]) for b, p in zip(blocks, prints)]
         return table([(b, p.tobytes()) for b, p in found if len(p)], schema)
 
     return dealt.groupBy("bucket").applyInArrow(run, "block long, prints binary")

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.common import read, stored
-from quire.llm.fingerprints import (BUCKET_BYTES, DEALT, DEALT_TYPES, by_block, by_bucket, joined_prints,
+from quire.llm.fingerprints import (BUCKET_BYTES, DEALT, DEALT_TYPES, by_block, by_bucket, contained, joined_prints,
                                     repeated_prints, table)
 from quire.llm.text_arrays import LOWER, SpanHasher, chunks, mix
 from quire.plans.catalog_jobs import connected_components
@@ -128,8 +128,7 @@ def _sets(docs: DataFrame, text: str) -> DataFrame:
         shared, sizes, sets = joined_prints(repeated), [], []
         for own in shingle_sets(held["text"]):
             prints = np.sort(mix(own[: np.searchsorted(own, zone)]))
-            place = np.minimum(np.searchsorted(shared, prints), max(0, len(shared) - 1))
-            alone = len(prints) - int((shared[place] == prints).sum()) if len(shared) else len(prints)
+            alone = len(prints) - int(contained(prints, shared).sum())
             sizes.append(len(own))
             sets.append(own.tobytes() if len(own) and alone <= most_unshared(len(own)) else None)
         return pa.table({"doc_id": held["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.common import read
-from quire.llm.fingerprints import (BUCKET_BYTES, DEALT, DEALT_TYPES, by_block, by_bucket, joined_prints,
+from quire.llm.fingerprints import (BUCKET_BYTES, DEALT, DEALT_TYPES, by_block, by_bucket, contained, joined_prints,
                                      repeated_prints, table)
 from quire.llm.text_arrays import Chunk, SpanHasher, chunks, per_document
 
@@ -96,8 +96,7 @@ class Suffixes:
         seen = np.zeros(1 << 22, bool)  # most suffixes are ruled out without a search
         seen[repeated >> np.uint64(42)] = True
         likely = np.flatnonzero(seen[prints >> np.uint64(42)])
-        place = np.minimum(np.searchsorted(repeated, prints[likely]), len(repeated) - 1)
-        return at[likely[repeated[place] == prints[likely]]]
+        return at[likely[contained(prints[likely], repeated)]]
 
 
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
