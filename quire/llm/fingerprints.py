@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 BUCKET_BYTES = 32 << 20  # of text, for each bucket
+NOWHERE = -1
 DEALT_TYPES = "bucket int, block long, prints binary, often binary"
 
 
@@ -33,14 +34,15 @@ def contained(prints: np.ndarray, among: np.ndarray) -> np.ndarray:
     return among[np.minimum(np.searchsorted(among, prints), len(among) - 1)] == prints
 
 
-def by_bucket(prints: list[np.ndarray], block: int, buckets: int) -> Iterator[tuple[int, int, bytes, bytes]]:
-    """The distinct fingerprints of a block in order, cut into buckets, and whether the block holds each more than once."""
+def by_bucket(prints: list[np.ndarray], block: int, buckets: int,
+              least: int = 2) -> Iterator[tuple[int, int, bytes, bytes]]:
+    """The distinct fingerprints of a block in order, cut into buckets, and whether the block holds each ``least`` times."""
     distinct, counts = np.unique(np.concatenate(prints or [np.zeros(0, np.uint64)]), return_counts=True)
     limits = np.array([b * ((1 << 64) // buckets) for b in range(1, buckets)], np.uint64)
     bounds = np.searchsorted(distinct, limits)
     for bucket, (own, n) in enumerate(zip(np.split(distinct, bounds), np.split(counts, bounds))):
         if len(own):
-            yield bucket, block, own.tobytes(), np.packbits(n > 1).tobytes()
+            yield bucket, block, own.tobytes(), np.packbits(n >= least).tobytes()
 
 
 DEALT = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("prints", pa.binary()), ("often", pa.binary())])
@@ -52,8 +54,11 @@ def table(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
 
 
 def repeated_prints(dealt: DataFrame) -> DataFrame:
-    """Sort each bucket and tell every block which of its fingerprints occur more than once anywhere."""
-    schema = pa.schema([("block", pa.int64()), ("prints", pa.binary())])
+    """Sort each bucket and tell every block which of its fingerprints occur more than once anywhere.
+
+    Of these, ``first`` holds the ones that no block with a smaller number has. Block NOWHERE gets no answer.
+    """
+    schema = pa.schema([("block", pa.int64()), ("prints", pa.binary()), ("first", pa.binary())])
 
     def run(bucket: pa.Table) -> pa.Table:
         blocks = bucket["block"].to_pylist()
@@ -62,11 +67,16 @@ def repeated_prints(dealt: DataFrame) -> DataFrame:
                  for x, p in zip(bucket["often"].to_pylist(), prints)]
         ordered = np.sort(np.concatenate([*prints, *(p[o] for p, o in zip(prints, often))]))
         twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        found = [(b, p[contained(p, twice)]) for b, p in zip(blocks, prints)]
-        return table([(b, p.tobytes()) for b, p in found if len(p)], schema)
+        seen, found = np.zeros(len(twice), bool), []
+        for block, own in sorted(zip(blocks, prints), key=lambda x: x[0]):
+            if block != NOWHERE and len(own := own[contained(own, twice)]):
+                place = np.searchsorted(twice, own)
+                found.append((block, own.tobytes(), own[~seen[place]].tobytes()))
+                seen[place] = True
+        return table(found, schema)
 
-    return dealt.groupBy("bucket").applyInArrow(run, "block long, prints binary")
+    return dealt.groupBy("bucket").applyInArrow(run, "block long, prints binary, first binary")
 
 
-def joined_prints(table: pa.Table) -> np.ndarray:
-    return np.sort(np.frombuffer(b"".join(table["prints"].to_pylist()), np.uint64))
+def joined_prints(table: pa.Table, column: str = "prints") -> np.ndarray:
+    return np.sort(np.frombuffer(b"".join(table[column].to_pylist()), np.uint64))

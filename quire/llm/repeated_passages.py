@@ -13,6 +13,9 @@ the collection shows; it is built here block by block, with bounded memory.
    bucket at a time in the same way.
 3. Suffixes that tie mark the bytes to remove.
 
+Texts that stand more than once as a whole go entirely. One block names the
+suffixes of such a text on behalf of all its copies.
+
 Texts travel in blocks of bounded size. A block names each fingerprint once,
 however often it holds it, so a passage in very many documents stays small.
 """
@@ -28,13 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.common import read
-from quire.llm.fingerprints import (BUCKET_BYTES, DEALT, DEALT_TYPES, by_block, by_bucket, contained, joined_prints,
-                                     repeated_prints, table)
-from quire.llm.text_arrays import Chunk, SpanHasher, chunks, per_document
+from quire.llm.fingerprints import (BUCKET_BYTES, DEALT, DEALT_TYPES, NOWHERE, by_block, by_bucket, contained,
+                                    joined_prints, repeated_prints, table)
+from quire.llm.text_arrays import Chunk, SpanHasher, chunks, mix, per_document
 
 LENGTH = 400
 WINDOW = LENGTH // 2
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 
 FOUND = "doc_id {}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 
@@ -55,6 +58,7 @@ class Suffixes:
 
     def __init__(self, chunk: Chunk):
         self.hasher, count = SpanHasher(chunk.data), max(0, len(chunk.data) - LENGTH + 1)
+        self.starts = chunk.starts
         edge = np.zeros(count + 1, np.int8)
         for sign, at in ((1, chunk.starts[:-1]), (-1, np.maximum(chunk.starts[:-1], chunk.starts[1:] - LENGTH + 1))):
             np.add.at(edge, np.minimum(at, count), sign)
@@ -77,14 +81,30 @@ class Suffixes:
         chosen = _slide(known, width + 1, np.maximum)
         return windows[(chosen == (windows >> np.uint64(32)).astype(np.uint32)) & (chosen > 0)]
 
-    def candidates(self, repeated: np.ndarray) -> np.ndarray:
-        """Fingerprints of the first LENGTH bytes of the suffixes whose sample is among the ``repeated`` ones."""
+    def candidates(self, repeated: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+        """Fingerprints of the first LENGTH bytes of the suffixes whose sample is among the ``repeated`` ones.
+
+        Documents that ``skipped`` marks are left out.
+        """
         if not self.inside.any() or not len(repeated):
             return np.zeros(0, np.uint64)
         _, smallest = self._samples()
         change = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
         wanted = np.isin(smallest[change], (repeated >> np.uint64(32)).astype(np.uint32))
         at = np.flatnonzero(np.repeat(wanted, np.diff(np.append(change, len(smallest)))) & self.inside)
+        if skipped.any():
+            at = at[~np.repeat(skipped, np.diff(self.starts))[at]]
+        return self.hasher(at, at + LENGTH)
+
+    def whole(self) -> np.ndarray:
+        """A fingerprint of each whole text, other than those of its windows; 0 for texts shorter than LENGTH."""
+        prints = mix(self.hasher(self.starts[:-1], self.starts[1:]) + np.uint64(1))
+        return np.where(np.diff(self.starts) >= LENGTH, prints, 0)
+
+    def all_of(self, documents: np.ndarray) -> np.ndarray:
+        """Fingerprints of the first LENGTH bytes of every suffix of some documents."""
+        at = [np.arange(self.starts[i], self.starts[i + 1] - LENGTH + 1) for i in documents]
+        at = np.concatenate(at or [np.zeros(0, np.int64)])
         return self.hasher(at, at + LENGTH)
 
     def tied(self, repeated: np.ndarray) -> np.ndarray:
@@ -112,15 +132,26 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, texts in by_block(batch):
-                prints = [Suffixes(chunk).samples() for chunk in chunks(texts)]
+                prints = []
+                for own in map(Suffixes, chunks(texts)):
+                    prints += [own.samples(), (whole := own.whole())[whole > 0]]
                 yield from table(by_bucket(prints, block, buckets), DEALT).to_batches()
 
     def compare(held: pa.Table, repeated: pa.Table) -> pa.Table:
         if not len(held):
             return table([], DEALT)
-        wanted = joined_prints(repeated)
-        prints = [Suffixes(chunk).candidates(wanted) for chunk in chunks(held["text"])]
-        return table(by_bucket(prints, held["block"][0].as_py(), buckets), DEALT)
+        wanted, ours = joined_prints(repeated), joined_prints(repeated, "first")
+        prints, copied, named = [], [], np.zeros(0, np.uint64)
+        for own in map(Suffixes, chunks(held["text"])):
+            whole = own.whole()
+            copy = contained(whole, wanted) & (whole > 0)
+            prints += [own.candidates(wanted, copy), whole[whole > 0]]
+            texts, first = np.unique(whole, return_index=True)
+            new = contained(texts, ours) & (texts > 0) & ~np.isin(texts, named)
+            copied.append(own.all_of(first[new]))
+            named = np.concatenate([named, texts[new]])
+        return table([*by_bucket(prints, held["block"][0].as_py(), buckets), *by_bucket(copied, NOWHERE, buckets, 1)],
+                     DEALT)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -128,10 +159,13 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         wanted, sizes, spans, kept = joined_prints(repeated), [], [], []
         for chunk in chunks(held["text"]):
             edge = np.zeros(len(chunk.data) + 1, np.int64)
-            at = Suffixes(chunk).tied(wanted)
+            own = Suffixes(chunk)
+            at = own.tied(wanted)
             edge[at] += 1
             edge[at + LENGTH] -= 1
             gone = np.cumsum(edge[:-1]) > 0
+            whole = own.whole()
+            gone |= np.repeat(contained(whole, wanted) & (whole > 0), np.diff(chunk.starts))
             stop = np.zeros(len(gone) + 1, bool)
             stop[chunk.starts] = True
             before = np.concatenate([[False], gone, [False]])
