@@ -186,7 +186,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
                          "removed": pa.array(spans, span), "kept": pa.array(kept, pa.binary())})
 
     samples = repeated_prints(texts.select("block", "text").mapInArrow(sample, DEALT_TYPES))
-    ties = repeated_prints(texts.groupBy("block").cogroup(samples.groupBy("block")).applyInArrow(compare, DEALT_TYPES))
+    ties = repeated_prints(texts.groupBy("block").cogroup(samples.groupBy("block")).applyInArrow(compare, DEALT_TYPES)).select("block", "prints")
     return texts.groupBy("block").cogroup(ties.groupBy("block")).applyInArrow(cut, FOUND.format(kind))
 
 
