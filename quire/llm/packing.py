@@ -34,7 +34,7 @@ END_ID = 2
 TASKS_JOINED = 256
 ID_BYTES = 4
 BETWEEN = b"\xff" * ID_BYTES  # stands between words; no token has this id
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 
 PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
