@@ -44,3 +44,12 @@ def with_ordinal(df: DataFrame, order: list[Column | str], name: str = "ord",
     out = tagged.withColumn(
         name, (F.element_at(offset_map, F.col("_pid")) + local + F.lit(start)).cast("long"))
     return out.drop("_pid", "_mid")
+
+
+def median(df: DataFrame, column: str) -> int | None:
+    """The value in the middle of ``column`` in ascending order, the lower of
+    two, found by its position; None for an empty table."""
+    ordered = with_ordinal(df.select(column).where(F.col(column).isNotNull()), [column], "_place")
+    middle = (ordered.count() + 1) // 2
+    row = ordered.where(F.col("_place") == middle).first()
+    return row[0] if row else None

@@ -41,7 +41,7 @@ def genre_tokens(genre: Column) -> Column:
 
 def pages_ok(pages: Column, lo: int = PAGES_MIN, hi: int = PAGES_MAX) -> Column:
     digits = pages.rlike("^[0-9]+$")
-    n = F.when(F.char_length(pages) <= 9, pages.try_cast("long"))
+    n = pages.try_cast("long")
     return F.coalesce(digits & n.between(lo, hi), F.lit(False))
 
 
@@ -63,7 +63,7 @@ def quality_reasons(pages_lo: int = PAGES_MIN, pages_hi: int = PAGES_MAX) -> dic
            .when(~is_valid10(i10), "bad-checksum")
            .when(i10.contains("0000"), "placeholder"))
     rd = F.when(nonempty(d) & ~is_normalised_date(d), "malformed")
-    n = F.when(F.char_length(p) <= 9, p.try_cast("long"))
+    n = p.try_cast("long")
     rp = (F.when(~nonempty(p), None)
           .when(~p.rlike("^[0-9]+$"), "malformed")
           .when(~F.coalesce(n.between(pages_lo, pages_hi), F.lit(False)), "out-of-range"))
@@ -432,7 +432,7 @@ def genre_tokens_sql(c: str) -> str:
 
 
 def pages_ok_sql(c: str) -> str:
-    return (f"(regexp_matches({c}, '^[0-9]+$') AND length({c}) <= 9"
+    return (f"(regexp_matches({c}, '^[0-9]+$') "
             f" AND TRY_CAST({c} AS BIGINT) BETWEEN 1 AND 10000)")
 
 

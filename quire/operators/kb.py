@@ -51,7 +51,9 @@ def flatten_claims(docs: DataFrame) -> DataFrame:
     Documents are parsed where they are stored; only the narrow claim rows
     are joined to the latest-document choice, so documents never shuffle."""
     parsed = docs.select("doc_id", F.col("qid").alias("item"),
-                         F.from_json("doc", _DOC).alias("_d"))
+                         F.from_json(F.concat(F.lit("["), "doc", F.lit("]")), T.ArrayType(_DOC)).alias("_all"))
+    # Text after the closing brace makes the array invalid or longer.
+    parsed = parsed.where(F.size("_all") == 1).withColumn("_d", F.col("_all")[0])
     per_prop = parsed.select("doc_id", "item", F.explode(F.col("_d.claims")).alias("property", "_elems"))
     elems = per_prop.select("doc_id", "item", "property", F.posexplode("_elems").alias("ord", "_e"))
     raw = F.from_json("_e", _CLAIM)["mainsnak"]["datavalue"]["value"]

@@ -94,9 +94,12 @@ def is_listing(url="url") -> Column:
 
 def page_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every stored fetch once, its body as valid UTF-8 with undecodable
-    bytes dropped (they become U+FFFD when made valid, which is removed)."""
+    bytes dropped. They become U+FFFD when made valid, which is removed;
+    characters U+FFFD that were stored as such are set aside meanwhile."""
     crawl = Tables(spark, root).crawl_pages.select("fetch_id", "url", "seq", "status", "body")
-    body = F.regexp_replace(F.make_valid_utf8(F.col("body")), "\uFFFD", "")
+    stored, aside = F.lit("\uFFFD"), F.lit("\uFDD0\uFDD1")
+    valid = F.make_valid_utf8(F.replace(F.col("body"), stored, aside))
+    body = F.replace(F.replace(valid, stored, F.lit("")), aside, stored)
     return one_per_fetch(crawl.select("fetch_id", "url", "seq", "status", body.alias("body")))
 
 

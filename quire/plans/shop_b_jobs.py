@@ -104,12 +104,13 @@ def edition_build(spark: SparkSession, crawl: DataFrame, vocab: DataFrame, range
     return ed.select(F.col("log_pos").alias("ord"), *EDITION_COLUMNS)
 
 
-def shop_b_edition_build(spark: SparkSession, root: str, start: int = 0,
-                         count: int | None = None) -> DataFrame:
+def shop_b_edition_build(spark: SparkSession, root: str, start: int = 0, count: int | None = None,
+                         log_path: str | None = None) -> DataFrame:
     """The whole-store job: the sitemap slice's records appended to a log and
-    the edition table rebuilt from the whole log."""
+    the edition table rebuilt from the whole log. ``log_path`` names the log
+    of earlier runs to continue; URLs that it holds are skipped."""
     t = Tables(spark, root)
     folder = work_dir(spark, "shop-b-editions")
-    rows = edition_build(spark, _crawl(spark, root), t.vocab, t.isbn_ranges, f"{folder}/log", start, count)
+    rows = edition_build(spark, _crawl(spark, root), t.vocab, t.isbn_ranges, log_path or f"{folder}/log", start, count)
     rows.write.parquet(f"{folder}/editions")
     return spark.read.parquet(f"{folder}/editions")
