@@ -202,11 +202,10 @@ def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
 def drop_similar(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the documents that have a linked document with a smaller id; rows without an id stay.
 
-    Of rows that repeat an id, one of those with the same text stays.
+    Rows that repeat an id stay or go together.
     """
     gone = similar_groups(docs, text).where("component_id < doc_id").select(F.col("doc_id").alias("_gone")).distinct()
-    kept = docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
-    return kept
+    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
