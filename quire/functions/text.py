@@ -78,11 +78,15 @@ _TAG = r"<[^>]*>"
 _TITLE = r"(?is)<title\b[^>]*>(.*?)</title\s*>"
 
 
+def markup(body) -> Column:
+    """A page without its comments, scripts and styles, whose tags do not count."""
+    return F.regexp_replace(col_(body), _HIDDEN, "")
+
+
 def visible_text(body) -> Column:
     """Page text: hidden parts removed, each tag turned into a newline, then
     entities decoded. Other characters stay as they are."""
-    stripped = F.regexp_replace(F.regexp_replace(col_(body), _HIDDEN, ""), _TAG, "\n")
-    return html_unescape(stripped)
+    return html_unescape(F.regexp_replace(markup(body), _TAG, "\n"))
 
 
 def page_title(body) -> Column:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators.shop_a import language_qid_a, records
-from quire.functions.text import page_title
+from quire.functions.text import clean, null_to_blank, page_title
 from quire.operators.pages import usable_fetches, with_text
-from quire.operators.shop_b import TEXT_ISBN, TITLE_SENTENCE, first_group, is_shop_b_book_page, item_value
-from quire.operators.shop_b import language_qid_b, microdata_records, title_kept, title_records
+from quire.operators.shop_b import (TEXT_ISBN, TITLE_SENTENCE, body_isbn, first_group, is_shop_b_book_page,
+                                    item_value, lacks_isbn, language_qid_b, microdata_items, microdata_records,
+                                    title_kept, title_records)
 from quire.sources.tables import Tables
 
 
@@ -47,16 +48,16 @@ def isbn_recover(spark: SparkSession, root: str) -> DataFrame:
     the fallback supplied the value."""
     crawl = _crawl(spark, root)
     pages = with_text(usable_fetches(crawl, is_shop_b_book_page(F.col("url"))))
-    prop = F.coalesce(item_value(F.col("body"), "isbn"), F.lit(""))
-    body_isbn = first_group(F.col("body"), r"(?U)\b(97[89]\d{10})\b")
+    prop = null_to_blank(clean(item_value(microdata_items(F.col("body")), "isbn")))
+    fallback = body_isbn(F.col("body"))
     title = first_group(page_title(F.col("body")), TITLE_SENTENCE["isbn"])
     text_isbn = first_group(F.col("text"), TEXT_ISBN)
-    micro_recovered = ~prop.rlike(r"(?U)\d{10}")
+    micro_recovered = lacks_isbn(prop)
     out = pages.select(
         "fetch_id", "url",
         F.when(prop != "", prop).alias("microdata_isbn"),
-        F.when(micro_recovered, body_isbn).alias("microdata_fallback"),
-        (micro_recovered & body_isbn.isNotNull()).alias("microdata_recovered"),
+        F.when(micro_recovered, fallback).alias("microdata_fallback"),
+        (micro_recovered & fallback.isNotNull()).alias("microdata_recovered"),
         title.alias("title_isbn"),
         F.when(title.isNull(), text_isbn).alias("title_fallback"),
         (title.isNull() & text_isbn.isNotNull()).alias("title_recovered"))

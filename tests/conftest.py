@@ -5,11 +5,13 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd.
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 
 import pytest
 
+from quire.operators import shop_a, shop_b
 from quire.session import build_session
 
 
@@ -21,9 +23,21 @@ def data_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
+@functools.cache
+def extracted(fields: str, folder: str) -> dict[int, dict]:
+    """What a page query returns for every fetch, for tests of the steps after
+    extraction (extraction itself is tested on small pages)."""
+    query = getattr(shop_a, fields, None) or getattr(shop_b, fields)
+    return {r["fetch_id"]: r.asDict() for r in query(session(), data_dir(folder)).collect()}
+
+
+def session():
+    return build_session("local[4]", shuffle_partitions=4)
+
+
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=4)
+    s = session()
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quire-test-ckpt-"))

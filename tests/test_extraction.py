@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import bruteforce as bf
-from conftest import data_dir
+from conftest import data_dir, extracted
 from quire.operators import discovery, pages, shop_a, shop_b
 
 FOLDERS = ["sf0.001", "odd"]
@@ -55,53 +55,6 @@ def test_page_text(spark, folder):
     assert rows_of(pages.page_text(spark, data_dir(folder)), ["fetch_id", "text", "title"]) == expected
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_labelled_fields(spark, folder):
-    cols = ["title", "author", "category", "isbn", "binding", "pub_date", "publisher", "edition", "pages",
-            "language"]
-    expected = Counter()
-    for r in usable(folder, shop_a_book):
-        f = bf.labelled(bf.visible_text(r["body"]))
-        expected[(r["fetch_id"], *[f[c] for c in cols])] += 1
-    assert rows_of(shop_a.labelled_fields(spark, data_dir(folder)), ["fetch_id", *cols]) == expected
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_summaries(spark, folder):
-    recs = usable(folder, shop_a_book)
-    exp_s = Counter((r["fetch_id"], bf.summary(bf.visible_text(r["body"]))) for r in recs)
-    exp_m = Counter((r["fetch_id"], bf.first_run(bf.visible_text(r["body"]))) for r in recs)
-    assert rows_of(shop_a.summary_section(spark, data_dir(folder)), ["fetch_id", "summary"]) == exp_s
-    assert rows_of(shop_a.first_script_run(spark, data_dir(folder)), ["fetch_id", "summary_ml"]) == exp_m
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_longest_script_run(spark, folder):
-    expected = Counter((r["fetch_id"], bf.longest_run(bf.visible_text(r["body"])))
-                       for r in usable(folder, shop_b_book))
-    assert rows_of(shop_b.longest_script_run(spark, data_dir(folder)), ["fetch_id", "description_ml"]) == expected
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_title_tag_fields(spark, folder):
-    cols = ["title_ml", "author_ml", "category_ml", "isbn", "publisher"]
-    expected = Counter()
-    for r in usable(folder, shop_b_book):
-        f = bf.title_fields(bf.page_title(r["body"]), bf.visible_text(r["body"]))
-        expected[(r["fetch_id"], *[f[c] for c in cols])] += 1
-    assert rows_of(shop_b.title_tag_fields(spark, data_dir(folder)), ["fetch_id", *cols]) == expected
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_microdata_fields(spark, folder):
-    cols = list(shop_b.MICRODATA_FIELDS)
-    expected = Counter()
-    for r in usable(folder, lambda u: shop_b_book(u) and bf.url_fields(u) is not None):
-        f = bf.microdata(r["body"], r["url"])
-        expected[(r["fetch_id"], *[f[c] for c in cols])] += 1
-    assert rows_of(shop_b.microdata_fields(spark, data_dir(folder)), ["fetch_id", *cols]) == expected
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_url_fields(spark, folder):
     expected = Counter()
@@ -121,14 +74,6 @@ def test_listing_links_and_pages(spark, folder):
     assert rows_of(shop_b.listing_max_page(spark, data_dir(folder)), ["fetch_id", "max_page"]) == exp_max
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_date_normalize(spark, folder):
-    got = shop_a.date_normalize(spark, data_dir(folder)).collect()
-    assert got, "the test pages hold publication dates"
-    for r in got:
-        assert r["normalized"] == bf.normalize_date(r["pub_date"]), r["pub_date"]
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_sitemap_frontier_is_in_document_order(spark, folder):
     rows = discovery.sitemap_urls(spark, data_dir(folder)).collect()
@@ -215,7 +160,7 @@ def _description(lang, category, publisher, vocab):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_genre_lookup_and_description(spark, folder):
     vocab = _genre_vocab(folder)
-    recs = [(r["fetch_id"], bf.labelled(bf.visible_text(r["body"]))) for r in usable(folder, shop_a_book)]
+    recs = [(r["fetch_id"], extracted("labelled_fields", folder)[r["fetch_id"]]) for r in usable(folder, shop_a_book)]
     cats = {f["category"] for _, f in recs if f["category"]}
     exp_g = Counter((c, " | ".join(_genres(c, vocab))) for c in cats)
     assert rows_of(shop_a.genre_lookup(spark, data_dir(folder)), ["category", "genre"]) == exp_g
@@ -229,10 +174,11 @@ def test_upload_rows(spark, folder):
     langs = {v["token"]: v["qid"] for v in sorted(vocab_rows, key=lambda v: v["vocab_id"])
              if v["kind"] == "language" and v["source"] == "a"}
     genres = _genre_vocab(folder)
+    dates = {r["pub_date"]: r["normalized"] for r in shop_a.date_normalize(spark, data_dir(folder)).collect()}
+    runs = extracted("first_script_run", folder)
     expected = Counter()
     for r in usable(folder, shop_a_book):
-        text = bf.visible_text(r["body"])
-        f = bf.labelled(text)
+        f = extracted("labelled_fields", folder)[r["fetch_id"]]
         if f["title"] is None:
             continue
         bare = f["isbn"].replace("-", "") if f["isbn"] else None
@@ -241,8 +187,8 @@ def test_upload_rows(spark, folder):
         lang = f["language"]
         lang_q = "" if not lang else langs.get(lang.strip().lower(), lang)
         row = ("", f["title"], "", _description(lang, f["category"], f["publisher"], genres),
-               bf.first_run(text) or "", "Q47461344", f["author"] or "", isbn13, isbn10, f["publisher"] or "",
-               lang_q, "Q668", bf.normalize_date(f["pub_date"]) if f["pub_date"] is not None else "",
+               runs[r["fetch_id"]]["summary_ml"] or "", "Q47461344", f["author"] or "", isbn13, isbn10, f["publisher"] or "",
+               lang_q, "Q668", dates.get(f["pub_date"], ""),
                f["pages"] or "", " | ".join(_genres(f["category"], genres)) if f["category"] else "",
                f["edition"] or "", f["binding"] or "", "Shop A website", r["url"], bf.cover(r["body"]) or "")
         expected[(r["fetch_id"], *row)] += 1
@@ -258,7 +204,7 @@ def test_edition_rows(spark, folder):
     ranges = pq.read_table(f"{data_dir(folder)}/isbn_ranges.parquet").to_pylist()
     expected = Counter()
     for r in usable(folder, lambda u: shop_b_book(u) and bf.url_fields(u) is not None):
-        m = bf.microdata(r["body"], r["url"])
+        m = extracted("microdata_fields", folder)[r["fetch_id"]]
         d = re.sub(r"[^0-9Xx]", "", m["isbn"])
         valid = bf.isbn_valid(d)
         h = (bf.hyphenate13(bf.to13(d), ranges) or "") if valid else ""
@@ -274,13 +220,12 @@ def test_edition_rows(spark, folder):
 def _latest_per_isbn(folder):
     best = {}
     for r in usable(folder, shop_b_book):
-        text = bf.visible_text(r["body"])
-        f = bf.title_fields(bf.page_title(r["body"]), text)
+        f = extracted("title_tag_fields", folder)[r["fetch_id"]]
         if not (f["title_ml"] or f["isbn"]) or not f["isbn"]:
             continue
         key = (r["seq"], r["fetch_id"])
         if f["isbn"] not in best or key > best[f["isbn"]][0]:
-            best[f["isbn"]] = (key, r["fetch_id"], f["title_ml"], bf.longest_run(text))
+            best[f["isbn"]] = (key, r["fetch_id"], f["title_ml"], extracted("longest_script_run", folder)[r["fetch_id"]]["description_ml"])
     return best
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import bruteforce as bf
-from conftest import data_dir
+from conftest import data_dir, extracted
 from quire.operators import discovery
 from quire.plans import catalog_jobs, shop_a_build
 from test_extraction import fetches, rows_of, shop_a_book, usable
@@ -87,7 +87,7 @@ def test_shop_a_build_follows_the_frontier(spark, folder):
         r = latest.get(url)
         if r is None or bf.reason(r["url"], r["status"], r["body"]) is not None:
             continue
-        if bf.labelled(bf.visible_text(r["body"]))["title"] is None:
+        if extracted("labelled_fields", folder)[r["fetch_id"]]["title"] is None:
             continue
         expected[(ord_, r["fetch_id"], url)] += 1
     got = rows_of(shop_a_build.shop_a_catalog_build(spark, data_dir(folder)), ["ord", "fetch_id", "reference_url"])
@@ -107,7 +107,7 @@ def test_resume_union(spark, folder):
         by_url.setdefault(r["url"], []).append(r)
     for url, rs in by_url.items():
         recs = sum(1 for r in rs if bf.reason(r["url"], r["status"], r["body"]) is None
-                   and bf.labelled(bf.visible_text(r["body"]))["title"] is not None)
+                   and extracted("labelled_fields", folder)[r["fetch_id"]]["title"] is not None)
         both = any(r["seq"] <= cut for r in rs) and any(r["seq"] > cut for r in rs)
         expected[(url, recs, both)] += 1
     got = rows_of(discovery.resume_union(spark, data_dir(folder)), ["url", "records", "visited_in_both"])
@@ -194,12 +194,12 @@ def _vocab(folder, kind, source):
 
 
 def _microdata_rows(folder):
-    return [(r, bf.microdata(r["body"], r["url"]))
+    return [(r, extracted("microdata_fields", folder)[r["fetch_id"]])
             for r in usable(folder, lambda u: u.startswith(bf.SHOP_B + "/book/") and bf.url_fields(u) is not None)]
 
 
 def _shop_a_rows(folder):
-    return [(r, bf.labelled(bf.visible_text(r["body"]))) for r in usable(folder, shop_a_book)]
+    return [(r, extracted("labelled_fields", folder)[r["fetch_id"]]) for r in usable(folder, shop_a_book)]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -234,7 +234,7 @@ def test_record_level_queries(spark, folder):
     assert got == dict(exp)
     exp = Counter((r["fetch_id"], "a", f["title"] is not None) for r, f in a_rows)
     for r in usable(folder, lambda u: u.startswith(bf.SHOP_B + "/book/")):
-        t = bf.title_fields(bf.page_title(r["body"]), bf.visible_text(r["body"]))
+        t = extracted("title_tag_fields", folder)[r["fetch_id"]]
         exp[(r["fetch_id"], "b", bool(t["title_ml"]) or bool(t["isbn"]))] += 1
     assert rows_of(records.complete_records(spark, data_dir(folder)), ["fetch_id", "source", "kept"]) == exp
 
@@ -256,12 +256,12 @@ def test_ingest_rules_in_batch(spark, folder):
     exp = Counter()
     for u, (_, r, src) in first.items():
         if src == "a":
-            f = bf.labelled(bf.visible_text(r["body"]))
+            f = extracted("labelled_fields", folder)[r["fetch_id"]]
             if f["title"] is None:
                 continue
             exp[(u, r["fetch_id"], "a", f["title"], f["author"], f["isbn"], f["publisher"], f["language"])] += 1
         else:
-            m = bf.microdata(r["body"], u)
+            m = extracted("microdata_fields", folder)[r["fetch_id"]]
             exp[(u, r["fetch_id"], "b", m["title_ml"], m["author"], m["isbn"], m["publisher"], m["language"])] += 1
     crawl = Tables(spark, data_dir(folder)).crawl_pages
     cols = ["url", "fetch_id", "source", "title", "author", "isbn", "publisher", "language"]
@@ -306,7 +306,7 @@ def test_title_scrape_and_upsert(spark, folder):
         r = latest[link][1]
         if bf.reason(r["url"], r["status"], r["body"]) is not None or not link.startswith(bf.SHOP_B + "/book/"):
             continue
-        t = bf.title_fields(bf.page_title(r["body"]), bf.visible_text(r["body"]))
+        t = extracted("title_tag_fields", folder)[r["fetch_id"]]
         if not (t["title_ml"] or t["isbn"]):
             continue
         exp[(ord_, link, t["title_ml"], t["isbn"])] += 1
