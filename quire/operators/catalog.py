@@ -17,6 +17,8 @@ from quire.functions.dates import is_normalised_date
 from quire.functions.isbn import is_valid, is_valid10, is_valid13, isbn_digits, to_isbn13, with_hyphenation
 from quire.functions.text import MALAYALAM, clean, has_script, sql_strip, ustrip
 from quire.functions.vocab import split_tokens, vocab_map
+from quire.session import work_dir
+from quire.sources.files import write_headed_csv
 from quire.sources.tables import CATALOG_COLUMNS, Tables
 
 QID = r"^Q[1-9][0-9]*$"
@@ -263,14 +265,27 @@ def isbn_hyphenate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, root: str, pages_lo: int = PAGES_MIN,
-                  pages_hi: int = PAGES_MAX) -> DataFrame:
-    """The changelog of every value the quality rules blank."""
-    return apply_quality(_cat(spark, root), pages_lo, pages_hi)[1]
-
-
-def duplicate_isbn_audit(spark: SparkSession, root: str, deny: list[str] | None = None) -> DataFrame:
-    """The duplicate-ISBN audit log over the quality-cleaned catalogue."""
-    return audit_duplicates(apply_quality(_cat(spark, root))[0], deny)[1]
+                  pages_hi: int = PAGES_MAX, folder: str | None = None) -> DataFrame:
+    """The changelog of every value the quality rules blank. Writes the
+    cleaned catalogue and the changelog."""
+    cleaned, log = apply_quality(_cat(spark, root), pages_lo, pages_hi)
+    folder = folder or work_dir(spark, "quality-rules")
+    cleaned.write.parquet(f"{folder}/catalog")
+    write_headed_csv(log, f"{folder}/changelog", crlf=True)
+    return log
+
+
+def duplicate_isbn_audit(spark: SparkSession, root: str, deny: list[str] | None = None,
+                         folder: str | None = None) -> DataFrame:
+    """The duplicate-ISBN audit log over the quality-cleaned catalogue. Writes
+    the audited catalogue and the log."""
+    audited, log = audit_duplicates(apply_quality(_cat(spark, root))[0], deny)
+    folder = folder or work_dir(spark, "isbn-audit")
+    audited.write.parquet(f"{folder}/catalog")
+    log.write.parquet(f"{folder}/log")
+    log = spark.read.parquet(f"{folder}/log")
+    write_headed_csv(log, f"{folder}/audit_log", crlf=True)
+    return log
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.functions.dates import is_normalised_date
-from quire.functions.isbn import with_hyphenation
+from quire.functions.isbn import is_valid13, isbn_digits, with_hyphenation
 from quire.functions.joins import small_side
 from quire.functions.text import SQL_WS, has_script, normalise_title, sql_strip, ustrip
 from quire.operators.catalog import (CLEANED_CTE, ISBN_HYPHENATE_SQL, QID, distinct_isbns, genre_tokens_sql,
-                                    hyphenate_sql, isbn_facts, is_qid, nonempty, pages_ok, pages_ok_sql)
+                                    hyphenate_sql, is_qid, isbn_facts, isbn_facts_sql, nonempty, pages_ok, pages_ok_sql)
+from quire.session import work_dir
+from quire.sources.files import write_headed_csv
 from quire.sources.tables import Tables
 
 LITERARY_WORK = "Q7725634"
@@ -222,8 +224,26 @@ def health(kb: DataFrame) -> DataFrame:
     return scoped.agg(F.count(F.lit(1)).alias("total"), *[F.count_if(n).alias(n) for n in names])
 
 
+def edition_duplicates(kb: DataFrame) -> DataFrame:
+    """(isbn13, item, items) for every valid ISBN-13 that two or more edition
+    items hold, hyphens aside. The pairs are joined to a count per ISBN, so an
+    ISBN on very many items is never gathered in one group."""
+    editions = kb.where((F.col("property") == "P31") & (F.col("value") == BOOK_EDITION)).select("item").distinct()
+    digits = isbn_digits(F.col("value"))
+    held = (kb.where((F.col("property") == "P212") & is_valid13(digits))
+            .select("item", digits.alias("isbn13")).distinct().join(editions, "item", "left_semi"))
+    shared = held.groupBy("isbn13").agg(F.count(F.lit(1)).alias("items")).where("items > 1")
+    return held.join(shared, "isbn13").select("isbn13", "item", "items")
+
+
 # ---------------------------------------------------------------- queries
 
+def edition_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Edition items that share an ISBN-13 with another one, as merge candidates."""
+    t = Tables(spark, root)
+    return edition_duplicates(t.kb_statements.unionByName(t.kb_new_items))
+
+
 def claims_flatten(spark: SparkSession, root: str) -> DataFrame:
     """One row per claim target of each entity's latest stored document."""
     return flatten_claims(Tables(spark, root).entity_docs)
@@ -234,10 +254,16 @@ def human_entities(spark: SparkSession, root: str) -> DataFrame:
     return humans(Tables(spark, root).entity_docs)
 
 
-def existing_by_isbn(spark: SparkSession, root: str) -> DataFrame:
-    """Catalogue books already in the knowledge base, by ISBN."""
+def existing_by_isbn(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Catalogue books already in the knowledge base, by ISBN. Writes them
+    with their items, and the other books as the new-book set."""
     t = Tables(spark, root)
-    return isbn_matches(t.catalog_rows, t.kb_statements)
+    folder = folder or work_dir(spark, "existing-by-isbn")
+    isbn_matches(t.catalog_rows, t.kb_statements).write.parquet(f"{folder}/matches")
+    matches = spark.read.parquet(f"{folder}/matches")
+    write_headed_csv(matches, f"{folder}/existing_books")
+    t.catalog_rows.join(matches, "row_id", "left_anti").write.parquet(f"{folder}/new_books")
+    return matches
 
 
 def existing_by_title(spark: SparkSession, root: str) -> DataFrame:
@@ -246,21 +272,23 @@ def existing_by_title(spark: SparkSession, root: str) -> DataFrame:
     return title_matches(t.catalog_rows, t.kb_statements)
 
 
-def route_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Every catalogue book routed to exactly one batch."""
+def route_batches(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every catalogue book routed to exactly one batch. Writes the books of
+    each route to a folder of their own."""
     t = Tables(spark, root)
-    return routes(t.catalog_rows, t.kb_statements, t.holdback_titles).select("row_id", "route")
+    folder = folder or work_dir(spark, "route-batches")
+    routes(t.catalog_rows, t.kb_statements, t.holdback_titles).write.partitionBy("route").parquet(f"{folder}/routes")
+    return spark.read.parquet(f"{folder}/routes").select("row_id", "route")
 
 
-def missing_statements(spark: SparkSession, root: str) -> DataFrame:
-    """Statements that existing books lack, property by property."""
-    t = Tables(spark, root)
-    return missing(t.catalog_rows, t.kb_statements, t.isbn_ranges)
-
-
-def edition_work_match(spark: SparkSession, root: str) -> DataFrame:
-    """Book editions matched to literary works by title, accepted or for review."""
-    return edition_work_pairs(Tables(spark, root).kb_statements)
+def edition_work_match(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Book editions matched to literary works by title, accepted or for
+    review. Writes the cases for review as a report."""
+    folder = folder or work_dir(spark, "edition-works")
+    edition_work_pairs(Tables(spark, root).kb_statements).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    write_headed_csv(pairs.where(F.col("status") == "review"), f"{folder}/review")
+    return pairs
 
 
 def health_check(spark: SparkSession, root: str) -> DataFrame:
@@ -509,3 +537,14 @@ SELECT row_id, '' AS qid, coalesce(label_en, '') AS label_en, coalesce(label_ml,
        coalesce(edition, '') AS edition
 FROM routed WHERE route = 'upload'
 """
+
+EDITION_DEDUP_SQL = f"""
+WITH kb AS (SELECT * FROM kb_statements UNION ALL SELECT * FROM kb_new_items),
+codes AS ({isbn_facts_sql("SELECT value AS isbn FROM kb_statements WHERE property = 'P212' "
+                          "UNION ALL SELECT value FROM kb_new_items WHERE property = 'P212'")}
+          SELECT isbn, digits FROM t WHERE valid AND length(digits) = 13),
+held AS (
+  SELECT DISTINCT kb.item, codes.digits AS isbn13 FROM kb JOIN codes ON kb.value = codes.isbn
+  WHERE kb.property = 'P212' AND kb.item IN (SELECT item FROM kb WHERE property = 'P31' AND value = 'Q57933693'))
+SELECT isbn13, item, items FROM (SELECT *, count(*) OVER (PARTITION BY isbn13) AS items FROM held) WHERE items > 1
+"""

@@ -9,7 +9,7 @@ only names it lacks are resolved.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.ordering import with_ordinal
@@ -17,6 +17,7 @@ from quire.functions.text import sql_strip, ustrip
 from quire.functions.vocab import vocab_tokens
 from quire.operators.catalog import DISTINCT_AUTHORS_SQL, author_names, nonempty
 from quire.operators.kb import HUMAN_ENTITIES_SQL, humans
+from quire.session import work_dir
 from quire.sources.tables import Tables
 
 TOP_CANDIDATES = 5
@@ -123,14 +124,50 @@ def author_match(spark: SparkSession, root: str) -> DataFrame:
                          vocab_tokens(t.vocab, "person_keyword"))
 
 
-def link_cache_update(spark: SparkSession, root: str) -> DataFrame:
-    """The link cache after resolving only the names it lacks."""
-    return _run(spark, root).updated
-
-
-def author_attach(spark: SparkSession, root: str) -> DataFrame:
-    """Every catalogue row with its author QID from the updated cache."""
-    return _run(spark, root).attached
+def link_cache_update(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The link cache after resolving only the names it lacks, written as a
+    table of its own."""
+    path = f"{folder or work_dir(spark, 'link-cache')}/link_cache"
+    _run(spark, root).updated.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def author_attach(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every catalogue row with its author QID from the updated cache. Writes
+    the catalogue with that column to a new path."""
+    path = f"{folder or work_dir(spark, 'author-attach')}/catalog"
+    run = _run(spark, root)
+    run.cat.join(run.attached.select("row_id", "author_qid"), "row_id", "left").write.parquet(path)
+    return spark.read.parquet(path).select("row_id", "author", "author_qid")
+
+
+def author_edits(new: DataFrame, existing: DataFrame, attached: DataFrame, kb: DataFrame) -> DataFrame:
+    """(subject, action, property, value, value_type): author edits of new
+    books (``new``: row_id, author) and of items that the knowledge base has
+    (``existing``: row_id, item).
+
+    A new book gets the author's QID, or the name where none is known. An item
+    without an author item gets the QID of its lowest matching row, and loses
+    the name strings that say the same."""
+    def edit(action: str, prop: str, value: Column, vtype: str) -> Column:
+        return F.struct(F.lit(action).alias("action"), F.lit(prop).alias("property"), value.alias("value"),
+                        F.lit(vtype).alias("value_type"))
+
+    qids = attached.select("row_id", "author_qid")
+    qid, name = F.col("author_qid"), ustrip("author")
+    books = new.select("row_id", "author").join(qids, "row_id", "left").where(nonempty(name))
+    created = books.select(F.concat(F.lit("new:"), "row_id").alias("subject"), F.when(
+        qid.isNotNull(), edit("add", "P50", qid, "item")).otherwise(edit("add", "P2093", name, "string")).alias("e"))
+
+    known = existing.join(attached.where(qid.isNotNull()), "row_id").groupBy("item").agg(
+        F.min_by(F.struct("author", "author_qid"), "row_id").alias("a")).select("item", "a.*")
+    open_items = known.join(kb.where(F.col("property") == "P50"), "item", "left_anti")
+    added = open_items.select(F.col("item").alias("subject"), edit("add", "P50", qid, "item").alias("e"))
+    names = kb.where(F.col("property") == "P2093").select("item", "value").distinct()
+    same = F.lower(ustrip("value")) == F.lower(name)
+    removed = open_items.join(names, "item").where(same).select(
+        F.col("item").alias("subject"), edit("remove", "P2093", F.col("value"), "string").alias("e"))
+    return created.unionByName(added).unionByName(removed).select("subject", "e.*")
 
 
 def link_stats(spark: SparkSession, root: str) -> DataFrame:

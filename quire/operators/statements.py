@@ -20,12 +20,13 @@ from quire.functions.ordering import with_ordinal
 from quire.functions.text import ustrip
 from quire.functions.vocab import vocab_map
 from quire.functions.text import sql_strip
-from quire.operators.catalog import (AUDITED_CTE, QID, apply_quality, cleaned_catalog, genre_tokens, genre_tokens_sql,
-                                    is_qid, nonempty)
+from quire.operators.catalog import (AUDITED_CTE, PUBLISHER_LOOKUP_SQL, QID, apply_quality, cleaned_catalog, genre_tokens,
+                                    genre_tokens_sql, is_qid, nonempty, publisher_qid)
 from quire.operators.kb import (BOOK_EDITION, EXISTING_BY_TITLE_SQL, LITERARY_WORK, SHOP_A_ORIGIN,
-                                edition_work_pairs, existing_sql, routes, scoped_items)
+                                edition_work_pairs, existing_sql, missing, routes, scoped_items)
 from quire.operators.shop_b import edition_frame, microdata_records
-from quire.session import ensure_checkpoint_dir
+from quire.session import ensure_checkpoint_dir, work_dir
+from quire.sources.files import read_headed_csv, write_headed_csv, write_script_parts
 from quire.sources.tables import Tables
 
 EDIT_COLUMNS = ["action", "property", "value", "value_type", "reference_url"]
@@ -336,9 +337,37 @@ def reciprocal_links(spark: SparkSession, root: str) -> DataFrame:
     return reciprocal_edits(edition_work_pairs(Tables(spark, root).kb_statements))
 
 
-def edit_script_write(spark: SparkSession, root: str, sep: str = "\t", per_part: int = 100) -> DataFrame:
-    """work_statements rendered as numbered edit-script parts."""
-    return render_parts(work_statements(spark, root), sep, per_part)[0]
+def write_script(edits: DataFrame, folder: str, sep: str = "\t", per_part: int = 100, key: str = "item_seq",
+                 subject: Column | None = None) -> DataFrame:
+    """Write edits as one text file per part below ``folder``, and the items
+    that the format cannot hold as a table; returns the written lines."""
+    spark = edits.sparkSession
+    edits.write.parquet(f"{folder}/edits")
+    lines, rejected = render_parts(spark.read.parquet(f"{folder}/edits"), sep, per_part, key, subject)
+    lines.write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    write_script_parts(lines, f"{folder}/parts")
+    rejected.write.parquet(f"{folder}/rejected")
+    return lines
+
+
+def edit_script_write(spark: SparkSession, root: str, sep: str = "\t", per_part: int = 100,
+                      folder: str | None = None) -> DataFrame:
+    """work_statements rendered as numbered edit-script parts, which it writes."""
+    return write_script(work_statements(spark, root), folder or work_dir(spark, "edit-script"), sep, per_part)
+
+
+def missing_statements(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Statements that existing books lack, property by property. Writes the
+    additions as an edit script."""
+    t = Tables(spark, root)
+    folder = folder or work_dir(spark, "missing-statements")
+    missing(t.catalog_rows, t.kb_statements, t.isbn_ranges).write.parquet(f"{folder}/additions")
+    additions = spark.read.parquet(f"{folder}/additions")
+    edits = additions.select("item", F.col("property").alias("step"), F.lit("add").alias("action"), "property",
+                             "value", "value_type", F.lit(None).cast("string").alias("reference_url"))
+    write_script(edits, f"{folder}/script", key="item", subject=F.col("item"))
+    return additions
 
 
 def edit_script_read(spark: SparkSession, root: str) -> DataFrame:
@@ -361,10 +390,30 @@ def upload_statement_rows(cat: DataFrame, kb: DataFrame, holdback: DataFrame) ->
                     genre.alias("genre"), b("edition").alias("edition"))
 
 
-def statements_csv(spark: SparkSession, root: str) -> DataFrame:
-    """One wide row per new upload-route book."""
+def statements_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """One wide row per new upload-route book, written as headed CSV and read back."""
     t = Tables(spark, root)
-    return upload_statement_rows(t.catalog_rows, t.kb_statements, t.holdback_titles)
+    rows = upload_statement_rows(t.catalog_rows, t.kb_statements, t.holdback_titles)
+    path = f"{folder or work_dir(spark, 'statements-csv')}/statements"
+    write_headed_csv(rows, path)
+    return read_headed_csv(spark, path).withColumn("row_id", F.col("row_id").cast("long"))
+
+
+def publisher_statements(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Publisher edits (P123) for the new books of the upload route. Writes the
+    publishers without a QID, with their numbers of books, as a report."""
+    t = Tables(spark, root)
+    folder = folder or work_dir(spark, "publisher-statements")
+    books = upload_books(t)
+    named = books.select(F.col("row_id").alias("item_seq"), ustrip("publisher").alias("publisher"),
+                         F.nullif(publisher_qid(F.col("publisher"), t.vocab), F.lit("")).alias("qid"))
+    named.where(nonempty(F.col("publisher"))).write.parquet(f"{folder}/publishers")
+    named = spark.read.parquet(f"{folder}/publishers")
+    unmapped = named.where("qid IS NULL").groupBy("publisher").agg(F.count(F.lit(1)).alias("books"))
+    write_headed_csv(unmapped, f"{folder}/unmapped")
+    return named.where("qid IS NOT NULL").select(
+        "item_seq", F.lit("add").alias("action"), F.lit("P123").alias("property"), F.col("qid").alias("value"),
+        F.lit("item").alias("value_type"))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -479,3 +528,9 @@ SELECT batch_id, CAST(line_no AS INTEGER) AS line_no,
        CASE WHEN ok AND len(f) = 5 THEN regexp_replace(f[5], '^"|"$', '', 'g') END AS reference_url
 FROM v
 """
+
+PUBLISHER_STATEMENTS_SQL = f"""
+SELECT w.item_seq, 'add' AS action, 'P123' AS property, p.publisher_qid AS value, 'item' AS value_type
+FROM ({WORK_STATEMENTS_SQL}) w JOIN ({PUBLISHER_LOOKUP_SQL}) p ON p.row_id = w.item_seq
+WHERE w.step = 0 AND p.publisher_qid <> ''
+"""

@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators.kb import health
-from quire.operators.linking import LinkRun
-from quire.operators.statements import (apply_edits, isbn_rewrites, migration_edits, property_removals,
-                                        render_parts)
+from quire.functions.text import sql_strip
+from quire.operators.kb import EXISTING_BY_ISBN_SQL, health, isbn_matches
+from quire.operators.linking import AUTHOR_ATTACH_SQL, LinkRun, author_attach, author_edits
+from quire.operators.statements import (WORK_STATEMENTS_SQL, apply_edits, isbn_rewrites, migration_edits,
+                                        property_removals, render_parts, upload_books)
 from quire.plans.exports import read_upload_sheet, write_upload_sheet
 from quire.session import work_dir
 from quire.sources import files
@@ -36,6 +37,16 @@ def author_link_run(spark: SparkSession, root: str) -> DataFrame:
     return t.catalog_rows.select("row_id", "author").join(qids, "row_id", "left")
 
 
+def author_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Author edits for new books and for books the knowledge base has: P50
+    where the author's QID is known, the name string P2093 where it is not."""
+    t = Tables(spark, root)
+    folder = work_dir(spark, "author-statements")
+    attached = author_attach(spark, root, folder)
+    existing = isbn_matches(t.catalog_rows, t.kb_statements).select("row_id", "item")
+    return author_edits(upload_books(t), existing, attached, t.kb_statements)
+
+
 STAGE_PROPERTIES_WITH_STRINGS = ("P212", "P957")
 
 
@@ -67,3 +78,27 @@ def edition_migration(spark: SparkSession, root: str) -> DataFrame:
     files.write_script_parts(lines, f"{folder}/scripts", groups=("stage",))
     health(apply_edits(kb, edits)).write.parquet(f"{folder}/reports/health_after")
     return edits
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the stored tables stating what author_statements returns.
+
+AUTHOR_STATEMENTS_SQL = f"""
+WITH a AS ({AUTHOR_ATTACH_SQL}),
+known AS (
+  SELECT x.item, arg_min(a.author_qid, a.row_id) AS qid, arg_min(a.author, a.row_id) AS author
+  FROM ({EXISTING_BY_ISBN_SQL}) x JOIN a USING (row_id)
+  WHERE a.author_qid IS NOT NULL AND x.item NOT IN (SELECT item FROM kb_statements WHERE property = 'P50')
+  GROUP BY x.item)
+SELECT 'new:' || a.row_id AS subject, 'add' AS action,
+       CASE WHEN a.author_qid IS NULL THEN 'P2093' ELSE 'P50' END AS property,
+       coalesce(a.author_qid, {sql_strip('a.author')}) AS value,
+       CASE WHEN a.author_qid IS NULL THEN 'string' ELSE 'item' END AS value_type
+FROM ({WORK_STATEMENTS_SQL}) w JOIN a ON a.row_id = w.item_seq
+WHERE w.step = 0 AND {sql_strip('a.author')} <> ''
+UNION ALL SELECT item, 'add', 'P50', qid, 'item' FROM known
+UNION ALL
+SELECT DISTINCT k.item, 'remove', 'P2093', s.value, 'string'
+FROM known k JOIN kb_statements s ON s.item = k.item AND s.property = 'P2093'
+ AND lower({sql_strip('s.value')}) = lower({sql_strip('k.author')})
+"""

@@ -15,6 +15,11 @@ _L = T.LongType()
 HIT = T.StructType([
     T.StructField("qid", _S), T.StructField("label", _S), T.StructField("description", _S)])
 
+# Knowledge-base statements as (item, property, value) edges.
+_STATEMENTS = T.StructType([
+    T.StructField("item", _S), T.StructField("property", _S), T.StructField("value", _S),
+    T.StructField("value_type", _S), T.StructField("reference_url", _S)])
+
 CATALOG_COLUMNS = [
     "qid", "label_en", "label_ml", "description_en", "description_ml", "instance_of",
     "author", "isbn13", "isbn10", "publisher", "language", "country", "pub_date", "pages",
@@ -30,10 +35,9 @@ SCHEMAS: dict[str, T.StructType] = {
     # The upload sheet of an earlier run: row_id then twenty string columns.
     "catalog_rows": T.StructType(
         [T.StructField("row_id", _L)] + [T.StructField(c, _S) for c in CATALOG_COLUMNS]),
-    # The knowledge-base snapshot as (item, property, value) edges.
-    "kb_statements": T.StructType([
-        T.StructField("item", _S), T.StructField("property", _S), T.StructField("value", _S),
-        T.StructField("value_type", _S), T.StructField("reference_url", _S)]),
+    # The knowledge-base snapshot, and the items created since.
+    "kb_statements": _STATEMENTS,
+    "kb_new_items": _STATEMENTS,
     "name_searches": T.StructType([
         T.StructField("search_id", _L), T.StructField("name", _S),
         T.StructField("searched_at", T.TimestampType()), T.StructField("succeeded", T.BooleanType()),

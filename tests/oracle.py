@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["crawl_pages", "catalog_rows", "kb_statements", "name_searches", "entity_docs", "link_cache",
+TABLES = ["crawl_pages", "catalog_rows", "kb_statements", "kb_new_items", "name_searches", "entity_docs", "link_cache",
           "holdback_titles", "edit_batches", "vocab", "isbn_ranges"]
 
 

@@ -10,15 +10,25 @@ import pytest
 
 from conftest import data_dir
 from quire.operators import catalog, discovery, kb, linking, merge, pages, records, shop_a, shop_b, statements
+from quire.sources.tables import Tables
 
 QUERIES = [pages.usable_pages, pages.page_text, shop_a.labelled_fields, shop_a.cover_image, shop_a.upload_rows,
            shop_b.title_tag_fields, shop_b.microdata_fields, shop_b.edition_rows, shop_b.listing_links,
            shop_b.listing_page_urls, shop_b.latest_per_isbn, discovery.sitemap_urls, discovery.pending_urls,
-           catalog.quality_rules, catalog.duplicate_isbn_audit, catalog.isbn_hyphenate, catalog.genre_correct,
-           kb.existing_by_isbn, kb.existing_by_title, kb.route_batches, kb.missing_statements,
-           kb.edition_work_match, kb.health_check, kb.claims_flatten, linking.author_match,
-           linking.author_attach, merge.isbn_merge, records.complete_records, statements.migrate_to_edition,
+           catalog.quality_rules, catalog.isbn_hyphenate, catalog.genre_correct,
+           kb.existing_by_title, kb.edition_dedup, kb.health_check, kb.claims_flatten, linking.author_match,
+           merge.isbn_merge, records.complete_records, statements.migrate_to_edition,
            statements.isbn_rewrite, statements.correction_patch, statements.edit_script_read]
+# The frames of queries that write their result and return what they wrote.
+WRITTEN = {
+    "audit": lambda t: catalog.audit_duplicates(t.catalog_rows)[1],
+    "isbn_matches": lambda t: kb.isbn_matches(t.catalog_rows, t.kb_statements),
+    "routes": lambda t: kb.routes(t.catalog_rows, t.kb_statements, t.holdback_titles),
+    "missing": lambda t: kb.missing(t.catalog_rows, t.kb_statements, t.isbn_ranges),
+    "edition_work_pairs": lambda t: kb.edition_work_pairs(t.kb_statements),
+    "attached": lambda t: linking.LinkRun(t.catalog_rows, t.link_cache, t.name_searches, t.entity_docs,
+                                          t.vocab).attached,
+}
 ALLOWED_PYTHON = {"_unescape_series", "_cover_series"}
 
 
@@ -28,7 +38,15 @@ def executed_plan(df) -> str:
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda q: q.__name__)
 def test_plan_shape(spark, query):
-    plan = executed_plan(query(spark, data_dir("sf0.001")))
+    check_plan(executed_plan(query(spark, data_dir("sf0.001"))))
+
+
+@pytest.mark.parametrize("name", WRITTEN)
+def test_plan_shape_before_writing(spark, name):
+    check_plan(executed_plan(WRITTEN[name](Tables(spark, data_dir("sf0.001")))))
+
+
+def check_plan(plan: str):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     for line in plan.split("\n"):
         if "ArrowEvalPython" in line or "BatchEvalPython" in line:
