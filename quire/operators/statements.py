@@ -238,7 +238,7 @@ def render_parts(edits: DataFrame, sep: str = "\t", per_part: int = 100, key: st
         ranked = ranked.join(first, group).withColumn("_rank", F.col("_rank") - F.col("_first") + 1)
     parts = ranked.select(*gcols, key, ((F.col("_rank") - 1) / per_part).cast("long").alias("_p"))
     lines = edits.join(parts, [*gcols, key]).withColumn("line", script_lines(edits, sep, subject))
-    w = Window.partitionBy(*gcols, "_p").orderBy(key, "step")
+    w = Window.partitionBy(*gcols, "_p").orderBy(key, "step", "property", "value")
     out = lines.select(*gcols, (F.col("_p") + 1).cast("int").alias("part"),
                        F.row_number().over(w).cast("int").alias("line_no"), key, "line")
     return out, rejected

@@ -94,9 +94,6 @@ def new_item_batches(spark: SparkSession, root: str, sep: str = "\t", per_part:
     return lines.select("part", "line_no", "item_seq", "line")
 
 
-ENGLISH = ("Q1860", "english")
-
-
 def loose_title(c) -> "F.Column":
     """Title key ignoring case, spacing and punctuation: letters and digits only."""
     return F.lower(F.regexp_replace(c, r"[^\p{L}\p{N}]+", ""))
