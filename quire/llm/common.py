@@ -43,9 +43,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
             .select(docs["text"].alias("text"), F.col("_label").cast("int").alias("label")))
 
 
-def with_columns(docs: DataFrame, types: dict[str, str], compute: Callable[[pa.Array], dict],
-                 text: str = "text") -> DataFrame:
-    """Add columns that ``compute`` derives from each Arrow batch of texts; columns of these names are replaced."""
+def with_columns(docs: DataFrame, types: dict[str, str], compute: Callable[..., dict],
+                 text: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
+    """Add columns that ``compute`` derives from each Arrow batch of texts; columns of these names are replaced.
+
+    ``compute`` gets the columns ``also`` after the texts.
+    """
     kept = docs.drop(*types, text).columns
     keep_text = text not in types and text in docs.columns
     sent = docs.select(*kept, F.col(text).alias("_text"))
@@ -55,7 +58,7 @@ def with_columns(docs: DataFrame, types: dict[str, str], compute: Callable[[pa.A
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(batch["_text"])
+            made = compute(batch["_text"], *(batch[c] for c in also))
             columns = [batch[c] for c in kept] + ([batch["_text"]] if keep_text else [])
             yield pa.RecordBatch.from_arrays(
                 columns + [x if isinstance(x := made[c], pa.Array) else pa.array(x) for c in types],

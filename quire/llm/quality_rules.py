@@ -6,17 +6,20 @@ character classes and its histogram of common words must each lie within a
 Jensen-Shannon distance of some reference. Short texts have noisy histograms:
 they may lie further off, and under a minimum length no text is compared.
 
-References cover all documents that pass the plain limits. Each task adds up
-the histograms of its documents and its most frequent words for each language;
-Spark adds those up.
+References cover all documents that pass the plain limits. Every language with
+enough text for steady histograms has one, however small its share. For
+documents in other languages only the plain limits count: compared with foreign
+references, all of them would fail.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -28,7 +31,7 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of the words
 COMMON_WORDS = 64
 WORDS_OF_A_TASK = 1000
-LEAST_SHARE = 0.01  # of the documents, for a language to have a reference: at most 100 references
+LEAST_TEXT = 5000  # words of a language, for a reference
 CLASS_DISTANCE = 0.2
 WORD_DISTANCE = 0.55
 NOISE = 2.0  # what a histogram of n items may lie further off: this, divided by the root of n
@@ -89,8 +92,8 @@ def _repeated_lines(chunk: Chunk, hasher: SpanHasher, word_starts: np.ndarray) -
     return np.bincount(owner[at][again], minlength=len(chunk))
 
 
-def measure(chunk: Chunk, common: np.ndarray | None = None) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, tuple]:
-    """Counts, character-class histogram and counts of the ``common`` word hashes of each document of a chunk."""
+def measure(chunk: Chunk) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Counts and character-class histogram of each document of a chunk, the hashes of all words, and their bounds."""
     starts, ends, bounds = chunk.words()
     hasher = SpanHasher(chunk.data)
     n = len(chunk)
@@ -103,13 +106,7 @@ def measure(chunk: Chunk, common: np.ndarray | None = None) -> tuple[dict[str, n
         "n_words": np.diff(bounds), "word_chars": points - classes[:, 0], "n_symbols": classes[:, 5],
         "n_dup_lines": _repeated_lines(chunk, hasher, starts), "n_repeat_words": _repeated_words(words, bounds),
     }
-    histogram = np.zeros((n, 0), np.int64)
-    if common is not None and len(common):
-        place = np.minimum(np.searchsorted(common, lowered), len(common) - 1)
-        hit = np.flatnonzero(common[place] == lowered)
-        owner = np.searchsorted(bounds, hit, "right") - 1
-        histogram = np.bincount(owner * len(common) + place[hit], minlength=n * len(common)).reshape(n, len(common))
-    return counts, classes, histogram, (lowered, bounds)
+    return counts, classes, lowered, bounds
 
 
 def base_failed(counts: dict[str, np.ndarray]) -> np.ndarray:
@@ -118,7 +115,7 @@ def base_failed(counts: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def _language_sums(docs: DataFrame) -> DataFrame:
-    """(lang, kind, key, n): per task and language the documents (0), the character classes (1) and the top words (2)."""
+    """(lang, kind, key, n): per task and language the words (0), the character classes (1) and the top words (2)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[str, int], dict[int, int]] = {}
 
@@ -130,11 +127,11 @@ def _language_sums(docs: DataFrame) -> DataFrame:
         for batch in batches:
             langs = np.array(batch["lang"].to_pylist(), dtype=object)
             for chunk in chunks(batch["text"]):
-                counts, classes, _, (words, bounds) = measure(chunk)
+                counts, classes, words, bounds = measure(chunk)
                 good, own = ~base_failed(counts), langs[chunk.first : chunk.last]
                 for lang in set(own[good].tolist()) - {None}:
                     rows = good & (own == lang)
-                    add(lang, 0, np.zeros(1, np.int64), np.array([rows.sum()]))
+                    add(lang, 0, np.zeros(1, np.int64), counts["n_words"][rows].sum(keepdims=True))
                     add(lang, 1, np.arange(N_CLASSES), classes[rows].sum(axis=0))
                     found, n = np.unique(words[rows[_owner(bounds)]], return_counts=True)
                     top = np.argsort(-n, kind="stable")[:WORDS_OF_A_TASK]
@@ -150,22 +147,39 @@ def _language_sums(docs: DataFrame) -> DataFrame:
     return docs.select("lang", "text").mapInArrow(run, "lang string, kind int, key long, n long")
 
 
-def references(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the common words of all languages, and per language its class and its common-word histogram."""
+class References(NamedTuple):
+    """Histograms of the languages ``langs``; the words of all languages are one list, sorted by hash."""
+
+    langs: list[str]
+    classes: np.ndarray  # one row for each language
+    words: np.ndarray
+    owners: np.ndarray  # the language that each word belongs to
+    shares: np.ndarray  # of each word in the common words of its language
+
+
+def references(docs: DataFrame) -> References:
+    """The references of all languages with enough text."""
     sums = _language_sums(docs).groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
     ranked = sums.withColumn("place", F.row_number().over(
         Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key"))).where(F.col("place") <= COMMON_WORDS)
-    rows = ranked.orderBy(F.desc("kind"), "lang", "place").limit(200_000).collect()
-    documents = {r.lang: r.n for r in rows if r.kind == 0}
-    langs = sorted(k for k, n in documents.items() if n >= LEAST_SHARE * sum(documents.values()))
-    common = np.unique(np.array([r.key for r in rows if r.kind == 2 and r.lang in langs], np.int64).view(np.uint64))
-    classes, words = np.zeros((len(langs), N_CLASSES)), np.zeros((len(langs), len(common)))
-    for r in rows:
-        if r.lang in langs and r.kind == 1:
-            classes[langs.index(r.lang), r.key] = r.n
-        elif r.lang in langs and r.kind == 2:
-            words[langs.index(r.lang), np.searchsorted(common, np.uint64(r.key % (1 << 64)))] = r.n
-    return common, classes, words
+    rows = (ranked.groupBy("lang").agg(F.max(F.when(F.col("kind") == 0, F.col("n"))).alias("text"),
+                                       F.collect_list(F.struct("kind", "key", "n")).alias("sums"))
+            .where(F.col("text") >= LEAST_TEXT).orderBy("lang").collect())
+    classes = np.zeros((len(rows), N_CLASSES))
+    words, owners, shares = [], [], []
+    for i, r in enumerate(rows):
+        total = sum(n for kind, _, n in r.sums if kind == 2)
+        for kind, key, n in r.sums:
+            if kind == 1:
+                classes[i, key] = n
+            elif kind == 2:
+                words.append(key)
+                owners.append(i)
+                shares.append(n / total)
+    hashes = np.array(words, np.int64).view(np.uint64)
+    order = np.argsort(hashes, kind="stable")
+    return References([r.lang for r in rows], classes, hashes[order], np.array(owners, np.int64)[order],
+                      np.array(shares, np.float64)[order])
 
 
 def nearest(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
@@ -180,32 +194,60 @@ def nearest(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
     return best
 
 
+def nearest_words(words: np.ndarray, bounds: np.ndarray, refs: References) -> np.ndarray:
+    """Jensen-Shannon distance from the common words of each document to the nearest reference; 1 without such words.
+
+    Words that only one of two histograms holds add half their share to the divergence, so only shared words are
+    looked at: the work does not grow with the number of languages that have nothing in common with a document.
+    """
+    best = np.ones(len(bounds) - 1)
+    common = np.unique(refs.words)
+    if not len(common):
+        return best
+    place = np.minimum(np.searchsorted(common, words), len(common) - 1)
+    hit = np.flatnonzero(common[place] == words)
+    pairs, n = np.unique(_owner(bounds)[hit] * len(common) + place[hit], return_counts=True)
+    doc, word = pairs // len(common), common[pairs % len(common)]
+    own = n / np.bincount(doc, n, len(best))[doc]
+    first = np.searchsorted(refs.words, word)
+    times = np.searchsorted(refs.words, word, "right") - first
+    at = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+    p, q = np.repeat(own, times), refs.shares[at]
+    shared = (p * np.log2(1 + q / p) + q * np.log2(1 + p / q)) / 2
+    pairs, group = np.unique(np.repeat(doc, times) * len(refs.langs) + refs.owners[at], return_inverse=True)
+    gap = 1 - np.bincount(group, shared, len(pairs))
+    np.minimum.at(best, pairs // len(refs.langs), np.sqrt(np.clip(gap, 0, 1)))
+    return best
+
+
 def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the counts, both distances, ``base_failed`` and ``kept``.
 
-    Null and empty texts have no words and fail. Documents without ``lang`` are judged like others, against the nearest
-    reference; without any reference only the plain limits count. Columns of the same names are replaced.
+    Null and empty texts have no words and fail. Documents without ``lang`` are judged against the nearest reference,
+    like those whose language has one; for documents in other languages, or without any reference, only the plain limits
+    count. Columns of the same names are replaced.
     """
     source = docs.withColumnRenamed(text, "text") if text != "text" else docs
-    common, classes, words = references(source)
+    refs = references(source)
 
-    def run(texts: pa.Array) -> dict[str, np.ndarray]:
+    def run(texts: pa.Array, langs: pa.Array) -> dict[str, np.ndarray]:
+        known = pc.or_(pc.is_null(langs), pc.is_in(langs, pa.array(refs.langs, langs.type))).to_numpy(zero_copy_only=False)
         parts: dict[str, list[np.ndarray]] = {}
         for chunk in chunks(texts):
-            counts, own_classes, own_words, _ = measure(chunk, common)
+            counts, own_classes, words, bounds = measure(chunk)
             failed = base_failed(counts)
-            by_class, by_word = nearest(own_classes, classes), nearest(own_words, words)
+            by_class, by_word = nearest(own_classes, refs.classes), nearest_words(words, bounds, refs)
             far = ((by_class > CLASS_DISTANCE + NOISE / np.sqrt(np.maximum(1, own_classes.sum(axis=1))))
                    | (by_word > WORD_DISTANCE + NOISE / np.sqrt(np.maximum(1, counts["n_words"]))))
             made = counts | {"class_distance": by_class, "word_distance": by_word, "base_failed": failed,
-                             "kept": ~failed & ~(far if len(classes) else np.zeros(len(far), bool))}
+                             "kept": ~failed & ~(far & known[chunk.first : chunk.last] & bool(refs.langs))}
             for name, values in made.items():
                 parts.setdefault(name, []).append(values)
         return {n: np.concatenate(parts[n]) if parts else np.zeros(0) for n in types}
 
     types = dict.fromkeys(COUNTS, "long") | {"class_distance": "double", "word_distance": "double",
                                              "base_failed": "boolean", "kept": "boolean"}
-    judged = with_columns(source, types, run)
+    judged = with_columns(source, types, run, also=("lang",))
     return judged.withColumnRenamed("text", text) if text != "text" else judged
 
 

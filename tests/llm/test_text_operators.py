@@ -143,6 +143,19 @@ def test_quality_counts_match_plain_counts(docs):
         assert not (r.kept and r.base_failed)
 
 
+def test_clean_texts_in_rare_languages_are_kept(spark):
+    """Made-up languages of 100 words each: one has most documents, one under 1% of them, one a single document."""
+    rng = np.random.default_rng(6)
+    words = {lang: sentence(seed, 100).translate({ord(c): chr(first + ord(c)) for c in "abcdeghilmnorstu"}).split()
+             for lang, seed, first in (("often", 1, 0), ("rare", 2, 0x390 - 97), ("single", 3, 0x430 - 97))}
+    rows = [(lang, " ".join(rng.choice(words[lang], n)), True)
+            for lang, times, n in (("often", 2600, 60), ("rare", 25, 250), ("single", 1, 250)) for _ in range(times)]
+    rows += [(lang, " ".join(f"#{k}|" for k in range(250)), False) for lang in ("often", "rare")]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "lang string, text string, clean boolean"))
+    wrong = judged.where("kept <> clean").groupBy("lang", "clean").count()
+    assert collected(wrong) == []
+
+
 def test_pattern_spans_are_leftmost_matches():
     text = "a@b a.b@c.de, x@y@z.org 1.2.3.4.5.6.7.8 999.1.1.1 or 4111 1111 1111 1111 and +1 (212) 555-0148. ü q@r.st"
     emails = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
