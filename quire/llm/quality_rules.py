@@ -30,7 +30,6 @@ from quire.llm.text_arrays import LOWER, Chunk, SpanHasher, chunks, mix, per_doc
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of the words
 COMMON_WORDS = 64
-WORDS_OF_A_TASK = 1000
 LEAST_TEXT = 5000  # words of a language, for a reference
 CLASS_DISTANCE = 0.2
 WORD_DISTANCE = 0.55
@@ -115,15 +114,11 @@ def base_failed(counts: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def _language_sums(docs: DataFrame) -> DataFrame:
-    """(lang, kind, key, n): per task and language the words (0), the character classes (1) and the top words (2)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple[str, int], dict[int, int]] = {}
-
-        def add(lang: str, kind: int, keys: np.ndarray, amounts: np.ndarray) -> None:
-            own = sums.setdefault((lang, kind), {})
-            for key, amount in zip(keys.tolist(), amounts.tolist()):
-                own[key] = own.get(key, 0) + amount
+    """(lang, kind, key, n): per language the words (0), the character classes (1) and the count of every word (2).
 
+    A key has one row for each chunk of text that it occurs in; a task holds the counts of one chunk at a time.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = np.array(batch["lang"].to_pylist(), dtype=object)
             for chunk in chunks(batch["text"]):
@@ -131,18 +126,13 @@ def _language_sums(docs: DataFrame) -> DataFrame:
                 good, own = ~base_failed(counts), langs[chunk.first : chunk.last]
                 for lang in set(own[good].tolist()) - {None}:
                     rows = good & (own == lang)
-                    add(lang, 0, np.zeros(1, np.int64), counts["n_words"][rows].sum(keepdims=True))
-                    add(lang, 1, np.arange(N_CLASSES), classes[rows].sum(axis=0))
                     found, n = np.unique(words[rows[_owner(bounds)]], return_counts=True)
-                    top = np.argsort(-n, kind="stable")[:WORDS_OF_A_TASK]
-                    add(lang, 2, found[top].view(np.int64), n[top])
-                    if len(held := sums[lang, 2]) > 20 * WORDS_OF_A_TASK:
-                        sums[lang, 2] = dict(sorted(held.items(), key=lambda x: -x[1])[: 2 * WORDS_OF_A_TASK])
-        for (lang, kind), own in sums.items():
-            top = sorted(own.items(), key=lambda x: -x[1])[:WORDS_OF_A_TASK]
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([lang] * len(top), pa.string()), "kind": pa.array([kind] * len(top), pa.int32()),
-                "key": pa.array([k for k, _ in top], pa.int64()), "n": pa.array([n for _, n in top], pa.int64())})
+                    kinds = np.repeat(np.arange(3, dtype=np.int32), [1, N_CLASSES, len(found)])
+                    yield pa.RecordBatch.from_arrays([
+                        pa.repeat(pa.scalar(lang, pa.string()), len(kinds)), pa.array(kinds),
+                        pa.array(np.concatenate([[0], np.arange(N_CLASSES), found.view(np.int64)])),
+                        pa.array(np.concatenate([[n.sum()], classes[rows].sum(axis=0), n]))],
+                        names=["lang", "kind", "key", "n"])
 
     return docs.select("lang", "text").mapInArrow(run, "lang string, kind int, key long, n long")
 

@@ -156,6 +156,15 @@ def test_clean_texts_in_rare_languages_are_kept(spark):
     assert collected(wrong) == []
 
 
+def test_references_count_every_word(spark):
+    """The most common word stands once in each text, below thousands of words that are more frequent there."""
+    texts = [("en", "common " + " ".join(f"w{i}x{k} w{i}x{k}" for k in range(3000))) for i in range(8)]
+    table = spark.createDataFrame(texts, "lang string, text string")
+    few, many = (quality_rules.references(table.repartition(n)) for n in (1, 8))
+    assert all(np.array_equal(a, b) for a, b in zip(few, many))
+    assert few.shares.max() == 8 / (8 + 2 * (quality_rules.COMMON_WORDS - 1))
+
+
 def test_pattern_spans_are_leftmost_matches():
     text = "a@b a.b@c.de, x@y@z.org 1.2.3.4.5.6.7.8 999.1.1.1 or 4111 1111 1111 1111 and +1 (212) 555-0148. ü q@r.st"
     emails = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
