@@ -25,12 +25,12 @@ CONTEXT = 24
 SECRET_FROM = 0.5
 PLACEHOLDER = "[secret]"
 
-#: Up to CONTEXT characters, a run of key characters, and up to CONTEXT characters (looked at, not consumed).
-CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{{{LEAST_LENGTH},512}}+={{0,2}}"
+#: A whole run of key characters, however long.
+CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}+={{0,2}}"
 
 #: Words next to a value that say what it is.
-SECRET_WORDS = r"(?i)(token|secret|passw(or)?d|passwd|pwd|api.?key|access.?key|private.?key|auth|bearer|credential)"
-HARMLESS_WORDS = r"(?i)(sha1|sha256|md5|checksum|digest|commit|uuid|guid|etag|revision|href|src|path|url|file|order|phone|card|isbn)"
+SECRET_WORDS = r"(?i)(token|secret|passw(or)?d|passwd|pwd|api.?key|access.?key|private.?key|client.?key|auth|bearer|credential)"
+HARMLESS_WORDS = r"(?i)(base64,|certificate|sha1|sha256|md5|checksum|digest|commit|uuid|guid|etag|revision|href|src|path|url|file|order|phone|card|isbn)"
 #: Frequent syllables and words of ordinary text; what they cover in a candidate is probably a name, not a key.
 DICTIONARY = (r"(?i)(the|and|ing|ion|ent|tion|able|ther|for|with|der|die|und|sch|lich|ein|ver|heit|keit|que|les|des|ment"
               r"|eau|con|para|ado|cion|file|name|user|page|index|image|test|data|text|list|item|class|http|www|com|html)")
@@ -62,11 +62,13 @@ def with_features(found: DataFrame) -> DataFrame:
     """Add the numbers that the forest looks at."""
     value = F.col("candidate")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / F.length(value)
+    distinct = F.aggregate(F.array(*(F.lit(chr(c)) for c in range(33, 127))), F.lit(0),
+                           lambda n, c: n + F.contains(value, c).cast("int"))
     return found.withColumns({
         "length": F.length(value).cast("double"),
         "digits": share("[0-9]"), "upper": share("[A-Z]"), "lower": share("[a-z]"), "signs": share("[+/_=-]"),
         "changes": share("(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]|(?<=[A-Z])[a-z]"),
-        "distinct": F.size(F.array_distinct(F.split(value, ""))) / F.least(F.length(value), F.lit(64)),
+        "distinct": distinct / F.least(F.length(value), F.lit(64)),
         "dictionary": 1 - F.length(F.regexp_replace(value, DICTIONARY, "")) / F.length(value),
         "path": share("/"), "all_digits": value.rlike("^[0-9_-]+$").cast("double"),
         "hex": value.rlike("^([0-9a-f]+|[0-9A-F]+)$").cast("double"),
@@ -86,6 +88,8 @@ def sample_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
                                         (F.pmod(F.xxhash64("id", F.lit(len(values))), F.lit(len(values))) + 1).cast("int"))
     digest = F.sha2(F.concat(F.lit("finding"), F.col("id")), 256)
     encoded = F.translate(F.base64(F.unhex(digest)), "=", "")
+    long = F.concat(*(F.translate(F.base64(F.unhex(F.sha2(F.concat(F.lit(f"part {k}"), F.col("id")), 256))), "=", "")
+                      for k in range(24)))
     name = F.concat(pick("the", "under", "inter", "data", "ver", "con"), pick("ation", "able", "keit", "ment", "ing", "heit"),
                     pick("user", "file", "lich", "tion", "para", "eau"), pick("name", "index", "ing", "ados", "ment", "ent"))
     secret = pick("token = \"", "api_key: ", "secret=", "password = '", "Authorization: Bearer ", "access_key=\"",
@@ -94,12 +98,14 @@ def sample_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
         (1, F.substring(digest, 1, 40), secret), (1, F.upper(F.substring(digest, 1, 40)), secret),
         (1, F.substring(digest, 1, 32), secret), (1, encoded, secret), (1, F.substring(encoded, 1, 24), secret),
         (1, F.concat(F.lit("KEY_"), F.substring(encoded, 1, 32)), pick("export ", "use ", "key \"", "is ")),
+        (1, long, pick("client-key-data: ", "private_key: \"", "token=", "Authorization: Bearer ")),
         (0, F.substring(digest, 1, 40), pick("commit ", "sha1: ", "revision ", "checksum = ", "etag=\"")),
         (0, digest, pick("sha256:", "digest: ", "checksum ", "SHA256 = ")),
         (0, F.translate(F.substring(F.conv(F.substring(digest, 1, 15), 16, 10), 1, 18), "-", ""),
          pick("order ", "card ", "the number ", "phone ", "of the ", "in ")),
         (0, F.concat_ws("-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
                         F.substring(digest, 17, 4), F.substring(digest, 21, 12)), pick("uuid: ", "guid=", "id ")),
+        (0, long, pick("certificate-data: ", "data:image/png;base64,", "src=\"", "certificate = \"")),
         (0, name, pick("the ", "und ", "secret ", "a token ", "de ", "of ")),
         (0, F.upper(name), pick("THE ", "UND ", "SECRET ", "A TOKEN ", "DE ", "OF ")),
         (0, F.concat_ws("/", F.lit(""), pick("usr", "images", "home", "data"), name, pick("index", "page", "test")),

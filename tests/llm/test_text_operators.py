@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
@@ -209,6 +210,15 @@ def test_secrets_are_found_and_replaced(spark, docs):
     assert secret_scan.redact(docs, model).count() == docs.count()
 
 
+def test_long_secrets_are_replaced_whole(spark):
+    """A key of 2,400 characters, made up for this test."""
+    model = secret_scan.train(secret_scan.sample_findings(spark))
+    key = "".join(base64.b64encode(hashlib.sha256(bytes([i])).digest()[:30]).decode() for i in range(60))
+    table = spark.createDataFrame([(1, f"    client-key-data: {key}\n")], "doc_id long, text string")
+    assert collected(secret_scan.scan(table, model).select("candidate", "is_secret")) == [(key, True)]
+    assert collected(secret_scan.redact(table, model)) == [(1, f"    client-key-data: {secret_scan.PLACEHOLDER}\n")]
+
+
 def test_classifiers_separate_held_out_texts(spark, docs):
     good = [sentence(i, 150) for i in range(160)]
     bad = [" | ".join(sentence(i, 150).split()) for i in range(160)]
