@@ -1,7 +1,8 @@
 """Finding secrets in text, with a random forest that removes false positives.
 
 A pattern proposes candidates: long runs of the characters that keys and tokens
-are made of. The forest judges each candidate by its length, the kinds of
+are made of, and values of any length and characters that are assigned to a name
+like password or token. The forest judges each candidate by its length, the kinds of
 characters and how often neighbours differ in kind, the share of it that
 dictionary words cover, whether it looks like a path, and the words around it.
 It is trained on labelled findings.
@@ -25,18 +26,30 @@ CONTEXT = 24
 SECRET_FROM = 0.5
 PLACEHOLDER = "[secret]"
 
-#: A whole run of key characters, however long.
-CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}+={{0,2}}"
-
 #: Words next to a value that say what it is.
-SECRET_WORDS = r"(?i)(token|secret|passw(or)?d|passwd|pwd|api.?key|access.?key|private.?key|client.?key|auth|bearer|credential)"
+SECRET_NAMES = r"token|secret|passw(or)?d|passwd|pwd|api.?key|access.?key|private.?key|client.?key|auth|bearer|credential"
+SECRET_WORDS = rf"(?i)({SECRET_NAMES})"
 HARMLESS_WORDS = r"(?i)(base64,|certificate|sha1|sha256|md5|checksum|digest|commit|uuid|guid|etag|revision|href|src|path|url|file|order|phone|card|isbn)"
+
+#: What stands between a secret word and its value. The first parts only save time: few places follow an assignment.
+ASSIGNMENT = (r"(?<=[\s:=>\"'])(?<=[:=>]\s{0,2}[\"']?)"
+              rf"(?<=(?i:{SECRET_NAMES})(?:[_A-Z-]\w{{0,10}})?[\"']?\s{{0,2}}[:=]{{1,2}}>?\s{{0,2}}[\"']?)")
+#: A value without quotes: up to a space, quote or angle bracket, without closing punctuation or a further assignment.
+BARE = (r"(?<![\"'])(?![:=>])[.,;:&)\]}]*+[^\s\"'<>.,;:&)\]}]++"
+        r"(?:[.,;:&)\]}]++(?!\w+[:=])[^\s\"'<>.,;:&)\]}]++)*+")
+#: An assigned value, or a whole run of key characters, however long.
+CANDIDATE = (rf"{ASSIGNMENT}(?:(?<=\")[^\"\s]++|(?<=')[^'\s]++|{BARE})"
+             rf"|(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}+={{0,2}}")
+
+#: Values that stand for another one: variables, calls, placeholders, masks.
+REFERENCE = r"^[$<%{*]|[(\[]|^[A-Za-z_]+(\.[A-Za-z_]+)+$|^(.)\2+$"
+
 #: Frequent syllables and words of ordinary text; what they cover in a candidate is probably a name, not a key.
 DICTIONARY = (r"(?i)(the|and|ing|ion|ent|tion|able|ther|for|with|der|die|und|sch|lich|ein|ver|heit|keit|que|les|des|ment"
               r"|eau|con|para|ado|cion|file|name|user|page|index|image|test|data|text|list|item|class|http|www|com|html)")
 
 FEATURES = ("length", "digits", "upper", "lower", "signs", "changes", "distinct", "dictionary", "path", "all_digits",
-            "hex", "assigned", "secret_word", "harmless_word")
+            "hex", "other_signs", "reference", "assigned", "secret_word", "harmless_word")
 
 
 def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -51,10 +64,11 @@ def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
                 aggregate(arrays_zip(_found, slice(_between, 1, size(_found))), array(0L),
                           (ends, x) -> array_append(ends, element_at(ends, -1) + length(x._found) + length(x['1'])))"""))
             )
-    return (rows.select("doc_id", "_between", "_ends", F.posexplode("_found").alias("_i", "candidate"))
+    before = F.concat(F.coalesce(F.get("_found", F.col("_i") - 1), F.lit("")), F.element_at("_between", F.col("_i") + 1))
+    return (rows.select("doc_id", "_found", "_between", "_ends", F.posexplode("_found").alias("_i", "candidate"))
             .select("doc_id",
                     (F.element_at("_ends", F.col("_i") + 2) - F.length("candidate")).alias("start"), "candidate",
-                    F.substring(F.element_at("_between", F.col("_i") + 1), -CONTEXT, CONTEXT).alias("before"),
+                    F.right(before, F.lit(CONTEXT)).alias("before"),
                     F.substring(F.element_at("_between", F.col("_i") + 2), 1, CONTEXT).alias("after")))
 
 
@@ -72,6 +86,7 @@ def with_features(found: DataFrame) -> DataFrame:
         "dictionary": 1 - F.length(F.regexp_replace(value, DICTIONARY, "")) / F.length(value),
         "path": share("/"), "all_digits": value.rlike("^[0-9_-]+$").cast("double"),
         "hex": value.rlike("^([0-9a-f]+|[0-9A-F]+)$").cast("double"),
+        "other_signs": share("[^A-Za-z0-9+/_=-]"), "reference": value.rlike(REFERENCE).cast("double"),
         "assigned": F.col("before").rlike(r"[:=]\s*[\"']?$").cast("double"),
         "secret_word": F.col("before").rlike(SECRET_WORDS).cast("double"),
         "harmless_word": F.col("before").rlike(HARMLESS_WORDS).cast("double"),
@@ -94,11 +109,25 @@ def sample_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
                     pick("user", "file", "lich", "tion", "para", "eau"), pick("name", "index", "ing", "ados", "ment", "ent"))
     secret = pick("token = \"", "api_key: ", "secret=", "password = '", "Authorization: Bearer ", "access_key=\"",
                   "TOKEN = \"", "auth_token: ", "credential \"")
+    assigned = pick("password = \"", "password=", "secret=", "db_passwd: ", "\"token\": \"", "pwd='", "api_key = ")
+    word = pick("summer", "dragon", "Monkey", "rosebud", "Tiger", "falcon", "coffee", "Winter", "orange", "Pepper", "silver")
+    number = F.translate(F.conv(F.substring(digest, 1, 15), 16, 10), "-", "")
     kinds = [  # (label, value, what stands before it)
         (1, F.substring(digest, 1, 40), secret), (1, F.upper(F.substring(digest, 1, 40)), secret),
         (1, F.substring(digest, 1, 32), secret), (1, encoded, secret), (1, F.substring(encoded, 1, 24), secret),
         (1, F.concat(F.lit("KEY_"), F.substring(encoded, 1, 32)), pick("export ", "use ", "key \"", "is ")),
         (1, long, pick("client-key-data: ", "private_key: \"", "token=", "Authorization: Bearer ")),
+        (1, F.substring(digest, 1, 10), assigned), (1, F.substring(digest, 1, 12), assigned),
+        (1, F.substring(encoded, 1, 8), assigned), (1, F.substring(encoded, 1, 12), assigned),
+        (1, F.concat(word, F.substring(number, 1, 3), pick("!", "", "#", "?", "$")), assigned),
+        (1, F.concat(F.substring(encoded, 1, 7), pick("&", "!", "%", "@", "^", "*"), F.substring(encoded, 9, 5), pick("!", "", "?")),
+         assigned),
+        (1, F.substring(number, 1, 8), assigned),
+        (0, F.lower(word), assigned), (0, F.substring(number, 1, 4), assigned),
+        (0, pick("required", "None", "null", "true", "false", "string", "optional", "invalid", "nobody", "missing", "expired",
+                 "unknown", "yes", "hidden", "the", "str", "changed"), assigned),
+        (0, pick("$PASSWORD", "${DB_TOKEN}", "<your-token>", "********", "getpass()", "os.environ[\"TOKEN\"]", "config.token",
+                 "self.password", "{{secret}}", "xxxxxxxx", "%(password)s", "read_key(path1)", "$1"), assigned),
         (0, F.substring(digest, 1, 40), pick("commit ", "sha1: ", "revision ", "checksum = ", "etag=\"")),
         (0, digest, pick("sha256:", "digest: ", "checksum ", "SHA256 = ")),
         (0, F.translate(F.substring(F.conv(F.substring(digest, 1, 15), 16, 10), 1, 18), "-", ""),
@@ -113,7 +142,7 @@ def sample_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     ]
     cases = F.element_at(F.array(*(F.struct(F.lit(y).alias("label"), v.alias("candidate"), b.alias("before"))
                                    for y, v, b in kinds)), (F.col("id") % len(kinds) + 1).cast("int"))
-    return spark.range(rows).select(cases.alias("c")).select("c.*").where(F.length("candidate") >= LEAST_LENGTH)
+    return spark.range(rows).select(F.inline(F.array(cases))).where(F.concat("before", "candidate").rlike(CANDIDATE))
 
 
 def train(findings: DataFrame, trees: int = 20, depth: int = 6, seed: int = 5) -> RandomForestClassificationModel:
@@ -140,11 +169,16 @@ def redact(docs: DataFrame, model: RandomForestClassificationModel, text: str =
     """``docs`` with every secret replaced by a placeholder; all other text, rows and columns stay as they are.
 
     Only documents with candidates are judged and joined with their secrets. Rows of one doc_id share their secrets.
+    A secret is replaced wherever the text holds it; a short one not within longer words or numbers.
     """
     found = (scan(docs, model, text).where("is_secret").groupBy(F.col("doc_id").alias("_id"))
              .agg(F.collect_set("candidate").alias("_secrets")))
     longest_first = F.expr("array_sort(_secrets, (a, b) -> length(b) - length(a))")
-    clean = F.aggregate(longest_first, F.col(text), lambda t, s: F.replace(t, s, F.lit(PLACEHOLDER)))
+    alone = lambda s: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")),
+                               F.lit(r"\E(?![A-Za-z0-9])"))
+    clean = F.aggregate(longest_first, F.col(text), lambda t, s: F.when(
+        F.length(s) >= LEAST_LENGTH, F.replace(t, s, F.lit(PLACEHOLDER))).otherwise(
+        F.regexp_replace(t, alone(s), F.lit(PLACEHOLDER))))
     has = F.coalesce(F.col(text).rlike(CANDIDATE), F.lit(False))
     judged = (docs.where(has).join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
               .withColumn(text, F.coalesce(clean, F.col(text))).select(*docs.columns))

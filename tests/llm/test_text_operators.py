@@ -219,6 +219,19 @@ def test_long_secrets_are_replaced_whole(spark):
     assert collected(secret_scan.redact(table, model)) == [(1, f"    client-key-data: {secret_scan.PLACEHOLDER}\n")]
 
 
+def test_short_passwords_are_replaced(spark):
+    """Passwords made up for this test, and harmless values in the same places."""
+    model = secret_scan.train(secret_scan.sample_findings(spark))
+    secret = ["password=531c0d9a2e", "secret=9b1f04c7aa52", 'password = "Tr0ub4dor&3xyz!"', "my_database_password=k3Vq9!xT",
+              '{"password":"it\'s4Me%2"}', "user=joe;pwd=Hj7#kq2P;host=db1", "token: 8fQ2\\Ez1"]
+    values = ["531c0d9a2e", "9b1f04c7aa52", "Tr0ub4dor&3xyz!", "k3Vq9!xT", "it's4Me%2", "Hj7#kq2P", "8fQ2\\Ez1"]
+    harmless = ["password: required", "token = None", "password=$PASSWORD", "secret: nobody knew", "max_tokens=4096",
+                "author: Smith42", "password = getpass()", "the number 531c0d9a2e"]
+    table = spark.createDataFrame(list(enumerate(secret + harmless)), "doc_id long, text string")
+    assert [t for _, t in sorted(collected(secret_scan.redact(table, model)))] == [
+        t.replace(v, secret_scan.PLACEHOLDER) for t, v in zip(secret, values)] + harmless
+
+
 def test_classifiers_separate_held_out_texts(spark, docs):
     good = [sentence(i, 150) for i in range(160)]
     bad = [" | ".join(sentence(i, 150).split()) for i in range(160)]
