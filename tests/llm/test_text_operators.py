@@ -232,6 +232,16 @@ def test_short_passwords_are_replaced(spark):
         t.replace(v, secret_scan.PLACEHOLDER) for t, v in zip(secret, values)] + harmless
 
 
+def test_rows_of_one_id_keep_their_own_secrets(spark):
+    """A key made up for this test is announced as a secret in one text and as a commit in another."""
+    model = secret_scan.train(secret_scan.sample_findings(spark))
+    key = hashlib.sha1(b"made up for this test").hexdigest()
+    texts = [f'set token = "{key}" here', f"see commit {key} there"]
+    table = spark.createDataFrame([(i, t) for i in (None, 7) for t in texts], "doc_id long, text string")
+    assert Counter(collected(secret_scan.redact(table, model))) == Counter(
+        (i, t) for i in (None, 7) for t in (texts[0].replace(key, secret_scan.PLACEHOLDER), texts[1]))
+
+
 def test_classifiers_separate_held_out_texts(spark, docs):
     good = [sentence(i, 150) for i in range(160)]
     bad = [" | ".join(sentence(i, 150).split()) for i in range(160)]
