@@ -35,11 +35,11 @@ GRAM = 3  # letters of the shortest grams
 COMMON = 100  # equal stretches that a gram may have at least
 PRUNED_GRAMS = 1_000_000  # the pruned grams, of 8 bytes each, never number more
 WORDS_TOGETHER = 20_000
-PAIRS_TOGETHER = 4_000_000
+PAIRS_TOGETHER = 1_000_000
 BUCKET_ROWS = 250_000
 TASK_LETTERS = 500_000
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _MARKS = np.full(256, ord(" "), np.uint8)
 _MARKS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = ord("a")
@@ -186,7 +186,7 @@ def _contained(values: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 
 def pairs(lists: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of places with equal values in the sorted array ``lists``, some millions at a time."""
+    """All pairs of places with equal values in the sorted array ``lists``, some at a time."""
     ends = np.searchsorted(lists, lists, "right")
     after = ends - np.arange(len(lists)) - 1
     total = np.concatenate([[0], np.cumsum(after)])
