@@ -24,7 +24,7 @@ DATE_LAYOUTS = [
 # Two-digit years at or above the pivot are 19xx, below it 20xx.
 CENTURY_PIVOT = 69
 
-NORMALISED_DATE = r"^\+[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00Z/(11|9)$"
+NORMALISED_DATE = r"^\+[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00Z/(11|9)\z"
 
 
 def _layout_date(s: Column, pattern: str, order: tuple[str, ...]) -> Column:

@@ -21,7 +21,7 @@ from quire.session import work_dir
 from quire.sources.files import write_headed_csv
 from quire.sources.tables import CATALOG_COLUMNS, Tables
 
-QID = r"^Q[1-9][0-9]*$"
+QID = r"^Q[1-9][0-9]*\z"
 # Genre cells hold tokens separated by ',' or ' | '.
 GENRE_SEP = r",| \| "
 PAGES_MIN, PAGES_MAX = 1, 10_000
@@ -42,7 +42,7 @@ def genre_tokens(genre: Column) -> Column:
 
 
 def pages_ok(pages: Column, lo: int = PAGES_MIN, hi: int = PAGES_MAX) -> Column:
-    digits = pages.rlike("^[0-9]+$")
+    digits = pages.rlike(r"^[0-9]+\z")
     n = pages.try_cast("long")
     return F.coalesce(digits & n.between(lo, hi), F.lit(False))
 
@@ -57,17 +57,17 @@ def quality_reasons(pages_lo: int = PAGES_MIN, pages_hi: int = PAGES_MAX) -> dic
     """Per checked column, the reason its value is removed (null: kept)."""
     i13, i10, d, p = F.col("isbn13"), F.col("isbn10"), F.col("pub_date"), F.col("pages")
     r13 = (F.when(~nonempty(i13), None)
-           .when(~i13.rlike("^[0-9]{13}$"), "malformed")
+           .when(~i13.rlike(r"^[0-9]{13}\z"), "malformed")
            .when(~is_valid13(i13), "bad-checksum")
            .when(i13.contains("0000"), "placeholder"))
     r10 = (F.when(~nonempty(i10), None)
-           .when(~i10.rlike("^[0-9]{9}[0-9X]$"), "malformed")
+           .when(~i10.rlike(r"^[0-9]{9}[0-9X]\z"), "malformed")
            .when(~is_valid10(i10), "bad-checksum")
            .when(i10.contains("0000"), "placeholder"))
     rd = F.when(nonempty(d) & ~is_normalised_date(d), "malformed")
     n = p.try_cast("long")
     rp = (F.when(~nonempty(p), None)
-          .when(~p.rlike("^[0-9]+$"), "malformed")
+          .when(~p.rlike(r"^[0-9]+\z"), "malformed")
           .when(~F.coalesce(n.between(pages_lo, pages_hi), F.lit(False)), "out-of-range"))
     return {"isbn13": r13, "isbn10": r10, "pub_date": rd, "pages": rp}
 

@@ -299,7 +299,7 @@ def health_check(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the stored tables stating what the queries above return.
 
-def _sql_title(c: str) -> str:
+def sql_title(c: str) -> str:
     collapsed = f"regexp_replace({c}, '{SQL_WS}+', ' ', 'g')"
     return f"lower({sql_strip(collapsed)})"
 
@@ -323,7 +323,7 @@ GROUP BY row_id, item
 EXISTING_BY_TITLE_SQL = f"""
 SELECT DISTINCT c.row_id, s.item
 FROM catalog_rows c JOIN kb_statements s
-  ON s.property = 'Len' AND {_sql_title('s.value')} = {_sql_title('c.label_en')}
+  ON s.property = 'Len' AND {sql_title('s.value')} = {sql_title('c.label_en')}
 """
 
 ROUTE_BATCHES_SQL = f"""
@@ -337,7 +337,7 @@ SELECT c.row_id,
 FROM catalog_rows c
 """
 
-_SCOPE = """
+SCOPE_CTE = """
 scope AS (
   SELECT item FROM kb_statements GROUP BY item
   HAVING bool_or(property = 'P407' AND value = 'Q36236')
@@ -345,7 +345,7 @@ scope AS (
 )"""
 
 HEALTH_CHECK_SQL = f"""
-WITH {_SCOPE},
+WITH {SCOPE_CTE},
 f AS (
   SELECT s.item,
          bool_or(property = 'P31' AND value = 'Q57933693') AS e,
@@ -364,13 +364,13 @@ FROM f
 """
 
 REMOVE_PROPERTY_SQL = f"""
-WITH {_SCOPE}
+WITH {SCOPE_CTE}
 SELECT DISTINCT s.item, s.property, s.value, 'remove' AS action
 FROM kb_statements s JOIN scope USING (item) WHERE s.property = 'P7937'
 """
 
 MIGRATE_TO_EDITION_SQL = f"""
-WITH {_SCOPE},
+WITH {SCOPE_CTE},
 st AS (SELECT s.* FROM kb_statements s JOIN scope USING (item)),
 w AS (SELECT DISTINCT item FROM st WHERE property = 'P31' AND value = 'Q7725634'),
 ref AS (SELECT item, min(reference_url) AS reference_url FROM st
@@ -415,7 +415,7 @@ EDITION_WORK_MATCH_SQL = f"""
 WITH p31 AS (SELECT DISTINCT item, value FROM kb_statements WHERE property = 'P31'),
 ed AS (SELECT DISTINCT item AS edition FROM p31 WHERE value = 'Q57933693'),
 wk AS (SELECT DISTINCT item AS work FROM p31 WHERE value = 'Q7725634' AND item NOT IN (SELECT edition FROM ed)),
-lab AS (SELECT DISTINCT item, {_sql_title('value')} AS t FROM kb_statements WHERE property = 'Len'),
+lab AS (SELECT DISTINCT item, {sql_title('value')} AS t FROM kb_statements WHERE property = 'Len'),
 pairs AS (
   SELECT DISTINCT e.edition, w.work
   FROM ed e JOIN lab le ON le.item = e.edition JOIN lab lw ON lw.t = le.t JOIN wk w ON w.work = lw.item),

@@ -82,18 +82,28 @@ def work_edits(books: DataFrame, vocab: DataFrame, klass: str = LITERARY_WORK) -
 
 
 def edition_edits(editions: DataFrame) -> DataFrame:
-    """Create-and-add edits of edition records in the book-edition model."""
+    """Create-and-add edits of edition records in the book-edition model.
+
+    Optional columns: ``author_qid`` takes the place of the author's name where
+    it is known; ``publisher_qid`` and ``work`` (the edition's literary work)
+    add a statement of their own."""
     c = F.col
+    names = editions.columns
+    author = _edit("add", "P2093", c("author"), _qid_type(c("author")))
+    if "author_qid" in names:
+        author = F.when(nonempty(c("author_qid")), _edit("add", "P50", c("author_qid"), "item")).otherwise(author)
+    further = [_edit("add", prop, c(column), "item")
+               for prop, column in (("P629", "work"), ("P123", "publisher_qid")) if column in names]
     adds = F.array(
         _edit("add", "Len", c("title_en"), "monolingualtext"),
         _edit("add", "Lml", c("title_ml"), "monolingualtext"),
         _edit("add", "P31", F.lit(BOOK_EDITION), "item", c("source_url")),
-        _edit("add", "P2093", c("author"), _qid_type(c("author"))),
+        author,
         _edit("add", "P212", F.when(c("isbn_valid"), c("isbn13_hyphenated")), "string"),
         _edit("add", "P407", c("language_qid"), _qid_type(c("language_qid"))),
         _edit("add", "P577", c("pub_date"), "time"),
         _edit("add", "P1104", c("pages"), "quantity"),
-        _edit("add", "P437", c("format_qid"), _qid_type(c("format_qid"))))
+        _edit("add", "P437", c("format_qid"), _qid_type(c("format_qid"))), *further)
     return explode_edits(editions, "fetch_id", adds)
 
 
@@ -114,17 +124,28 @@ def migration_edits(kb: DataFrame) -> DataFrame:
                  F.lit(BOOK_EDITION).alias("value"), F.col("reference_url").alias("reference_url")),
         F.struct(F.lit(2).alias("step"), F.lit("remove").alias("action"), F.lit("P31").alias("property"),
                  F.lit(LITERARY_WORK).alias("value"), F.lit(None).cast("string").alias("reference_url")))))
-    rm = (st.where(F.col("property").isin("P136", "P495")).join(has_work, "item", "left_semi")
+    return head.unionByName(genre_and_country_removals(st, has_work, 3))
+
+
+def genre_and_country_removals(statements: DataFrame, items: DataFrame, first_step: int) -> DataFrame:
+    """One removal of every distinct genre, then country value of ``items``."""
+    rm = (statements.where(F.col("property").isin("P136", "P495")).join(items, "item", "left_semi")
           .select("item", "property", "value").distinct()
           .withColumn("_po", F.when(F.col("property") == "P136", 1).otherwise(2)))
     # Steps from a global ordinal minus each item's first one: a distributed
     # sort, so an item with very many values is still spread over tasks.
     ranked = with_ordinal(rm, ["item", "_po", "value"], "_o")
     first = ranked.groupBy("item").agg(F.min("_o").alias("_first"))
-    tail = ranked.join(first, "item").select(
-        "item", (F.col("_o") - F.col("_first") + 3).alias("step"), F.lit("remove").alias("action"),
+    return ranked.join(first, "item").select(
+        "item", (F.col("_o") - F.col("_first") + first_step).cast("int").alias("step"), F.lit("remove").alias("action"),
         "property", "value", F.lit(None).cast("string").alias("reference_url"))
-    return head.unionByName(tail).withColumn("step", F.col("step").cast("int"))
+
+
+def leftover_removals(kb: DataFrame) -> DataFrame:
+    """The same removals for scoped items that are no literary works (any more):
+    editions have no genre or country of their own."""
+    works = kb.where((F.col("property") == "P31") & (F.col("value") == LITERARY_WORK)).select("item")
+    return genre_and_country_removals(kb, scoped_items(kb).join(works, "item", "left_anti"), 1)
 
 
 def property_removals(kb: DataFrame, prop: str = "P7937") -> DataFrame:

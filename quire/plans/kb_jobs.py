@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import sql_strip
-from quire.operators.kb import EXISTING_BY_ISBN_SQL, health, isbn_matches
+from quire.operators.kb import (EXISTING_BY_ISBN_SQL, ISBN_REWRITE_SQL, MIGRATE_TO_EDITION_SQL, REMOVE_PROPERTY_SQL,
+                                SCOPE_CTE, health, isbn_matches)
 from quire.operators.linking import AUTHOR_ATTACH_SQL, LinkRun, author_attach, author_edits
-from quire.operators.statements import (WORK_STATEMENTS_SQL, apply_edits, isbn_rewrites, migration_edits,
-                                        property_removals, render_parts, upload_books)
+from quire.operators.statements import (WORK_STATEMENTS_SQL, apply_edits, isbn_rewrites, leftover_removals,
+                                        migration_edits, property_removals, render_parts, upload_books)
 from quire.plans.exports import read_upload_sheet, write_upload_sheet
 from quire.session import work_dir
 from quire.sources import files
@@ -51,9 +52,10 @@ STAGE_PROPERTIES_WITH_STRINGS = ("P212", "P957")
 
 
 def migration_plan(kb: DataFrame, ranges: DataFrame) -> DataFrame:
-    """All migration edits: stage 1 class change, 2 property removal, 3 ISBN
-    hyphenation, each with its own step numbering."""
-    s1 = migration_edits(kb).select(F.lit(1).alias("stage"), "item", "step", "action", "property", "value",
+    """All migration edits: stage 1 class change and removal of genres and
+    countries, 2 property removal, 3 ISBN hyphenation, each with its own step
+    numbering."""
+    s1 = migration_edits(kb).unionByName(leftover_removals(kb)).select(F.lit(1).alias("stage"), "item", "step", "action", "property", "value",
                                     "reference_url")
     s2 = property_removals(kb).select(F.lit(2).alias("stage"), "item", F.lit(1).alias("step"), "action",
                                       "property", "value", F.lit(None).cast("string").alias("reference_url"))
@@ -102,3 +104,15 @@ SELECT DISTINCT k.item, 'remove', 'P2093', s.value, 'string'
 FROM known k JOIN kb_statements s ON s.item = k.item AND s.property = 'P2093'
  AND lower({sql_strip('s.value')}) = lower({sql_strip('k.author')})
 """
+
+EDITION_MIGRATION_SQL = f"""
+WITH {SCOPE_CTE},
+rest AS (SELECT DISTINCT item, property, value FROM kb_statements
+         WHERE property IN ('P136', 'P495') AND item IN (SELECT item FROM scope)
+           AND item NOT IN (SELECT item FROM kb_statements WHERE property = 'P31' AND value = 'Q7725634'))
+SELECT 1 AS stage, item, step, action, property, value, reference_url FROM ({MIGRATE_TO_EDITION_SQL})
+UNION ALL
+SELECT 1, item, row_number() OVER (PARTITION BY item ORDER BY property, value), 'remove', property, value, NULL FROM rest
+UNION ALL SELECT 2, item, 1, action, property, value, NULL FROM ({REMOVE_PROPERTY_SQL})
+UNION ALL SELECT 3, item, step, action, property, value, NULL FROM ({ISBN_REWRITE_SQL})
+"""

@@ -77,10 +77,9 @@ LOG_SCHEMA = T.StructType([T.StructField("log_pos", T.LongType()), T.StructField
 
 
 def edition_build(spark: SparkSession, crawl: DataFrame, vocab: DataFrame, ranges: DataFrame,
-                  log_path: str, start: int = 0, count: int | None = None,
-                  log_exists: bool = False) -> DataFrame:
-    """Append the slice's new microdata records to the log at ``log_path``
-    (``log_exists`` when an earlier run wrote it) and return the edition
+                  log_path: str, start: int = 0, count: int | None = None) -> DataFrame:
+    """Append the slice's new microdata records to the log at ``log_path``,
+    skipping URLs that earlier runs logged there, and return the edition
     rows of the whole log, ``ord`` the log position."""
     frontier = shop_frontier(crawl, "b")
     if count is None:
@@ -88,7 +87,7 @@ def edition_build(spark: SparkSession, crawl: DataFrame, vocab: DataFrame, range
     else:
         frontier = slice_rows(frontier, ["fetch_id", "pos"], start, count)
     log_size = 0
-    if log_exists:
+    if files.exists(spark, log_path):
         log = files.read_jsonl(spark, log_path, LOG_SCHEMA)
         log_size = log.count()
         frontier = frontier.join(log.select("url").distinct(), "url", "left_anti")

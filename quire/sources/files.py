@@ -17,6 +17,13 @@ from pyspark.sql import types as T
 
 # ---------------------------------------------------------------- JSON lines
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any storage that Spark reads."""
+    jvm = spark._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)
+
+
 def append_jsonl(df: DataFrame, path: str) -> None:
     """Append rows as JSON lines; non-ASCII text is written as itself and
     null fields are kept."""

@@ -125,7 +125,7 @@ def test_edition_log_resumes(spark, scratch):
     n1 = first.count()
     assert 0 < n1 <= 5
     logged = {r["url"] for r in first.collect()}
-    whole = edition_build(spark, crawl, t.vocab, t.isbn_ranges, log, log_exists=True)
+    whole = edition_build(spark, crawl, t.vocab, t.isbn_ranges, log)
     rows = whole.collect()
     assert sorted(r["ord"] for r in rows) == list(range(1, len(rows) + 1))
     later = [r for r in rows if r["ord"] > n1]
@@ -135,6 +135,14 @@ def test_edition_log_resumes(spark, scratch):
     assert whole.where(F.col("ord") <= n1).count() == n1
 
 
+def test_edition_job_runs_twice_on_one_log(spark, scratch):
+    from quire.plans.shop_b_jobs import shop_b_edition_build
+    first = shop_b_edition_build(spark, data_dir("sf0.001"), log_path=f"{scratch}/log").collect()
+    again = shop_b_edition_build(spark, data_dir("sf0.001"), log_path=f"{scratch}/log").collect()
+    assert first and Counter(first) == Counter(again)
+    assert sorted(r["ord"] for r in again) == list(range(1, len(again) + 1))
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_pending_without_retrying_failures(spark, folder):
     any_fetch = {r["url"] for r in fetches(folder)}

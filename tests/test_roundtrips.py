@@ -122,12 +122,7 @@ def test_migration_clears_the_health_check(spark):
     after = kb.health(statements.apply_edits(t.kb_statements, edits)).first()
     assert before["still_literary_work"] > 0
     assert after["total"] == before["total"]
-    assert after["still_literary_work"] == 0 and after["still_form_of_work"] == 0
-    # Items that were never in the literary-work model are left alone, so
-    # only their countries and genres may remain.
-    migrated = edits.where(F.col("stage") == 1).select("item").distinct()
-    left = statements.apply_edits(t.kb_statements, edits).join(migrated, "item", "left_semi")
-    assert left.where(F.col("property").isin("P495", "P136", "P7937")).count() == 0
+    assert [after[c] for c in after.asDict() if c.startswith("still_")] == [0, 0, 0, 0]
 
 
 def test_items_with_unsafe_values_are_rejected_whole(spark):

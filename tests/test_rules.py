@@ -158,3 +158,18 @@ def test_repartitioning_changes_nothing(spark):
     base = sorted(tuple(r) for r in catalog.apply_quality(t.catalog_rows)[1].collect())
     again = sorted(tuple(r) for r in catalog.apply_quality(t.catalog_rows.repartition(13))[1].collect())
     assert base == again
+
+
+def test_any_digit_link_counts_pages_unless_beyond_an_int(spark):
+    body = '<a href="/book/x/1"> 7 </a><a href="/book/y/2">9781234567897</a><a href="/x">12a</a>'
+    assert one(spark, shop_b.max_page, body) == 7
+
+
+def test_a_final_newline_is_malformed(spark):
+    # Made-up cells that are right but for the newline at their end.
+    row = ("9788171301232\n", "8171301231\n", "+2001-01-01T00:00:00Z/9\n", "120\n", "Q5\n")
+    df = spark.createDataFrame([(1, "x", *row)], "row_id long, label_en string, isbn13 string, isbn10 string, "
+                                                 "pub_date string, pages string, language string")
+    log = catalog.apply_quality(df)[1].collect()
+    assert sorted((r.field, r.reason) for r in log) == sorted((f, "malformed") for f in catalog.FIELD_LABELS.values())
+    assert not df.select(catalog.is_qid(F.col("language"))).first()[0]
