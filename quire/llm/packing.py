@@ -13,8 +13,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from quire.llm.common import read, stored
+from quire.llm.common import arrow_rows, read, stored
 
 TOKENIZER = "word_bpe_49k.json"
 LENGTH = 4096
@@ -35,6 +36,7 @@ TASKS_JOINED = 256
 ID_BYTES = 4
 BETWEEN = b"\xff" * ID_BYTES  # stands between words; no token has this id
 CACHED_WORDS = 250_000
+TEXTS_SENT = 500  # at once to a Python worker: texts can be long, and JVM and worker both hold what is sent
 
 PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -101,10 +103,15 @@ class WordTokenizer:
         return [b"".join(map(known, words)) for words in split]
 
 
-@lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a Python worker, so that later tasks know the words of earlier ones."""
-    return WordTokenizer(path)
+    """One tokenizer for all tasks of a Python worker, so that later tasks know the words of earlier ones.
+
+    It is kept in a module of its own: this one reaches every task as a new copy.
+    """
+    kept = vars(sys.modules.setdefault("kept_word_tokenizers", ModuleType("kept_word_tokenizers")))
+    if path not in kept:
+        kept[path] = WordTokenizer(path)
+    return kept[path]
 
 
 class Packer:
@@ -225,8 +232,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = END_ID, length: int = LE
 
     names = [f"`{f.split()[0]}`" for f in PIECE.split(", ")]
     kind = doc_type.simpleString()
-    packed = stored(docs.select("doc_id", text).mapInArrow(run, f"doc_id {kind}, {PIECE}, rest_ids binary, task long"),
-                    "packing")
+    with arrow_rows(docs.sparkSession, TEXTS_SENT):
+        packed = stored(docs.select("doc_id", text).mapInArrow(run, f"doc_id {kind}, {PIECE}, rest_ids binary, task long"),
+                        "packing")
 
     def join(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["task", "place"])

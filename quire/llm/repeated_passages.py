@@ -39,6 +39,10 @@ LENGTH = 400
 WINDOW = LENGTH // 2
 BLOCK_BYTES = 16 << 20
 
+# Samples are the smallest fingerprints of their stretch. Multiplied by an odd number they fill all buckets evenly.
+SPREAD = 0xD6E8FEB86659FD93
+GATHER = pow(SPREAD, -1, 1 << 64)
+
 FOUND = "doc_id {}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 
 
@@ -71,7 +75,7 @@ class Suffixes:
         return windows, _slide((windows >> np.uint64(32)).astype(np.uint32), LENGTH - WINDOW + 1, np.minimum)
 
     def samples(self) -> np.ndarray:
-        """The fingerprint of each sampled window, as often as it is sampled."""
+        """The fingerprint of each sampled window times SPREAD, as often as it is sampled."""
         if not self.inside.any():
             return np.zeros(0, np.uint64)
         windows, smallest = self._samples()
@@ -79,7 +83,7 @@ class Suffixes:
         known = np.zeros(len(windows) + width, np.uint32)
         known[width : width + len(smallest)] = np.where(self.inside, smallest, 0)
         chosen = _slide(known, width + 1, np.maximum)
-        return windows[(chosen == (windows >> np.uint64(32)).astype(np.uint32)) & (chosen > 0)]
+        return windows[(chosen == (windows >> np.uint64(32)).astype(np.uint32)) & (chosen > 0)] * np.uint64(SPREAD)
 
     def candidates(self, repeated: np.ndarray, skipped: np.ndarray) -> np.ndarray:
         """Fingerprints of the first LENGTH bytes of the suffixes whose sample is among the ``repeated`` ones.
@@ -90,7 +94,7 @@ class Suffixes:
             return np.zeros(0, np.uint64)
         _, smallest = self._samples()
         change = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
-        wanted = np.isin(smallest[change], (repeated >> np.uint64(32)).astype(np.uint32))
+        wanted = np.isin(smallest[change], (repeated * np.uint64(GATHER) >> np.uint64(32)).astype(np.uint32))
         at = np.flatnonzero(np.repeat(wanted, np.diff(np.append(change, len(smallest)))) & self.inside)
         if skipped.any():
             at = at[~np.repeat(skipped, np.diff(self.starts))[at]]

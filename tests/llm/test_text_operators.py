@@ -6,6 +6,8 @@ import base64
 import hashlib
 import os
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -265,3 +267,58 @@ def test_empty_tables(docs):
     assert mixing.mix_documents(none).count() == 0
     assert packing.pack(none, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)).count() == 0
     assert vector_search.top_matches(none.selectExpr("doc_id as vec_id", "array(1f) as embedding"), F.lit(True)).count() == 0
+
+
+def repeated_bytes(texts: dict[int, bytes], size: int = 400) -> dict[int, bytes]:
+    """What is left of each text once all bytes in strings of ``size`` bytes that start twice are gone."""
+    seen = Counter(t[i:i + size] for t in texts.values() for i in range(len(t) - size + 1))
+    left = {}
+    for doc, t in texts.items():
+        gone = np.zeros(len(t) + 1, int)
+        for i in range(len(t) - size + 1):
+            if seen[t[i:i + size]] > 1:
+                gone[i] += 1
+                gone[i + size] -= 1
+        left[doc] = bytes(np.frombuffer(t, np.uint8)[np.cumsum(gone)[:-1] == 0])
+    return left
+
+
+def test_passages_go_from_400_bytes_on_in_many_blocks(spark, monkeypatch):
+    """Passages of 300 to 600 bytes stand in two texts each; those of 400 bytes and more go, whatever their number of words."""
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 3000)
+    texts = {}
+    for k, size in enumerate([300, 330, 399, 400, 401, 450, 520, 600]):
+        passage = sentence(100 + k, 120)[:size]
+        for copy in (0, 1):
+            texts[2 * k + copy] = (sentence(200 + 2 * k + copy, 90) + "|/"[copy] + passage
+                                   + "#+"[copy] + sentence(300 + 2 * k + copy, 60)).encode()
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept) for r in repeated_passages.remove_repeats(docs).collect()}
+    assert got == repeated_bytes(texts)
+    assert [len(texts[2 * k]) - len(got[2 * k]) for k in range(8)] == [0, 0, 0, 400, 401, 450, 520, 600]
+
+
+def test_samples_fill_their_buckets_evenly():
+    text = pa.array([sentence(k, 3000) for k in range(30)])
+    samples = np.concatenate([repeated_passages.Suffixes(c).samples() for c in repeated_passages.chunks(text)])
+    held = np.bincount((samples >> np.uint64(61)).astype(int), minlength=8)
+    assert held.max() < 2 * held.min()
+
+
+def test_packing_needs_no_installed_package(tmp_path):
+    """The workers of this session cannot import the library: only the driver's own path holds it."""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(packing.__file__))))
+    code = f"""
+import os, sys
+sys.path.insert(0, {root!r})
+from quire.llm import packing
+from quire.session import build_session
+spark = build_session("local[1]", 1)
+docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+print("packed", {{r.doc_id for r in packing.pack(docs, path).collect()}})
+"""
+    env = {k: v for k, v in os.environ.items() if k not in ("PYTHONPATH", "PYSPARK_GATEWAY_PORT", "PYSPARK_GATEWAY_SECRET")}
+    run = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert "packed {1, 2}" in run.stdout, run.stderr[-2000:]
