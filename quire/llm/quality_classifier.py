@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,13 +122,19 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
                 "share": pa.array([s.tobytes() for _, s in found], pa.binary())})
 
     rows = labelled.select("text", "label").mapInArrow(extract, "label int, ids binary, share binary").toArrow()
-    rows = rows.sort_by([("ids", "ascending"), ("label", "ascending")])  # the order of the input files plays no part
-    labels = rows["label"].to_numpy().astype(np.int64)
+    rows = rows.combine_chunks()
+    # The order of the input files plays no part.
+    order = pc.sort_indices(rows, [("ids", "ascending"), ("label", "ascending")]).to_numpy()
+    labels = rows["label"].to_numpy().astype(np.int64)[order]
     if len(set(labels.tolist())) < 2:
         return np.zeros(1 << BITS, np.float32), 50.0 * float(np.sign(labels.sum() - 0.5)) if len(labels) else 0.0
-    examples = [(np.frombuffer(i, np.int32), np.frombuffer(s, np.float32))
-                for i, s in zip(rows["ids"].to_pylist(), rows["share"].to_pylist())]
-    return train(examples, labels)
+    # Views of the table: the driver holds the features once, and returns their memory after the training.
+    examples = [(np.frombuffer(rows["ids"][i].as_buffer(), np.int32), np.frombuffer(rows["share"][i].as_buffer(), np.float32))
+                for i in order.tolist()]
+    model = train(examples, labels)
+    del examples, rows
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_documents(docs: DataFrame, labelled: DataFrame, output: str = "quality_score") -> DataFrame:
