@@ -17,6 +17,14 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def unused(name: str, df: DataFrame) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: later steps and lost executors start from the files."""
     spark = df.sparkSession
@@ -51,7 +59,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
            .groupBy("doc_id").agg(F.min(label).alias("_low"), F.max(label).alias("_label"))
            .where("_low = _label").drop("_low")
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    ids = ids.withColumnRenamed("doc_id", "_id")
+    ids, docs = ids.withColumnRenamed("doc_id", "_id"), docs.select("doc_id", "text")
     return (docs.join(F.broadcast(ids), docs["doc_id"] == ids["_id"])
             .select(docs["text"].alias("text"), F.col("_label").cast("int").alias("label")))
 
@@ -64,15 +72,16 @@ def with_columns(docs: DataFrame, types: dict[str, str], compute: Callable[...,
     """
     kept = docs.drop(*types, text).columns
     keep_text = text not in types and text in docs.columns
-    sent = docs.select(*kept, F.col(text).alias("_text"))
+    texts = unused("_text", docs)
+    sent = docs.select(*kept, F.col(text).alias(texts))
     back = StructType([docs.schema[c] for c in kept] + ([docs.schema[text]] if keep_text else []))
     for name, kind in types.items():
         back = back.add(name, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(batch["_text"], *(batch[c] for c in also))
-            columns = [batch[c] for c in kept] + ([batch["_text"]] if keep_text else [])
+            made = compute(batch[texts], *(batch[c] for c in also))
+            columns = [batch[c] for c in kept] + ([batch[texts]] if keep_text else [])
             yield pa.RecordBatch.from_arrays(
                 columns + [x if isinstance(x := made[c], pa.Array) else pa.array(x) for c in types],
                 names=back.fieldNames())

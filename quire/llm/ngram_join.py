@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.common import read, stored
+from quire.llm.common import read, stored, unused
 from quire.llm.fingerprints import (BUCKET_BYTES, DEALT, DEALT_TYPES, by_block, by_bucket, contained, joined_prints,
                                     repeated_prints, table)
 from quire.llm.text_arrays import LOWER, SpanHasher, chunks, mix
@@ -204,8 +204,9 @@ def drop_similar(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Rows that repeat an id stay or go together.
     """
-    gone = similar_groups(docs, text).where("component_id < doc_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    name = unused("_gone", docs)
+    gone = similar_groups(docs, text).where("component_id < doc_id").select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(gone, F.col("doc_id") == F.col(name), "left_anti")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.common import read
+from quire.llm.common import read, unused
 
 LEAST_LENGTH = 16
 CONTEXT = 24
@@ -172,17 +172,18 @@ def redact(docs: DataFrame, model: RandomForestClassificationModel, text: str =
     doc_id, or with the same one, meet the secrets of their own text only. The id in the key spreads copies of a text.
     A secret is replaced wherever the text holds it; a short one not within longer words or numbers.
     """
+    joined, secrets = unused("_id", docs), unused("_secrets", docs)
     has = F.coalesce(F.col(text).rlike(CANDIDATE), F.lit(False))
     key = F.concat_ws(" ", F.sha2(F.col(text).cast("binary"), 256), F.col("doc_id").cast("string"))
     found = (scan(docs.where(has).select(key.alias("doc_id"), text), model, text).where("is_secret")
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("candidate").alias("_secrets")))
-    longest_first = F.expr("array_sort(_secrets, (a, b) -> length(b) - length(a))")
+             .groupBy(F.col("doc_id").alias(joined)).agg(F.collect_set("candidate").alias(secrets)))
+    longest_first = F.expr(f"array_sort({secrets}, (a, b) -> length(b) - length(a))")
     alone = lambda s: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")),
                                F.lit(r"\E(?![A-Za-z0-9])"))
     clean = F.aggregate(longest_first, F.col(text), lambda t, s: F.when(
         F.length(s) >= LEAST_LENGTH, F.replace(t, s, F.lit(PLACEHOLDER))).otherwise(
         F.regexp_replace(t, alone(s), F.lit(PLACEHOLDER))))
-    judged = (docs.where(has).join(found, key == F.col("_id"), "left")
+    judged = (docs.where(has).join(found, key == F.col(joined), "left")
               .withColumn(text, F.coalesce(clean, F.col(text))).select(*docs.columns))
     return docs.where(~has).unionByName(judged)
 

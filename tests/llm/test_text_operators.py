@@ -322,3 +322,17 @@ print("packed", {{r.doc_id for r in packing.pack(docs, path).collect()}})
     env = {k: v for k, v in os.environ.items() if k not in ("PYTHONPATH", "PYSPARK_GATEWAY_PORT", "PYSPARK_GATEWAY_SECRET")}
     run = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
     assert "packed {1, 2}" in run.stdout, run.stderr[-2000:]
+
+
+def test_any_column_name_may_stand_beside_the_text(spark, docs):
+    """Names that the operators would otherwise use themselves; the columns come back as they were."""
+    names = ["_text", "_id", "_secrets", "_gone", "_label", "_quality"]
+    more = docs.where("doc_id < 9").select("doc_id", "text", "lang", *(F.lit(n).alias(n) for n in names))
+    labelled = spark.createDataFrame([("good words here", 1), ("bad bad bad", 0)], "text string, label int")
+    model = secret_scan.train(secret_scan.sample_findings(spark, 600))
+    for made in (ngram_join.drop_similar(more), secret_scan.redact(more, model),
+                 quality_classifier.score_documents(more, labelled, "score").drop("score")):
+        rows = made.collect()
+        assert rows and set(made.columns) == set(more.columns)
+        assert all(r[n] == n for r in rows for n in names)
+    assert personal_data.find(more).count() == quality_rules.judge(more).count() == more.count()
