@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import mixing, ngram_join, packing, quality_classifier, secret_scan
-from quire.llm.common import labelled_sample, read, stored
+from quire.llm.common import labelled_sample, read, stored, unused
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     sample = labelled_sample(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"), "quality",
                              quality_classifier.TRAIN_ROWS)
-    scored = quality_classifier.score_documents(docs, sample, "_quality")
-    return scored.where(F.col("_quality") >= quality_classifier.KEEP_FROM).select(*docs.columns)
+    score = unused("_quality", docs)
+    scored = quality_classifier.score_documents(docs, sample, score)
+    return scored.where(F.col(score) >= quality_classifier.KEEP_FROM).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
