@@ -234,7 +234,8 @@ def script_lines(edits: DataFrame, sep: str = "\t", subject: Column | None = Non
     ref = F.when((c("property") == "P31") & c("reference_url").isNotNull(),
                  F.concat(F.lit(sep), F.lit("S854"), F.lit(sep), F.lit('"'), c("reference_url"), F.lit('"')))
     body = F.concat(subj, F.lit(sep), c("property"), F.lit(sep), value, F.coalesce(ref, F.lit("")))
-    return F.when(c("action") == "create", F.lit("CREATE")).otherwise(body)
+    merge = F.concat_ws(sep, F.lit("MERGE"), subj, c("value"))
+    return F.when(c("action") == "create", F.lit("CREATE")).when(c("action") == "merge", merge).otherwise(body)
 
 
 def render_parts(edits: DataFrame, sep: str = "\t", per_part: int = 100, key: str = "item_seq",
