@@ -17,6 +17,14 @@ BROADCAST_MAX_ROWS = 200_000
 MAP_MAX_ENTRIES = 20_000
 
 
+def own_key(value: str, row_id: str = "row_id") -> Column:
+    """``value`` as the key of a left join. A null or empty value becomes a key
+    that only its row has: it matches nothing, and the many rows without a value
+    are spread over all tasks."""
+    c = F.col(value)
+    return F.when(c != "", c).otherwise(F.concat(F.lit("\0"), F.col(row_id).cast("string")))
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 

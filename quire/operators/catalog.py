@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.dates import is_normalised_date
 from quire.functions.isbn import is_valid, is_valid10, is_valid13, isbn_digits, to_isbn13, with_hyphenation
+from quire.functions.joins import own_key
 from quire.functions.text import MALAYALAM, clean, has_script, sql_strip, ustrip
 from quire.functions.vocab import split_tokens, vocab_map
 from quire.session import work_dir
@@ -105,22 +106,23 @@ def audit_duplicates(cat: DataFrame, deny: list[str] | None = None) -> tuple[Dat
     ISBN-13 or ISBN-10 still on rows with two or more distinct titles, or on
     the deny list, is removed from all of them."""
     deny = list(deny or [])
-    keyed = cat.withColumn("_tk", _book_key("label_en")).withColumn("_ak", _book_key("author"))
+    keyed = cat.withColumns({"_tk": _book_key("label_en"), "_ak": _book_key("author"),
+                             "_isbn13": own_key("isbn13"), "_isbn10": own_key("isbn10")})
     has13 = nonempty(F.col("isbn13"))
-    keepers = (keyed.where(has13).groupBy("isbn13", "_tk", "_ak")
+    keepers = (keyed.where(has13).groupBy("_isbn13", "_tk", "_ak")
                .agg(F.min("row_id").alias("_keep")))
-    marked = keyed.join(keepers, ["isbn13", "_tk", "_ak"], "left").withColumn(
+    marked = keyed.join(keepers, ["_isbn13", "_tk", "_ak"], "left").withColumn(
         "_drop", F.coalesce(F.col("_keep") != F.col("row_id"), F.lit(False)))
     drops = marked.where("_drop").select("row_id", F.col("label_en").alias("title"),
                                          F.lit(DROP_ACTION).alias("action"), F.col("isbn13").alias("value"))
     kept = marked.where(~F.col("_drop")).drop("_keep", "_drop")
 
     def shared(col: str) -> DataFrame:
-        titles = (kept.where(nonempty(F.col(col))).groupBy(col)
+        titles = (kept.where(nonempty(F.col(col))).groupBy(f"_{col}")
                   .agg(F.count_distinct("_tk").alias("_nt")))
-        return titles.where(F.col("_nt") >= 2).select(col, F.lit(True).alias(f"_shared_{col}"))
+        return titles.where(F.col("_nt") >= 2).select(f"_{col}", F.lit(True).alias(f"_shared_{col}"))
 
-    audited = kept.join(shared("isbn13"), "isbn13", "left").join(shared("isbn10"), "isbn10", "left")
+    audited = kept.join(shared("isbn13"), "_isbn13", "left").join(shared("isbn10"), "_isbn10", "left")
     deny_col = F.array(*[F.lit(v) for v in deny]) if deny else F.array().cast("array<string>")
     rm13 = nonempty(F.col("isbn13")) & (F.coalesce(F.col("_shared_isbn13"), F.lit(False))
                                         | F.array_contains(deny_col, F.col("isbn13")))

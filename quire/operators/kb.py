@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from quire.functions.dates import is_normalised_date
 from quire.functions.isbn import is_valid13, isbn_digits, with_hyphenation
-from quire.functions.joins import small_side
+from quire.functions.joins import own_key, small_side
 from quire.functions.text import SQL_WS, has_script, normalise_title, sql_strip, ustrip
 from quire.operators.catalog import (CLEANED_CTE, ISBN_HYPHENATE_SQL, QID, distinct_isbns, genre_tokens_sql,
                                     hyphenate_sql, is_qid, isbn_facts, isbn_facts_sql, nonempty, pages_ok, pages_ok_sql)
@@ -133,9 +133,10 @@ def desired_statements(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     isbns = isbn_facts(distinct_isbns(rows)).where("valid")
     forms = with_hyphenation(isbns, "isbn13", ranges).select(
         "isbn", "isbn13_hyphenated", "isbn10_hyphenated")
-    f13 = forms.select(F.col("isbn").alias("isbn13"), F.col("isbn13_hyphenated").alias("_h13"))
-    f10 = forms.select(F.col("isbn").alias("isbn10"), F.col("isbn10_hyphenated").alias("_h10"))
-    df = rows.join(f13, "isbn13", "left").join(f10, "isbn10", "left")
+    f13 = forms.select(F.col("isbn").alias("_isbn13"), F.col("isbn13_hyphenated").alias("_h13"))
+    f10 = forms.select(F.col("isbn").alias("_isbn10"), F.col("isbn10_hyphenated").alias("_h10"))
+    keyed = rows.withColumns({"_isbn13": own_key("isbn13"), "_isbn10": own_key("isbn10")})
+    df = keyed.join(f13, "_isbn13", "left").join(f10, "_isbn10", "left")
 
     def st(prop, value, vtype):
         return F.struct(F.lit(prop).alias("property"), value.alias("value"), F.lit(vtype).alias("value_type"))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.joins import own_key
 from quire.functions.text import has_script, slen
-from quire.operators.catalog import nonempty
 from quire.operators.shop_b import latest_records_per_isbn
 from quire.session import ensure_checkpoint_dir
 from quire.sources.tables import Tables
@@ -26,8 +26,8 @@ def merge_by_isbn(cat: DataFrame, latest: DataFrame) -> DataFrame:
     # one computed (and, when small, broadcast) copy of it.
     rec = latest.select(F.col("isbn").alias("k"), F.struct("title_ml", "description_ml").alias("r"))
     a, b = rec.alias("m13"), rec.alias("m10")
-    df = (cat.join(a, nonempty(cat["isbn13"]) & (cat["isbn13"] == F.col("m13.k")), "left")
-          .join(b, nonempty(cat["isbn10"]) & (cat["isbn10"] == F.col("m10.k")), "left"))
+    df = (cat.withColumns({"_k13": own_key("isbn13"), "_k10": own_key("isbn10")})
+          .join(a, F.col("_k13") == F.col("m13.k"), "left").join(b, F.col("_k10") == F.col("m10.k"), "left"))
     hit13 = F.col("m13.k").isNotNull()
     hit10 = ~hit13 & F.col("m10.k").isNotNull()
     r = F.when(hit13, F.col("m13.r")).when(hit10, F.col("m10.r"))
