@@ -9,13 +9,16 @@ almost everything before and during the product:
    part of all shingles, those found in no other document may thus not exceed a
    fifth of its size. Documents beyond this bound have no partner.
 2. Documents with equal sets form a class, and one of them stands for it.
-3. Two linked sets share one of the first shingles of each, in hash order. Every
-   shingle there names the smallest document that has it as a centre; linked
-   documents have a centre in common.
-4. The documents around a centre are multiplied in blocks. A block looks for
-   connected groups: once a document is linked, it drops out of the rows still to
-   be compared, so a large group of near copies costs about one pass, not one
-   comparison for each pair.
+3. Each set is cut into short runs of shingles at fixed places. Linked sets differ in
+   so few shingles that some run is the same in both, and it is among the first of
+   each, longest runs first. Every run there names the smallest document that has it
+   as a centre; linked documents have a centre in common.
+4. The documents around a centre are multiplied in blocks, first with their smallest
+   centre only. A block looks for connected groups: once a document is linked, it
+   drops out of the rows still to be compared, so a large group of near copies costs
+   about one pass, not one comparison for each pair.
+5. Only centres with documents outside their own group are looked at again, and only
+   those documents are compared with all others there.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.common import read, stored, unused
@@ -40,6 +43,8 @@ PERCENT = 80
 ZONE = 0.35  # part of all shingles, by hash, in which unshared ones are counted
 BLOCK_BYTES = 8 << 20
 PRODUCT_ROWS = 2000
+# Set sizes at which a step begins; linked sets are at most one step apart.
+STEPS = np.unique(np.ceil((100 / PERCENT) ** np.arange(160)).astype(np.int64))
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -139,16 +144,38 @@ def _sets(docs: DataFrame, text: str) -> DataFrame:
         judge, "doc_id long, n_shingles long, shingles binary")
 
 
-def _centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first shingles of each set, one of which every linked set shares."""
+def cut_runs(own: np.ndarray, size: int) -> np.ndarray:
+    """Fingerprints of a sorted set's runs between places that depend on ``size`` only, longest runs first."""
+    places = (own >> np.uint64(32)) * np.uint64(max(size // 2, 1)) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(places, prepend=np.uint64(1 << 32)))
+    lengths = np.diff(starts, append=len(own))
+    short = (255 - np.minimum(lengths, 255)).astype(np.uint64)
+    return np.sort(short << np.uint64(56) | mix(np.add.reduceat(mix(own), starts)) >> np.uint64(8))
+
+
+def first_runs(own: np.ndarray) -> np.ndarray:
+    """Fingerprints of runs, one of which every linked set shares.
+
+    Linked sets differ in at most a quarter of the shingles of either. Their sizes are in the same step or in adjacent
+    ones, so each set is cut for its own step and for the one below. A set with too few runs for this also gives its
+    first single shingles: it shares one of them with every linked set that has too few runs as well.
+    """
+    differ = len(own) * (100 - PERCENT) // PERCENT
+    step = int(np.searchsorted(STEPS, len(own), "right")) - 1
+    cuts = [cut_runs(own, int(size)) for size in STEPS[max(step - 1, 0) : step + 1]]
+    if min(len(c) for c in cuts) <= differ:
+        cuts.append(mix(own[: most_unshared(len(own)) + 1]))
+    return np.unique(np.concatenate([c[: differ + 1] for c in cuts]))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc, blob in zip(batch["doc_id"].to_pylist(), batch["shingles"].to_pylist()):
-            own = np.frombuffer(blob, np.int64)
-            first = own[: most_unshared(len(own)) + 1]
-            yield pa.RecordBatch.from_pydict({"doc_id": pa.array([doc] * len(first), pa.int64()), "shingle": first})
+            runs = first_runs(np.frombuffer(blob, np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_pydict({"doc_id": pa.array([doc] * len(runs), pa.int64()), "run": runs})
 
 
-def _products(around: DataFrame) -> DataFrame:
+def _products(dealt: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, key): links inside each block of documents around a centre, as documents and their group's first member."""
     def run(block: pa.Table) -> pa.Table:
         block = block.sort_by("doc_id")
@@ -156,7 +183,50 @@ def _products(around: DataFrame) -> DataFrame:
         first = groups([np.frombuffer(x, np.uint64) for x in block["shingles"].to_pylist()])
         return pa.table({"node": ids, "key": ids[first]}).filter(pa.array(ids[first] != ids))
 
-    return around.groupBy("centre", "part", "other").applyInArrow(run, "node long, key long")
+    around = dealt.withColumnRenamed("doc_id", "_id").join(sets, F.col("_id") == F.col("doc_id"))
+    return (around.select("centre", "part", "other", "doc_id", "shingles")
+            .groupBy("centre", "part", "other").applyInArrow(run, "node long, key long"))
+
+
+def _parts(n: Column) -> Column:
+    return F.ceil(n / PRODUCT_ROWS).cast("long")
+
+
+def _every(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+
+
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, key): links that connect all linked documents which have a centre in common.
+
+    ``pairs`` holds (doc_id, centre), and each centre with itself.
+    """
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    nearest = pairs.groupBy("doc_id").agg(F.min("centre").alias("nearest"))
+    pairs = stored(pairs.join(nearest, "doc_id"), "shingle-centres")
+    close = pairs.where("centre = nearest or centre = doc_id")
+    close = close.join(close.groupBy("centre").agg(_parts(F.count("*")).alias("parts")), "centre")
+    is_centre = F.col("doc_id") == F.col("centre")
+    dealt = (close.where(~is_centre).select("doc_id", "centre", own.alias("part"))
+             .unionByName(close.where(is_centre).select("doc_id", "centre", _every("parts").alias("part"))))
+    links = stored(_products(dealt.withColumn("other", F.lit(0).cast("long")), sets), "shingle-links")
+
+    # Documents of one group need no further comparison with each other.
+    group = links.groupBy("node").agg(F.min("key").alias("group"))
+    pairs = pairs.join(group, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "centre", "nearest", F.coalesce("group", "doc_id").alias("group"))
+    home = pairs.where(is_centre).select("centre", F.col("group").alias("home")).distinct()
+    pairs = pairs.join(home, "centre").withColumn("away", F.col("group") != F.col("home"))
+    open_centres = (pairs.groupBy("centre").agg(
+        _parts(F.count("*")).alias("parts"), _parts(F.count_if("away")).alias("away_parts"),
+        F.bool_and(is_centre | (F.col("centre") == F.col("nearest"))).alias("_close"))
+        .where("away_parts > 0 and not (_close and parts = 1)").drop("_close"))
+    pairs = stored(pairs.join(open_centres, "centre"), "shingle-open-centres")
+    away = F.pmod(F.xxhash64("doc_id"), F.col("away_parts"))
+    dealt = (pairs.select("doc_id", "centre", own.alias("part"), _every("away_parts").alias("other"))
+             .unionByName(pairs.where("away").select("doc_id", "centre", _every("parts").alias("part"),
+                                                     away.alias("other"))).distinct())
+    return links.unionByName(_products(dealt, sets))
 
 
 def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -173,23 +243,14 @@ def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
                        (F.col("class") == F.col("_c")) & (F.col("doc_id") == F.col("first")))
              .select("doc_id", "class", "shingles").dropDuplicates(["doc_id", "class"]))
     alone = stored(alone, "shingle-classes")
-    postings = alone.select("doc_id", "shingles").mapInArrow(_centres, "doc_id long, shingle long")
-    smallest = postings.groupBy("shingle").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("_last"))
-    pairs = (postings.join(smallest.where("centre < _last").drop("_last"), "shingle")
+    postings = alone.select("doc_id", "shingles").mapInArrow(_runs, "doc_id long, run long")
+    smallest = postings.groupBy("run").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("_last"))
+    pairs = (postings.join(smallest.where("centre < _last").drop("_last"), "run")
              .select("doc_id", "centre").distinct())
-    pairs = stored(pairs, "shingle-centres")
-    parts = pairs.groupBy("centre").agg(F.ceil(F.count("*") / PRODUCT_ROWS).alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    # A centre with several parts is multiplied part by part: each pair of parts is one block.
-    dealt = (pairs.join(parts, "centre").withColumn("_own", part)
-             .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-             .select(F.col("doc_id").alias("_id"), "centre", F.least("_own", "_other").alias("part"),
-                     F.greatest("_own", "_other").alias("other")))
-    links = _products(dealt.join(alone, F.col("_id") == F.col("doc_id")).select(
-        "centre", "part", "other", "doc_id", "shingles"))
+    links = _links(stored(pairs, "shingle-pairs"), alone.select("doc_id", "shingles"))
     links = links.unionByName(members.where("doc_id <> first").select(
         F.col("doc_id").alias("node"), F.col("first").alias("key"))).distinct()
-    links = stored(links, "shingle-links")
+    links = stored(links, "document-links")
     both = links.unionByName(links.select(F.col("key").alias("node"), "key")).select(
         F.col("node").cast("string").alias("node"), F.col("key").cast("string").alias("key"))
     found = connected_components(both).select(F.col("node").cast("long").alias("_id"), "cluster")

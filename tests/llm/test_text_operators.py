@@ -100,6 +100,33 @@ def test_groups_in_blocks_follow_chains():
     assert len(set(group[:-1])) == 1 and group[-1] == len(sets) - 1
 
 
+def test_linked_sets_share_a_first_run():
+    rng = np.random.default_rng(8)
+    for size in [*range(1, 90), 300, 1000] * 6:
+        one = np.unique(rng.integers(0, 2**63, size).astype(np.uint64) * np.uint64(2))
+        lost = int(rng.integers(0, size // 5 + 1))
+        new = rng.integers(0, 2**63, int(rng.integers(0, size // 4 - lost + 1)) if size // 4 > lost else 0)
+        other = np.union1d(rng.permutation(one)[lost:], new.astype(np.uint64))
+        if ngram_join.linked(len(np.intersect1d(one, other)), len(one), np.array(len(other))):
+            assert len(np.intersect1d(ngram_join.first_runs(one), ngram_join.first_runs(other)))
+
+
+def test_large_groups_of_near_copies_are_not_multiplied(spark, monkeypatch):
+    words = [f"word{k}" for k in range(200)]
+    rows = [(i, " ".join(words[:4 * i] + [f"new{i}"] + words[4 * i + 1:])) for i in range(40)]
+    compared, products = [], ngram_join._products
+
+    def counted(dealt, *rest):
+        compared.append(dealt.count())
+        return products(dealt, *rest)
+
+    monkeypatch.setattr(ngram_join, "PRODUCT_ROWS", 5)
+    monkeypatch.setattr(ngram_join, "_products", counted)
+    got = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.component_id) for r in got.collect()} == {(i, 0) for i, _ in rows}
+    assert sum(compared) <= 3 * len(rows)
+
+
 def test_mixing_meets_targets(docs):
     sized = docs.select("doc_id", "source", mixing.n_words(F.col("text")).alias("size"))
     rows = mixing.mix(sized, mixing.cuts(sized, range_rows=3)).collect()
