@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
+from quire.functions import text
 from quire.operators import shop_a, shop_b
 from quire.sources.tables import SCHEMAS
 
@@ -104,3 +108,15 @@ def test_tags_inside_comments_and_scripts_do_not_count(page):
     assert page(shop_a.cover_image, A_BOOK, body)[0].cover_url == "new.jpg"
     assert [r.link for r in page(shop_b.listing_links, LISTING, body)] == ["https://shop-b.example/book/z/3"]
     assert page(shop_b.listing_max_page, LISTING, body)[0].max_page == 1
+
+
+def test_decoding_holds_few_pages_as_strings():
+    pages = pa.array([f"{n} &amp; " + "x" * 10_000 for n in range(2_000)] + [None])
+    tracemalloc.start()
+    try:
+        decoded = text._unescape_series(pages)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert decoded[7].as_py().startswith("7 & x") and decoded[2_000].as_py() is None and len(decoded) == len(pages)
+    assert peak < pages.nbytes / 4
