@@ -139,7 +139,9 @@ def _sets(docs: DataFrame, text: str) -> DataFrame:
         return pa.table({"doc_id": held["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
                          "shingles": pa.array(sets, pa.binary())})
 
-    shared = repeated_prints(texts.select("block", "text").mapInArrow(sample, DEALT_TYPES)).select("block", "prints")
+    # Stored, so that the samples have left the disks before the texts are dealt into blocks.
+    shared = stored(repeated_prints(texts.select("block", "text").mapInArrow(sample, DEALT_TYPES))
+                    .select("block", "prints"), "shared-shingles")
     return texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         judge, "doc_id long, n_shingles long, shingles binary")
 

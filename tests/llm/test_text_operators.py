@@ -8,6 +8,7 @@ import os
 import re
 import subprocess
 import sys
+import time
 from collections import Counter
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quire.llm import (mixing, ngram_join, packing, personal_data, quality_classifier, quality_rules,
                        repeated_passages, secret_scan, toxicity, vector_search)
+from quire.llm.common import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -363,3 +365,19 @@ def test_any_column_name_may_stand_beside_the_text(spark, docs):
         assert rows and set(made.columns) == set(more.columns)
         assert all(r[n] == n for r in rows for n in names)
     assert personal_data.find(more).count() == quality_rules.judge(more).count() == more.count()
+
+
+def test_stored_tables_leave_no_shuffled_rows(spark):
+    """Jobs of many steps would otherwise fill the disks with the rows of steps that are over."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before, numbers = shuffled(), spark.range(1000).repartition(3, "id")
+    table, until = stored(numbers, "numbers"), time.monotonic() + 5
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert table.count() == 1000
