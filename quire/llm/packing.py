@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from quire.llm.common import arrow_rows, read, stored
+from quire.llm.common import read, stored
+from quire.session import arrow_rows
 
 TOKENIZER = "word_bpe_49k.json"
 LENGTH = 4096
@@ -49,7 +50,7 @@ class WordTokenizer:
     than lower-case, go through the whole tokenizer one by one.
     """
 
-    _PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+    _ODD = "[^!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff\n]"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -59,25 +60,24 @@ class WordTokenizer:
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         stated = json.loads(self._whole.to_str())
         self._parts = regex.compile(stated["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + r"|\n").findall
-        self._special = re.compile("|".join(re.escape(x["content"]) for x in stated["added_tokens"]) or r"(?!)").search
+        odd = "|".join([self._ODD, *(re.escape(x["content"]) for x in stated["added_tokens"])])
+        self._odd = re.compile(f"(?:{odd})").search
         suffix, vocabulary = stated["model"]["end_of_word_suffix"], self._whole.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._words: dict[bytes, bytes] = {}
+        self._earlier: dict[bytes, bytes] = {}  # words known before these; those still in use come back
         self._known_parts: dict[str, bytes] = {"\n": BETWEEN}
 
-    def _plain(self, text: str) -> bool:
-        return bool(self._PLAIN.fullmatch(text)) and not self._special(text)
-
     def _encode(self, tokenizer: Tokenizer, text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[bytes]) -> None:
         text = b"\n".join(words).decode()
-        if not self._plain(text):
-            for word in (odd := {w for w in words if not self._plain(w.decode())}):
-                self._words[word] = self._encode(self._whole, word.decode()).tobytes()
-            words = [w for w in words if w not in odd]
+        if self._odd(text):
+            for word in (odd := {w for w in text.split("\n") if self._odd(w)}):
+                self._words[word.encode()] = self._encode(self._whole, word).tobytes()
+            words = [w for w in words if w.decode() not in odd]
             text = b"\n".join(words).decode()
         parts = self._parts(text.lower())
         new = list(set(parts).difference(self._known_parts))
@@ -92,13 +92,15 @@ class WordTokenizer:
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
-        new = set().union(*split).difference(self._words)
+        own = set().union(*split)
         if len(self._known_parts) > CACHED_WORDS:
             self._known_parts = {"\n": BETWEEN}
-        if len(self._words) > CACHED_WORDS:
-            self._words.clear()
-            new = set().union(*split)
-        self._learn(list(new))
+        if len(self._words) > CACHED_WORDS // 2:
+            self._words, self._earlier = {}, self._words
+        new = own.difference(self._words)
+        back = new.intersection(self._earlier)
+        self._words.update(zip(back, map(self._earlier.__getitem__, back)))
+        self._learn(list(new - back))
         known = self._words.__getitem__
         return [b"".join(map(known, words)) for words in split]
 
