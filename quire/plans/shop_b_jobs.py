@@ -12,11 +12,11 @@ from quire.functions.text import has_script
 from quire.operators.catalog import nonempty
 from quire.operators.discovery import shop_frontier, slice_rows
 from quire.operators.merge import merge_by_isbn, merge_counters
-from quire.operators.pages import latest_per_url
+from quire.operators.pages import PAGES_SENT, latest_per_url
 from quire.operators.shop_b import (EDITION_COLUMNS, MICRODATA_FIELDS, discovered_links, edition_frame,
                                     latest_records_per_isbn, microdata_records, title_kept, title_records,
                                     url_id)
-from quire.session import work_dir
+from quire.session import arrow_rows, work_dir
 from quire.sources import files
 from quire.sources.tables import Tables
 
@@ -61,7 +61,8 @@ def shop_b_merge(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     latest = latest_records_per_isbn(_crawl(spark, root))
     folder = work_dir(spark, "shop-b-merge")
-    latest.write.parquet(f"{folder}/latest_per_isbn")
+    with arrow_rows(spark, PAGES_SENT):
+        latest.write.parquet(f"{folder}/latest_per_isbn")
     latest = spark.read.parquet(f"{folder}/latest_per_isbn")
     merged = merge_by_isbn(t.catalog_rows, latest)
     merged.write.parquet(f"{folder}/merged_full")

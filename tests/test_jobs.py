@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -363,3 +364,24 @@ def test_legend_sheet(spark):
     assert [r["column"] for r in rows if r["column"] in CATALOG_COLUMNS] and len(rows) == 20
     assert {r["column"] for r in rows} == set(CATALOG_COLUMNS)
     assert all(r["example"] != "" for r in rows if r["column"] in ("label_en", "reference_url"))
+
+
+def test_shop_a_build_sends_few_pages_to_a_worker_at_once(spark, scratch, monkeypatch):
+    """However many pages a file holds, so that memory does not grow with it. The job is stopped after its first step."""
+    class Stopped(Exception):
+        pass
+
+    def stop(*_):
+        raise Stopped
+
+    def rows_at_once(_):
+        return spark.range(0, 900, 1, 1).mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict({"rows": [b.num_rows]}) for b in batches), "rows long")
+
+    monkeypatch.setattr(shop_a_build, "page_records", rows_at_once)
+    monkeypatch.setattr(shop_a_build, "ShopABuild", stop)
+    monkeypatch.setattr(shop_a_build, "work_dir", lambda *_: scratch)
+    with pytest.raises(Stopped):
+        shop_a_build.run_shop_a(spark, data_dir("sf0.001"))
+    sizes = [r["rows"] for r in spark.read.parquet(f"{scratch}/page_records").collect()]
+    assert sum(sizes) == 900 and max(sizes) <= 200
