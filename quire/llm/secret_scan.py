@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.common import read, unused
+from quire.session import ensure_checkpoint_dir
 
 LEAST_LENGTH = 16
 CONTEXT = 24
@@ -101,17 +102,23 @@ def sample_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     """
     pick = lambda *values: F.element_at(F.array(*map(F.lit, values)),
                                         (F.pmod(F.xxhash64("id", F.lit(len(values))), F.lit(len(values))) + 1).cast("int"))
-    digest = F.sha2(F.concat(F.lit("finding"), F.col("id")), 256)
-    encoded = F.translate(F.base64(F.unhex(digest)), "=", "")
-    long = F.concat(*(F.translate(F.base64(F.unhex(F.sha2(F.concat(F.lit(f"part {k}"), F.col("id")), 256))), "=", "")
-                      for k in range(24)))
-    name = F.concat(pick("the", "under", "inter", "data", "ver", "con"), pick("ation", "able", "keit", "ment", "ing", "heit"),
-                    pick("user", "file", "lich", "tion", "para", "eau"), pick("name", "index", "ing", "ados", "ment", "ent"))
+    digest, encoded, long, name, word, number = map(F.col, ("digest", "encoded", "long", "name", "word", "number"))
+    parts = spark.range(rows).withColumn("digest", F.sha2(F.concat(F.lit("finding"), F.col("id")), 256))
+    parts = parts.withColumn("encoded", F.translate(F.base64(F.unhex(digest)), "=", ""))
+    parts = parts.withColumns({
+        "long": F.concat(*(F.translate(F.base64(F.unhex(F.sha2(F.concat(F.lit(f"part {k}"), F.col("id")), 256))), "=", "")
+                           for k in range(24))),
+        "name": F.concat(pick("the", "under", "inter", "data", "ver", "con"),
+                         pick("ation", "able", "keit", "ment", "ing", "heit"),
+                         pick("user", "file", "lich", "tion", "para", "eau"),
+                         pick("name", "index", "ing", "ados", "ment", "ent")),
+        "word": pick("summer", "dragon", "Monkey", "rosebud", "Tiger", "falcon", "coffee", "Winter", "orange", "Pepper",
+                     "silver"),
+        "number": F.translate(F.conv(F.substring(digest, 1, 15), 16, 10), "-", ""),
+    })
     secret = pick("token = \"", "api_key: ", "secret=", "password = '", "Authorization: Bearer ", "access_key=\"",
                   "TOKEN = \"", "auth_token: ", "credential \"")
     assigned = pick("password = \"", "password=", "secret=", "db_passwd: ", "\"token\": \"", "pwd='", "api_key = ")
-    word = pick("summer", "dragon", "Monkey", "rosebud", "Tiger", "falcon", "coffee", "Winter", "orange", "Pepper", "silver")
-    number = F.translate(F.conv(F.substring(digest, 1, 15), 16, 10), "-", "")
     kinds = [  # (label, value, what stands before it)
         (1, F.substring(digest, 1, 40), secret), (1, F.upper(F.substring(digest, 1, 40)), secret),
         (1, F.substring(digest, 1, 32), secret), (1, encoded, secret), (1, F.substring(encoded, 1, 24), secret),
@@ -142,14 +149,19 @@ def sample_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     ]
     cases = F.element_at(F.array(*(F.struct(F.lit(y).alias("label"), v.alias("candidate"), b.alias("before"))
                                    for y, v, b in kinds)), (F.col("id") % len(kinds) + 1).cast("int"))
-    return spark.range(rows).select(F.inline(F.array(cases))).where(F.concat("before", "candidate").rlike(CANDIDATE))
+    return parts.select(F.inline(F.array(cases))).where(F.concat("before", "candidate").rlike(CANDIDATE))
 
 
 def train(findings: DataFrame, trees: int = 20, depth: int = 6, seed: int = 5) -> RandomForestClassificationModel:
-    """Fit the forest on a table of (candidate, before, label 0 or 1)."""
+    """Fit the forest on a table of (candidate, before, label 0 or 1).
+
+    The forest reads its rows in many jobs. They start from a checkpoint of the features: else each job would carry the
+    long expressions behind them once more, which takes the driver over 1 GB of short-lived memory.
+    """
+    ensure_checkpoint_dir(findings.sparkSession)
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(with_features(findings))
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(
-        rows.select("features", F.col("label").cast("double").alias("label")))
+        rows.select("features", F.col("label").cast("double").alias("label")).checkpoint())
 
 
 def scan(docs: DataFrame, model: RandomForestClassificationModel, text: str = "text") -> DataFrame:

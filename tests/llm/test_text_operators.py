@@ -241,6 +241,19 @@ def test_secrets_are_found_and_replaced(spark, docs):
     assert secret_scan.redact(docs, model).count() == docs.count()
 
 
+def test_training_computes_each_finding_once(spark):
+    """However many jobs the forest needs."""
+    findings, seen = secret_scan.sample_findings(spark, 600), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    secret_scan.train(findings.mapInArrow(counted, findings.schema))
+    assert seen.value == findings.count()
+
+
 def test_long_secrets_are_replaced_whole(spark):
     """A key of 2,400 characters, made up for this test."""
     model = secret_scan.train(secret_scan.sample_findings(spark))
